@@ -29,7 +29,12 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str = "local[*]", app: str = "barhouse", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for key, value in {**UTC_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
