@@ -67,7 +67,8 @@ def write_timeframe_tables(tagged: DataFrame, path: str) -> None:
     tables in place and a rerun writes the same files.
     """
     (
-        tagged.write.mode("overwrite")
+        tagged.hint("rebalance", "tf", "symbol")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tf", "symbol")
         .parquet(path)
