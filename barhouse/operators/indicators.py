@@ -19,18 +19,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("ts")
+
+
+def _by_symbol() -> Window:
+    return Window.partitionBy("symbol").orderBy("ts")
 
 
 def _frame(n: int) -> Window:
-    return BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    return _by_symbol().rowsBetween(-(n - 1), 0)
 
 
 def series(bars: DataFrame) -> DataFrame:
     """Bars with all of open/high/low/close present; null volume counts as 0; ``n`` = 1-based position."""
     ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
     s = bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0)))
-    return s.withColumn("n", F.row_number().over(BY_SYMBOL))
+    return s.withColumn("n", F.row_number().over(_by_symbol()))
 
 
 def _after(n: int, value: Column) -> Column:
@@ -88,7 +91,7 @@ def stochastic(s: DataFrame, n: int = 14, smooth: int = 3) -> DataFrame:
 
 
 def momentum(s: DataFrame, n: int = 10) -> DataFrame:
-    prev = F.lag("close", n).over(BY_SYMBOL)
+    prev = F.lag("close", n).over(_by_symbol())
     return s.select(
         "symbol",
         "ts",
@@ -98,7 +101,7 @@ def momentum(s: DataFrame, n: int = 10) -> DataFrame:
 
 
 def true_range(s: DataFrame) -> DataFrame:
-    pc = F.lag("close", 1).over(BY_SYMBOL)
+    pc = F.lag("close", 1).over(_by_symbol())
     h, l = F.col("high"), F.col("low")
     tr = F.greatest(h - l, F.abs(h - pc), F.abs(l - pc))
     return s.withColumn("true_range", tr)
@@ -110,13 +113,13 @@ def atr(s: DataFrame, n: int = 14) -> DataFrame:
 
 
 def volume_flow(s: DataFrame) -> DataFrame:
-    pc = F.lag("close", 1).over(BY_SYMBOL)
+    pc = F.lag("close", 1).over(_by_symbol())
     c, h, l, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume")
     obv_step = F.when(pc.isNull(), F.lit(0.0)).when(c > pc, v).when(c < pc, -v).otherwise(F.lit(0.0))
     pvt_step = F.when(pc.isNull() | (pc == 0), F.lit(0.0)).otherwise(v * (c - pc) / pc)
     ad_step = F.when(h == l, F.lit(0.0)).otherwise(v * ((c - l) - (h - c)) / (h - l))
     steps = s.select("symbol", "ts", obv_step.alias("_obv"), pvt_step.alias("_pvt"), ad_step.alias("_ad"))
-    run = BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0)
+    run = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     return steps.select(
         "symbol",
         "ts",
@@ -138,7 +141,7 @@ def cci(s: DataFrame, n: int = 20) -> DataFrame:
 
 def mfi(s: DataFrame, n: int = 14) -> DataFrame:
     t = s.withColumn("tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
-    prev = F.lag("tp", 1).over(BY_SYMBOL)
+    prev = F.lag("tp", 1).over(_by_symbol())
     flow = F.col("tp") * F.col("volume")
     t = t.withColumn("_pos", F.when(F.col("tp") > prev, flow).otherwise(F.lit(0.0))).withColumn(
         "_neg", F.when(F.col("tp") < prev, flow).otherwise(F.lit(0.0))
