@@ -62,11 +62,17 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def grid_bucket(ts: Column, width_seconds: int, origin_seconds: int = 0) -> Column:
     """Start of the tumbling bucket of ``width_seconds`` that holds ``ts``.
 
-    Buckets are consecutive spans counted from ``origin_seconds``; the window
-    function accepts naive timestamps and keeps their type.
+    Buckets are consecutive spans counted from ``origin_seconds``.  The
+    expression reads ``ts`` once, so predicates that the optimizer pushes
+    through a cascade of rollups stay small.  The floor of the quotient is
+    exact while ``ts`` lies within 2**53 microseconds (about 285 years) of the
+    origin.
     """
-    offset = origin_seconds % width_seconds
-    return F.window(ts, f"{width_seconds} seconds", startTime=f"{offset} seconds").start
+    width_us = width_seconds * 1_000_000
+    origin_us = origin_seconds * 1_000_000
+    us = F.unix_micros(ts.cast("timestamp"))
+    k = F.floor((us - F.lit(origin_us)) / F.lit(float(width_us)))
+    return F.timestamp_micros(k * F.lit(width_us) + F.lit(origin_us)).cast("timestamp_ntz")
 
 
 def session_bucket(ts: Column, minutes: int) -> Column:

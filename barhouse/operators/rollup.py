@@ -9,11 +9,12 @@ Null rules differ by policy, on purpose:
   first/last row even when null; volume is null when all volumes are null;
 * session days and weeks: open/close skip nulls; volume is 0.0 when none.
 
-``rollup_all`` computes every session timeframe in one plan by cascading: the
-one-minute rows are aggregated once to 5-minute partials (carrying the
+``rollup_all`` computes every session timeframe from one pass over the
+one-minute rows: they are aggregated once to 5-minute partials (carrying the
 skip-null open/close beside the plain ones) and every coarser bar is built from
-the next finer one.  Buckets nest (5m < 15m < 30m < 1h < 4h on the session
-grid; UTC hours < New York session days < ISO weeks), so the cascade equals the
+those.  Five-minute buckets nest in every coarser bucket (the session grid's
+15m, 30m, 1h and 4h buckets, and New York session days, whose 17:00 boundary
+is a whole UTC hour; weeks are built from the days), so the result equals the
 direct rollup while only the first step touches the one-minute data.
 """
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.session import checkpoint_dir
 from barhouse.functions.timeframes import (
     INTRADAY_MINUTES,
     date_start,
@@ -188,14 +190,24 @@ def _session_view(partials: DataFrame) -> DataFrame:
     )
 
 
-def rollup_all(bars: DataFrame) -> dict[str, DataFrame]:
-    """All seven session-policy timeframes from one aggregation of the 1m rows."""
+def rollup_all(bars: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
+    """All seven session-policy timeframes from one aggregation of the 1m rows.
+
+    The one-minute rows are read and shuffled once, into 5-minute partials.
+    With ``materialize`` the partials are checkpointed to the session's
+    checkpoint folder, and every coarser timeframe is one aggregation of them
+    (weeks of the session days).  The plan stays flat and the one-minute data
+    is never read twice.
+    """
     m5 = _base_partials(bars, 5)
+    if materialize:
+        checkpoint_dir(bars.sparkSession)
+        m5 = m5.checkpoint()
     m15 = _coarsen(m5, session_bucket(F.col("ts"), 15))
-    m30 = _coarsen(m15, session_bucket(F.col("ts"), 30))
-    h1 = _coarsen(m30, session_bucket(F.col("ts"), 60))
-    h4 = _coarsen(h1, session_bucket(F.col("ts"), 240))
-    d1 = _coarsen(h1, date_start(session_date(F.col("ts"))))
+    m30 = _coarsen(m5, session_bucket(F.col("ts"), 30))
+    h1 = _coarsen(m5, session_bucket(F.col("ts"), 60))
+    h4 = _coarsen(m5, session_bucket(F.col("ts"), 240))
+    d1 = _coarsen(m5, date_start(session_date(F.col("ts"))))
     # Weeks from session days: ts = first session date present in the ISO week.
     w1 = (
         d1.withColumn("_wk", _iso_week_key(F.to_date("ts")))
