@@ -95,27 +95,30 @@ _STORE_SCHEMA = (
 )
 
 
-def import_and_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Load every pending upload, rebuild rollups of 1m-loaded symbols, write the store, report per file.
+def apply_uploads(spark: SparkSession, imports: DataFrame, lines: DataFrame, store: str) -> DataFrame:
+    """Load pending uploads into the bar store at ``store`` (partitioned by tf and symbol).
 
     Files are validated before anything is replaced: a file whose header lacks
-    a required column is reported 'rejected' and changes nothing.  The store
-    (all timeframes) is written as one snapshot partitioned by (tf, symbol).
+    a required column is reported 'rejected' and changes nothing.  For each
+    (symbol, tf) the valid load with the largest import_id replaces the
+    partition; a 1m load also rebuilds the symbol's seven session rollups from
+    its new rows, unless a newer direct 1d/1w load of that symbol replaces that
+    timeframe.  Only the touched (tf, symbol) partitions are written (dynamic
+    partition overwrite), so the cost follows the uploads, not the store, and a
+    rerun writes the same partitions.  Returns one outcome row per file.
     """
-    imports, lines = _uploads(spark, base)
     parsed, outcomes = _parse_all(spark, imports, lines)
     winners = winning_loads(outcomes)
+    wins_1m = winners.where(F.col("tf") == "1m")
+    new_1m = parsed.join(wins_1m.select("import_id"), "import_id", "left_semi")
+    write_store(new_1m.select(F.lit("1m").alias("tf"), *STORE_COLUMNS), store, ["tf", "symbol"])
+    stored_1m = (
+        spark.read.schema(_TF_STORE_SCHEMA).parquet(store)
+        .where(F.col("tf") == "1m")
+        .join(wins_1m.select("symbol"), "symbol", "left_semi")
+    )
 
-    # 1m first: the replaced minute store is written and read back, so the
-    # rollups below start from stored rows rather than from the parse plan.
-    root = scratch_path(spark, f"bar-store-{uuid.uuid4().hex}")
-    write_store(replaced_minute_store(minute_bars(spark, base), parsed, outcomes), f"{root}/tf=1m", ["symbol"])
-    new_1m = read_minute_store(spark, f"{root}/tf=1m")
-
-    # Higher timeframes: symbols with a 1m load are rebuilt from their new rows;
-    # a direct 1d/1w load replaces its (symbol, tf) when it is newer than the
-    # symbol's last 1m load.
-    loaded_1m = winners.where(F.col("tf") == "1m").select("symbol", F.col("import_id").alias("m_id"))
+    loaded_1m = wins_1m.select("symbol", F.col("import_id").alias("m_id"))
     direct_wins = winners.where(F.col("tf").isin("1d", "1w")).withColumnRenamed("import_id", "d_id")
     direct = (
         parsed.join(direct_wins, (parsed.import_id == direct_wins.d_id) & (parsed.tf == direct_wins.tf))
@@ -125,11 +128,26 @@ def import_and_rollup(spark: SparkSession, base: str) -> DataFrame:
         .select("tf", *R.BAR_OUT)
     )
     direct_keys = direct.select("tf", "symbol").distinct()
-    higher = R.rollup_all_tagged(new_1m).join(direct_keys, ["tf", "symbol"], "left_anti").unionByName(direct)
-    write_store(higher, f"{root}/higher", ["tf", "symbol"])
+    rebuilt = R.rollup_all_tagged(stored_1m.select(*STORE_COLUMNS))
+    higher = rebuilt.join(direct_keys, ["tf", "symbol"], "left_anti").unionByName(direct)
+    write_store(higher.withColumn("import_id", F.lit(None).cast("bigint")).withColumn(
+        "line_no", F.lit(None).cast("bigint")), store, ["tf", "symbol"])
     return outcomes.select("import_id", "symbol", "tf", "status", "rows_loaded", "rows_dropped")
 
 
+_TF_STORE_SCHEMA = (
+    "ts timestamp_ntz, open double, high double, low double, close double, volume double, "
+    "import_id bigint, line_no bigint, tf string, symbol string"
+)
+
+
+def import_and_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Apply every pending upload to a bar store folder and report each file's outcome."""
+    imports, lines = _uploads(spark, base)
+    store = scratch_path(spark, f"bar-store-{uuid.uuid4().hex}")
+    return apply_uploads(spark, imports, lines, store)
+
+
 def purge_symbols(spark: SparkSession, base: str) -> DataFrame:
     """Remove blocklisted symbols from bars, settings and sessions; write purged copies; count removals."""
     blocked = F.array(*[F.lit(s) for s in BLOCKED_SYMBOLS])
