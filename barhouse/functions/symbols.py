@@ -28,9 +28,13 @@ def lookup_symbol(raw: Column) -> Column:
     return F.upper(F.element_at(F.split(raw, ":"), -1))
 
 
+# Every character Python counts as white space (29 code points), built from the rule.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing (Unicode) white space."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space (character-set trim, no regular expression)."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def import_symbol(raw: Column) -> Column:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.session import checkpoint_dir
+from barhouse.session import materialize
 from barhouse.functions.timeframes import (
     INTRADAY_MINUTES,
     date_start,
@@ -190,19 +190,18 @@ def _session_view(partials: DataFrame) -> DataFrame:
     )
 
 
-def rollup_all(bars: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
+def rollup_all(bars: DataFrame, cut_lineage: bool = True) -> dict[str, DataFrame]:
     """All seven session-policy timeframes from one aggregation of the 1m rows.
 
     The one-minute rows are read and shuffled once, into 5-minute partials.
-    With ``materialize`` the partials are checkpointed to the session's
-    checkpoint folder, and every coarser timeframe is one aggregation of them
+    With ``cut_lineage`` the partials are written as Parquet to the session's
+    checkpoint folder and read back, and every coarser timeframe is one aggregation of them
     (weeks of the session days).  The plan stays flat and the one-minute data
     is never read twice.
     """
     m5 = _base_partials(bars, 5)
-    if materialize:
-        checkpoint_dir(bars.sparkSession)
-        m5 = m5.checkpoint()
+    if cut_lineage:
+        m5 = materialize(m5, "partials-5m")
     m15 = _coarsen(m5, session_bucket(F.col("ts"), 15))
     m30 = _coarsen(m5, session_bucket(F.col("ts"), 30))
     h1 = _coarsen(m5, session_bucket(F.col("ts"), 60))

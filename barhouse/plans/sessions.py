@@ -10,7 +10,7 @@ from barhouse.operators import positions as P
 from barhouse.operators import rollup as R
 from barhouse.operators import sessions as S
 from barhouse.operators.settings import current_settings
-from barhouse.session import checkpoint_dir
+from barhouse.session import checkpoint_dir, materialize
 from barhouse.sources.tables import minute_bars, read_table
 
 POSITION_TIMEFRAMES = ["5m", "15m", "30m", "1h", "4h", "1d"]
@@ -49,7 +49,7 @@ def _numbered_position_bars(spark: SparkSession, base: str, plans: DataFrame) ->
     )
     checkpoint_dir(spark)
     # Read by the entry, exit and mark searches: computed once.
-    return P.numbered_bars(bars).checkpoint()
+    return materialize(P.numbered_bars(bars), "numbered-bars")
 
 
 def _simulation(spark: SparkSession, base: str) -> DataFrame:
