@@ -99,14 +99,16 @@ def position_simulation(spark: SparkSession, base: str) -> DataFrame:
 
 def session_positions(spark: SparkSession, base: str) -> DataFrame:
     """Simulated positions grouped by the sessions whose symbol (or all instruments) and dates hold the entry."""
-    sim = _simulation(spark, base).where(F.col("entry_ts").isNotNull())
-    sessions = S.parsed_sessions(_sessions(spark, base)).where(F.col("start").isNotNull() & F.col("end").isNotNull())
-    by_symbol = sim.join(sessions.where(~F.col("all_instruments")), "symbol")
-    # Sessions covering all instruments match any symbol: each expands to the
-    # days of its range and joins positions on their entry day.
-    wide = sessions.where(F.col("all_instruments") & (F.col("start") <= F.col("end"))).drop("symbol")
-    wide = wide.withColumn("_day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-    everyone = sim.withColumn("_day", F.to_date("entry_ts")).join(wide, "_day")
+    sim = _simulation(spark, base).where(F.col("entry_ts").isNotNull()).withColumn("_day", F.to_date("entry_ts"))
+    sessions = S.parsed_sessions(_sessions(spark, base)).where(
+        F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("start") <= F.col("end"))
+    )
+    # Each session expands to the days of its range (bounded by its length) and
+    # joins positions on (symbol, entry day), or on the entry day alone when it
+    # covers all instruments: only matching pairs are ever formed.
+    days = sessions.withColumn("_day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    by_symbol = sim.join(days.where(~F.col("all_instruments")), ["symbol", "_day"])
+    everyone = sim.join(days.where(F.col("all_instruments")).drop("symbol"), "_day")
     cols = ["session_id", "outcome", "pnl_per_unit", "qty", "entry_ts", "start", "end"]
     matched = by_symbol.select(*cols).unionByName(everyone.select(*cols))
     matched = matched.where((F.col("start") <= F.col("entry_ts")) & (F.col("entry_ts") <= F.col("end")))
