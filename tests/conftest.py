@@ -53,3 +53,19 @@ def duck(sf001):
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_for(odd_dir)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    """A table folder: the regular tables and the copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
+_DUCKS = {}
+
+
+@pytest.fixture(scope="session")
+def duck_any(folder):
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(folder)
+    return _DUCKS[folder]

@@ -39,15 +39,15 @@ def _unix(ts):
 
 
 @pytest.fixture(scope="module")
-def replay(duck):
-    req = duck.execute("SELECT * FROM history_requests").fetchdf()
-    ses = duck.execute("SELECT * FROM backtest_sessions").fetchdf()
+def replay(duck_any):
+    req = duck_any.execute("SELECT * FROM history_requests").fetchdf()
+    ses = duck_any.execute("SELECT * FROM backtest_sessions").fetchdf()
     sessions = {r.session_id: r for r in ses.itertuples(index=False)}
-    bars = {"1m": duck.execute(
+    bars = {"1m": duck_any.execute(
         "SELECT symbol, ts, open, high, low, close, volume, import_id, line_no FROM minute_bars WHERE ts IS NOT NULL"
     ).fetchdf()}
     for tf, sql in ROLLUP_SQL.items():
-        b = duck.execute(sql).fetchdf()
+        b = duck_any.execute(sql).fetchdf()
         b["import_id"] = None
         b["line_no"] = None
         bars[tf] = b
@@ -98,24 +98,24 @@ def replay(duck):
     return req, windows, rows, nexts
 
 
-def test_history_window(spark, sf001, replay):
+def test_history_window(spark, folder, replay):
     _, windows, _, _ = replay
     cols = ["request_id", "tf", "status", "eff_from", "eff_to", "sess_start", "sess_end"]
-    assert_same(history.history_window(spark, sf001), pd.DataFrame(windows, columns=cols))
+    assert_same(history.history_window(spark, folder), pd.DataFrame(windows, columns=cols))
 
 
-def test_history(spark, sf001, replay):
+def test_history(spark, folder, replay):
     _, _, rows, _ = replay
     cols = ["request_id", "ts", "open", "high", "low", "close", "volume"]
-    assert_same(history.history(spark, sf001), pd.DataFrame([r[:7] for r in rows], columns=cols))
+    assert_same(history.history(spark, folder), pd.DataFrame([r[:7] for r in rows], columns=cols))
 
 
-def test_history_next_time(spark, sf001, replay):
+def test_history_next_time(spark, folder, replay):
     _, _, _, nexts = replay
-    assert_same(history.history_next_time(spark, sf001), pd.DataFrame(list(nexts.items()), columns=["request_id", "next_time"]))
+    assert_same(history.history_next_time(spark, folder), pd.DataFrame(list(nexts.items()), columns=["request_id", "next_time"]))
 
 
-def test_history_columnar(spark, sf001, replay):
+def test_history_columnar(spark, folder, replay):
     req, _, rows, nexts = replay
     per = {}
     for r in rows:
@@ -128,15 +128,15 @@ def test_history_columnar(spark, sf001, replay):
         else:
             out.append((rid, "no_data", [], [], [], [], [], [], nexts.get(rid)))
     cols = ["request_id", "s", "t", "o", "h", "l", "c", "v", "next_time"]
-    actual = history.history_columnar(spark, sf001)
+    actual = history.history_columnar(spark, folder)
     assert_same(actual, pd.DataFrame(out, columns=cols))
     for r in actual.collect():
         assert list(r.t) == sorted(r.t)
 
 
-def test_countback_law(spark, sf001, duck):
-    got = history.history_countback(spark, sf001).groupBy("request_id").count().toPandas()
-    want = duck.execute("SELECT request_id, countback FROM history_requests WHERE countback > 0").fetchdf()
+def test_countback_law(spark, folder, duck_any):
+    got = history.history_countback(spark, folder).groupBy("request_id").count().toPandas()
+    want = duck_any.execute("SELECT request_id, countback FROM history_requests WHERE countback > 0").fetchdf()
     m = got.merge(want, on="request_id")
     assert (m["count"] <= m["countback"]).all()
     assert not any(math.isnan(x) for x in m["count"])

@@ -109,46 +109,46 @@ def read_files(bar_imports, csv_lines):
 
 
 @pytest.fixture(scope="module")
-def reading(duck):
-    return read_files(duck.execute("SELECT * FROM bar_imports").fetchdf(), duck.execute("SELECT * FROM csv_lines").fetchdf())
+def reading(duck_any):
+    return read_files(duck_any.execute("SELECT * FROM bar_imports").fetchdf(), duck_any.execute("SELECT * FROM csv_lines").fetchdf())
 
 
 COLS = ["import_id", "line_no", "symbol", "tf", "ts", "open", "high", "low", "close", "volume"]
 
 
-def test_import_mt4_files(spark, sf001, reading):
+def test_import_mt4_files(spark, folder, reading):
     kept, _, _ = reading
-    assert_same(imports.import_mt4_files(spark, sf001), (COLS, [k[:10] for k in kept if k[10]]))
+    assert_same(imports.import_mt4_files(spark, folder), (COLS, [k[:10] for k in kept if k[10]]))
 
 
-def test_import_standard_files(spark, sf001, reading):
+def test_import_standard_files(spark, folder, reading):
     kept, _, _ = reading
-    assert_same(imports.import_standard_files(spark, sf001), (COLS, [k[:10] for k in kept if not k[10]]))
+    assert_same(imports.import_standard_files(spark, folder), (COLS, [k[:10] for k in kept if not k[10]]))
 
 
-def test_import_rejects(spark, sf001, reading):
+def test_import_rejects(spark, folder, reading):
     _, rejects, _ = reading
-    assert_same(imports.import_rejects(spark, sf001), (["import_id", "line_no", "reason"], rejects))
+    assert_same(imports.import_rejects(spark, folder), (["import_id", "line_no", "reason"], rejects))
 
 
-def test_import_and_rollup_report(spark, sf001, reading):
+def test_import_and_rollup_report(spark, folder, reading):
     _, _, outcomes = reading
     cols = ["import_id", "symbol", "tf", "status", "rows_loaded", "rows_dropped"]
-    assert_same(imports.import_and_rollup(spark, sf001), (cols, outcomes))
+    assert_same(imports.import_and_rollup(spark, folder), (cols, outcomes))
 
 
-def test_replace_symbol(spark, sf001, duck, reading):
+def test_replace_symbol(spark, folder, duck_any, reading):
     kept, _, outcomes = reading
     valid_1m = {}
     for imp, sym, tf, status, _, _ in outcomes:
         if tf == "1m" and status == "loaded":
             valid_1m[sym] = max(valid_1m.get(sym, imp), imp)
     winners = set(valid_1m.values())
-    bars = duck.execute("SELECT symbol, ts, open, high, low, close, volume, import_id, line_no FROM minute_bars").fetchall()
+    bars = duck_any.execute("SELECT symbol, ts, open, high, low, close, volume, import_id, line_no FROM minute_bars").fetchall()
     rows = [b for b in bars if b[0] not in valid_1m]
     rows += [(k[2], k[4], k[5], k[6], k[7], k[8], k[9], k[0], k[1]) for k in kept if k[0] in winners]
     cols = ["symbol", "ts", "open", "high", "low", "close", "volume", "import_id", "line_no"]
-    assert_same(imports.replace_symbol(spark, sf001), (cols, rows))
+    assert_same(imports.replace_symbol(spark, folder), (cols, rows))
 
 
 def _files(spark, files):
@@ -206,9 +206,9 @@ def test_hand_made_files(spark):
     assert prof[4].missing_columns == ["open", "high", "low", "close"]
 
 
-def test_csv_profile(spark, sf001, duck):
-    imp = duck.execute("SELECT * FROM bar_imports WHERE import_id IN (SELECT import_id FROM csv_lines)").fetchdf()
-    lines = duck.execute("SELECT * FROM csv_lines ORDER BY import_id, line_no").fetchdf()
+def test_csv_profile(spark, folder, duck_any):
+    imp = duck_any.execute("SELECT * FROM bar_imports WHERE import_id IN (SELECT import_id FROM csv_lines)").fetchdf()
+    lines = duck_any.execute("SELECT * FROM csv_lines ORDER BY import_id, line_no").fetchdf()
     rows = []
     for f in imp.itertuples(index=False):
         fl = lines[lines.import_id == f.import_id]
@@ -228,4 +228,4 @@ def test_csv_profile(spark, sf001, duck):
         sym = re.sub("[^A-Z0-9]", "", f.file_name.split(".")[0].upper())
         rows.append((f.import_id, "mt4" if mt4 else "standard", missing, len(data), first, last, sym))
     cols = ["import_id", "guessed_format", "missing_columns", "data_rows", "first_time", "last_time", "suggested_symbol"]
-    assert_same(imports.csv_profile(spark, sf001), (cols, rows))
+    assert_same(imports.csv_profile(spark, folder), (cols, rows))

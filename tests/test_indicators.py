@@ -11,8 +11,8 @@ from compare import assert_same
 
 
 @pytest.fixture(scope="module")
-def hourly(duck):
-    h = duck.execute(rollups.OHLCV_1H_SQL).fetchdf()
+def hourly(duck_any):
+    h = duck_any.execute(rollups.OHLCV_1H_SQL).fetchdf()
     s = h.dropna(subset=["open", "high", "low", "close"]).copy()
     s["volume"] = s["volume"].fillna(0.0)
     return h, {sym: g.sort_values("ts").reset_index(drop=True) for sym, g in s.groupby("symbol")}
@@ -31,7 +31,7 @@ def _win(x, i, n):
     return x[i - n + 1:i + 1] if i >= n - 1 else None
 
 
-def test_sma_20(spark, sf001, hourly):
+def test_sma_20(spark, folder, hourly):
     def fn(g):
         c, v = g.close.to_numpy(), g.volume.to_numpy()
         sma, wma, vwma = [], [], []
@@ -45,10 +45,10 @@ def test_sma_20(spark, sf001, hourly):
             wma.append((w * np.arange(1, 21)).sum() / 210)
             vwma.append((w * vv).sum() / vv.sum() if vv.sum() != 0 else None)
         return sma, wma, vwma
-    assert_same(charts.sma_20(spark, sf001), _rows(hourly[1], fn, ["sma", "wma", "vwma"]), digits=5)
+    assert_same(charts.sma_20(spark, folder), _rows(hourly[1], fn, ["sma", "wma", "vwma"]), digits=5)
 
 
-def test_bollinger_20(spark, sf001, hourly):
+def test_bollinger_20(spark, folder, hourly):
     def fn(g):
         c = g.close.to_numpy()
         out = [[], [], [], []]
@@ -62,10 +62,10 @@ def test_bollinger_20(spark, sf001, hourly):
             out[0].append(m), out[1].append(m + 2 * sd), out[2].append(m - 2 * sd)
             out[3].append((4 * sd) / m if m != 0 else None)
         return out
-    assert_same(charts.bollinger_20(spark, sf001), _rows(hourly[1], fn, ["mid", "upper", "lower", "bandwidth"]), digits=5)
+    assert_same(charts.bollinger_20(spark, folder), _rows(hourly[1], fn, ["mid", "upper", "lower", "bandwidth"]), digits=5)
 
 
-def test_stochastic_14(spark, sf001, hourly):
+def test_stochastic_14(spark, folder, hourly):
     def fn(g):
         h, lo, c = g.high.to_numpy(), g.low.to_numpy(), g.close.to_numpy()
         k, wr = [], []
@@ -77,19 +77,19 @@ def test_stochastic_14(spark, sf001, hourly):
             k.append(100 * (c[i] - ll) / (hh - ll)), wr.append(-100 * (hh - c[i]) / (hh - ll))
         d = [None if i < 2 or any(x is None for x in k[i - 2:i + 1]) else sum(k[i - 2:i + 1]) / 3 for i in range(len(k))]
         return k, d, wr
-    assert_same(charts.stochastic_14(spark, sf001), _rows(hourly[1], fn, ["k", "d", "williams_r"]), digits=5)
+    assert_same(charts.stochastic_14(spark, folder), _rows(hourly[1], fn, ["k", "d", "williams_r"]), digits=5)
 
 
-def test_atr_14(spark, sf001, hourly):
+def test_atr_14(spark, folder, hourly):
     def fn(g):
         h, lo, c = g.high.to_numpy(), g.low.to_numpy(), g.close.to_numpy()
         tr = [h[0] - lo[0]] + [max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1])) for i in range(1, len(g))]
         atr = [None if i < 13 else sum(tr[i - 13:i + 1]) / 14 for i in range(len(g))]
         return tr, atr
-    assert_same(charts.atr_14(spark, sf001), _rows(hourly[1], fn, ["true_range", "atr"]), digits=5)
+    assert_same(charts.atr_14(spark, folder), _rows(hourly[1], fn, ["true_range", "atr"]), digits=5)
 
 
-def test_volume_flow(spark, sf001, hourly):
+def test_volume_flow(spark, folder, hourly):
     def fn(g):
         h, lo, c, v = (g[k].to_numpy() for k in ("high", "low", "close", "volume"))
         obv, pvt, ad, net = [], [], [], []
@@ -101,10 +101,10 @@ def test_volume_flow(spark, sf001, hourly):
             a += 0.0 if h[i] == lo[i] else v[i] * ((c[i] - lo[i]) - (h[i] - c[i])) / (h[i] - lo[i])
             obv.append(o), pvt.append(p), ad.append(a), net.append(step)
         return obv, pvt, ad, net
-    assert_same(charts.volume_flow(spark, sf001), _rows(hourly[1], fn, ["obv", "pvt", "ad", "net_volume"]), digits=4)
+    assert_same(charts.volume_flow(spark, folder), _rows(hourly[1], fn, ["obv", "pvt", "ad", "net_volume"]), digits=4)
 
 
-def test_cci_20(spark, sf001, hourly):
+def test_cci_20(spark, folder, hourly):
     def fn(g):
         tp = ((g.high + g.low + g.close) / 3).to_numpy()
         out = []
@@ -117,10 +117,10 @@ def test_cci_20(spark, sf001, hourly):
             md = np.abs(w - m).mean()
             out.append((tp[i] - m) / (0.015 * md) if md != 0 else None)
         return (out,)
-    assert_same(charts.cci_20(spark, sf001), _rows(hourly[1], fn, ["cci"]), digits=4)
+    assert_same(charts.cci_20(spark, folder), _rows(hourly[1], fn, ["cci"]), digits=4)
 
 
-def test_mfi_14(spark, sf001, hourly):
+def test_mfi_14(spark, folder, hourly):
     def fn(g):
         tp = ((g.high + g.low + g.close) / 3).to_numpy()
         flow = tp * g.volume.to_numpy()
@@ -134,10 +134,10 @@ def test_mfi_14(spark, sf001, hourly):
             p, n = sum(pos[i - 13:i + 1]), sum(neg[i - 13:i + 1])
             out.append(100 * p / (p + n) if p + n != 0 else None)
         return (out,)
-    assert_same(charts.mfi_14(spark, sf001), _rows(hourly[1], fn, ["mfi"]), digits=4)
+    assert_same(charts.mfi_14(spark, folder), _rows(hourly[1], fn, ["mfi"]), digits=4)
 
 
-def test_linreg_slope_20(spark, sf001, hourly):
+def test_linreg_slope_20(spark, folder, hourly):
     btc = hourly[1].get("BTCUSD")
     ref = dict(zip(btc.ts, btc.close)) if btc is not None else {}
 
@@ -157,7 +157,7 @@ def test_linreg_slope_20(spark, sf001, hourly):
             else:
                 corr.append(float(np.corrcoef(y, np.array(r, dtype=float))[0, 1]))
         return slope, corr
-    assert_same(charts.linreg_slope_20(spark, sf001), _rows(hourly[1], fn, ["slope", "corr_btc"]), digits=4)
+    assert_same(charts.linreg_slope_20(spark, folder), _rows(hourly[1], fn, ["slope", "corr_btc"]), digits=4)
 
 
 def _ema(x, n, a):
@@ -172,11 +172,11 @@ def _ema(x, n, a):
     return out
 
 
-def test_ema_20(spark, sf001, hourly):
-    assert_same(charts.ema_20(spark, sf001), _rows(hourly[1], lambda g: (_ema(list(g.close), 20, 2 / 21),), ["ema"]), digits=5)
+def test_ema_20(spark, folder, hourly):
+    assert_same(charts.ema_20(spark, folder), _rows(hourly[1], lambda g: (_ema(list(g.close), 20, 2 / 21),), ["ema"]), digits=5)
 
 
-def test_macd_12_26_9(spark, sf001, hourly):
+def test_macd_12_26_9(spark, folder, hourly):
     def fn(g):
         c = list(g.close)
         e12, e26 = _ema(c, 12, 2 / 13), _ema(c, 26, 2 / 27)
@@ -187,10 +187,10 @@ def test_macd_12_26_9(spark, sf001, hourly):
             sig[start:] = _ema(macd[start:], 9, 2 / 10)
         hist = [None if m is None or s is None else m - s for m, s in zip(macd, sig)]
         return macd, sig, hist
-    assert_same(charts.macd_12_26_9(spark, sf001), _rows(hourly[1], fn, ["macd", "signal", "hist"]), digits=5)
+    assert_same(charts.macd_12_26_9(spark, folder), _rows(hourly[1], fn, ["macd", "signal", "hist"]), digits=5)
 
 
-def test_rsi_14(spark, sf001, hourly):
+def test_rsi_14(spark, folder, hourly):
     def fn(g):
         c = list(g.close)
         out = [None] * len(c)
@@ -205,11 +205,11 @@ def test_rsi_14(spark, sf001, hourly):
                 al = (al * 13 + loss[i - 1]) / 14
             out[i] = 50.0 if ag == 0 and al == 0 else (100.0 if al == 0 else 100 - 100 / (1 + ag / al))
         return (out,)
-    assert_same(charts.rsi_14(spark, sf001), _rows(hourly[1], fn, ["rsi"]), digits=5)
+    assert_same(charts.rsi_14(spark, folder), _rows(hourly[1], fn, ["rsi"]), digits=5)
 
 
-def test_price_round(spark, sf001, duck, hourly):
-    scale = dict(duck.execute(
+def test_price_round(spark, folder, duck_any, hourly):
+    scale = dict(duck_any.execute(
         "SELECT symbol, pricescale FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY save_id DESC) rn "
         "FROM settings_saves) WHERE rn = 1"
     ).fetchall())
@@ -225,4 +225,4 @@ def test_price_round(spark, sf001, duck, hourly):
             return math.copysign(math.floor(abs(x) + 0.5), x) / ps
 
         rows.append((r.symbol, r.ts, ps, rnd(r.open), rnd(r.high), rnd(r.low), rnd(r.close)))
-    assert_same(charts.price_round(spark, sf001), (["symbol", "ts", "pricescale", "open", "high", "low", "close"], rows), digits=8)
+    assert_same(charts.price_round(spark, folder), (["symbol", "ts", "pricescale", "open", "high", "low", "close"], rows), digits=8)

@@ -34,9 +34,9 @@ def _back(level):
 
 
 @pytest.fixture(scope="module")
-def records(duck):
+def records(duck_any):
     out = []
-    for seq, line in duck.execute("SELECT seq, line FROM log_lines").fetchall():
+    for seq, line in duck_any.execute("SELECT seq, line FROM log_lines").fetchall():
         try:
             o = json.loads(line)
         except ValueError:
@@ -46,8 +46,8 @@ def records(duck):
     return out
 
 
-def test_log_file_load(spark, sf001, records):
-    got = {r.seq: r for r in logs.log_file_load(spark, sf001).collect()}
+def test_log_file_load(spark, folder, records):
+    got = {r.seq: r for r in logs.log_file_load(spark, folder).collect()}
     assert set(got) == {s for s, _ in records}
     for seq, o in records:
         r = got[seq]
@@ -59,26 +59,26 @@ def test_log_file_load(spark, sf001, records):
             assert json.loads(r.context) == o["context"], seq
 
 
-def test_log_levels(spark, sf001, records):
+def test_log_levels(spark, folder, records):
     rows = [(s, _text(o.get("source")), _text(o.get("level")),
              (_back if o.get("source") == "backend" else _front)(_text(o.get("level")))) for s, o in records]
-    assert_same(logs.log_levels(spark, sf001), (["seq", "source", "level", "level_norm"], rows))
+    assert_same(logs.log_levels(spark, folder), (["seq", "source", "level", "level_norm"], rows))
 
 
-def test_log_query(spark, sf001, records):
+def test_log_query(spark, folder, records):
     errs = sorted([(s, o) for s, o in records if o.get("level") == "error"], key=lambda x: -x[0])[:200]
     rows = [(i + 1, s, _text(o.get("timestamp")), _text(o.get("source")), _text(o.get("message"))) for i, (s, o) in enumerate(errs)]
-    assert_same(logs.log_query(spark, sf001), (["rank", "seq", "timestamp", "source", "message"], rows))
+    assert_same(logs.log_query(spark, folder), (["rank", "seq", "timestamp", "source", "message"], rows))
 
 
-def test_log_context(spark, sf001, records):
+def test_log_context(spark, folder, records):
     kinds = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array", int: "number", float: "number"}
     want = {}
     for s, o in records:
         if isinstance(o.get("context"), dict):
             for k, v in o["context"].items():
                 want[(s, k)] = (kinds[type(v)], v)
-    got = logs.log_context(spark, sf001).collect()
+    got = logs.log_context(spark, folder).collect()
     assert len(got) == len(want)
     for r in got:
         kind, v = want[(r.seq, r.key)]
@@ -91,12 +91,12 @@ def test_log_context(spark, sf001, records):
             assert json.loads(r.value) == v
 
 
-def test_dashboard_counts(spark, sf001, duck, records):
+def test_dashboard_counts(spark, folder, duck_any, records):
     latest = sorted(records, key=lambda x: -x[0])[:500]
     alerts = sum(1 for _, o in latest if o.get("level") in ("error", "warning"))
-    sessions = duck.execute("SELECT count(*) FROM backtest_sessions").fetchone()[0]
-    symbols = duck.execute("SELECT count(DISTINCT symbol) FROM settings_saves").fetchone()[0]
-    assert_same(logs.dashboard_counts(spark, sf001), (["sessions", "configured_symbols", "alerts"], [(sessions, symbols, alerts)]))
+    sessions = duck_any.execute("SELECT count(*) FROM backtest_sessions").fetchone()[0]
+    symbols = duck_any.execute("SELECT count(DISTINCT symbol) FROM settings_saves").fetchone()[0]
+    assert_same(logs.dashboard_counts(spark, folder), (["sessions", "configured_symbols", "alerts"], [(sessions, symbols, alerts)]))
 
 
 def test_parse_odd_lines(spark):
@@ -112,11 +112,11 @@ def test_parse_odd_lines(spark):
     assert got[8].message == "café" and got[8].level == "5" and got[8].context == '"plain"'
 
 
-def test_log_stream_restart(spark, sf001, duck):
+def test_log_stream_restart(spark, folder, duck_any):
     """Two runs on one checkpoint append each committed batch once; the result equals the batch job."""
     root = tempfile.mkdtemp(prefix="log-stream-test-")
     src = os.path.join(root, "src")
-    batches = spark.read.parquet(os.path.join(sf001, "log_batches.parquet")).orderBy("batch_id")
+    batches = spark.read.parquet(os.path.join(folder, "log_batches.parquet")).orderBy("batch_id")
     ids = [r.batch_id for r in batches.select("batch_id").collect()]
     half = ids[len(ids) // 2]
     batches.where(batches.batch_id < half).write.parquet(os.path.join(src, "part1"))

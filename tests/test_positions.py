@@ -36,16 +36,16 @@ def _ok(v):
 
 
 @pytest.fixture(scope="module")
-def walk(duck):
-    plans = duck.execute("SELECT * FROM positions").fetchall()
-    cols = [d[0] for d in duck.execute("SELECT * FROM positions LIMIT 0").description]
-    scale = dict(duck.execute(
+def walk(duck_any):
+    plans = duck_any.execute("SELECT * FROM positions").fetchall()
+    cols = [d[0] for d in duck_any.execute("SELECT * FROM positions LIMIT 0").description]
+    scale = dict(duck_any.execute(
         "SELECT symbol, pricescale FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY save_id DESC) rn "
         "FROM settings_saves) WHERE rn = 1"
     ).fetchall())
     series = {}
     for tf, sql in ROLLUP_SQL.items():
-        for sym, g in duck.execute(sql).fetchdf().groupby("symbol"):
+        for sym, g in duck_any.execute(sql).fetchdf().groupby("symbol"):
             g = g.sort_values("ts")
             series[(sym, tf)] = [
                 (t, None if pd.isna(h) else h, None if pd.isna(lo) else lo, None if pd.isna(c) else c)
@@ -114,19 +114,19 @@ def _pick(records, cols, keep=lambda r: True):
     return cols, [tuple(r[c] for c in cols) for r in records if keep(r)]
 
 
-def test_position_entry(spark, sf001, walk):
+def test_position_entry(spark, folder, walk):
     cols = ["position_id", "entry_bar", "entry_ts", "fill_price"]
-    assert_same(sessions.position_entry(spark, sf001), _pick(walk, cols))
+    assert_same(sessions.position_entry(spark, folder), _pick(walk, cols))
 
 
-def test_position_exit(spark, sf001, walk):
+def test_position_exit(spark, folder, walk):
     cols = ["position_id", "exit_bar", "exit_ts", "reason", "exit_price"]
-    assert_same(sessions.position_exit(spark, sf001), _pick(walk, cols, lambda r: r["exit_bar"] is not None))
+    assert_same(sessions.position_exit(spark, folder), _pick(walk, cols, lambda r: r["exit_bar"] is not None))
 
 
-def test_position_sizing(spark, sf001, walk):
+def test_position_sizing(spark, folder, walk):
     cols = ["position_id", "risk_size", "qty", "amount_target", "amount_stop"]
-    actual = {r.position_id: r for r in sessions.position_sizing(spark, sf001).collect()}
+    actual = {r.position_id: r for r in sessions.position_sizing(spark, folder).collect()}
     assert len(actual) == len(walk)
     for w in walk:
         a = actual[w["position_id"]]
@@ -140,15 +140,15 @@ def test_position_sizing(spark, sf001, walk):
                 assert abs(x - y) <= 1e-6 * max(1.0, abs(y)), (w["position_id"], c, x, y)
 
 
-def test_position_pnl(spark, sf001, walk):
+def test_position_pnl(spark, folder, walk):
     cols = ["position_id", "status", "price", "pnl_per_unit", "pnl_target", "pnl_stop"]
-    assert_same(sessions.position_pnl(spark, sf001), _pick(walk, cols, lambda r: r["entry_bar"] is not None), digits=4)
+    assert_same(sessions.position_pnl(spark, folder), _pick(walk, cols, lambda r: r["entry_bar"] is not None), digits=4)
 
 
-def test_position_simulation(spark, sf001, walk):
+def test_position_simulation(spark, folder, walk):
     cols = ["position_id", "stop_price", "target_price", "entry_ts", "outcome", "exit_ts", "exit_price", "price",
             "pnl_per_unit", "qty"]
-    actual = sessions.position_simulation(spark, sf001)
+    actual = sessions.position_simulation(spark, folder)
     assert_same(actual, _pick(walk, cols), digits=4)
     for r in actual.collect():
         if r.entry_ts is not None and r.exit_ts is not None:
