@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.timeframes import from_epoch_seconds, resolution_to_tf, parse_day
 from barhouse.operators import rollup as R
-from barhouse.operators.asof import asof_floor
+from barhouse.operators.asof import asof_floor, probe_salts
 
 TF_MINUTES = {"1m": 1, "5m": 5, "15m": 15, "30m": 30, "1h": 60, "4h": 240, "1d": 1440, "1w": 10080}
 BAR_VALUES = ["ts", "open", "high", "low", "close", "volume", "import_id", "line_no"]
@@ -80,13 +80,13 @@ def bar_buckets(bars: DataFrame) -> DataFrame:
 
 
 def _k_at_or_before(buckets: DataFrame, probes: DataFrame, ts_col: str, out: str, extra: list[str] | None = None,
-                    shift: int = 0) -> DataFrame:
+                    shift: int = 0, salts: DataFrame | None = None) -> DataFrame:
     """Attach ``out`` = k of the last non-empty bucket with b <= bucket(ts_col) + shift."""
     extra = extra or []
     p = probes.withColumn("_pb", bucket_of(F.col("tf"), F.col(ts_col)) + F.lit(shift))
     cols = [c for c in p.columns if c not in KEYS]
     ref = buckets.select(*KEYS, "b", F.col("k").alias(out), *[F.col(e).alias(f"{out}_{e}") for e in extra])
-    res = asof_floor(ref, p, KEYS, "b", "_pb", [out, *[f"{out}_{e}" for e in extra]], cols)
+    res = asof_floor(ref, p, KEYS, "b", "_pb", [out, *[f"{out}_{e}" for e in extra]], cols, salts)
     return res.drop("_pb")
 
 
@@ -141,18 +141,20 @@ def _expand(buckets: DataFrame, spans: DataFrame, bars: DataFrame) -> DataFrame:
     return ex.join(bars, [*KEYS, "b"])
 
 
-def range_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, lo: str, hi: str) -> DataFrame:
+def range_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, lo: str, hi: str,
+               salts: DataFrame | None = None) -> DataFrame:
     """Bars of (symbol, tf) with lo <= ts <= hi per request row (request_id, symbol, tf, lo, hi)."""
     p = req.select("request_id", *KEYS, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
-    p = _k_at_or_before(buckets, p, "_hi", "k_hi")
-    p = _k_at_or_before(buckets, p, "_lo", "k_before", shift=-1)
+    salts = probe_salts(p, KEYS) if salts is None else salts
+    p = _k_at_or_before(buckets, p, "_hi", "k_hi", salts=salts)
+    p = _k_at_or_before(buckets, p, "_lo", "k_before", shift=-1, salts=salts)
     p = p.withColumn("k_lo", F.coalesce(F.col("k_before") + 1, F.lit(1).cast("bigint")))
     rows = _expand(buckets, p, bars)
     return rows.where((F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi")))
 
 
 def countback_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, hi: str, n: str,
-                   start: str | None = None) -> DataFrame:
+                   start: str | None = None, salts: DataFrame | None = None) -> DataFrame:
     """The ``n`` last bars (ts, import_id, line_no order) with ts <= hi [and ts >= start] per request.
 
     Adds ``pos`` = 1 for the oldest chosen bar.
@@ -160,14 +162,15 @@ def countback_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, hi: str,
     cols = ["request_id", *KEYS, F.col(hi).alias("_hi"), F.col(n).alias("_n")]
     cols.append(F.col(start).alias("_start") if start else F.lit(None).cast("timestamp_ntz").alias("_start"))
     p = req.select(*cols)
-    p = _k_at_or_before(buckets, p, "_hi", "k_hi", extra=["cum_before"])
+    salts = probe_salts(p, KEYS) if salts is None else salts
+    p = _k_at_or_before(buckets, p, "_hi", "k_hi", extra=["cum_before"], salts=salts)
     # Earliest bucket that can hold one of the n bars: bars in buckets k_lo .. k_hi-1 number >= n.
     p = p.withColumn("_target", F.col("k_hi_cum_before") - F.col("_n"))
     ref = buckets.select(*KEYS, "cum_before", F.col("k").alias("k_cum"))
     pcols = [c for c in p.columns if c not in KEYS]
-    p = asof_floor(ref, p, KEYS, "cum_before", "_target", ["k_cum"], pcols)
+    p = asof_floor(ref, p, KEYS, "cum_before", "_target", ["k_cum"], pcols, salts)
     p = p.withColumn("k_lo", F.when(F.col("_target") < 0, F.lit(1).cast("bigint")).otherwise(F.col("k_cum")))
-    p = _k_at_or_before(buckets, p, "_start", "k_start_before", shift=-1)
+    p = _k_at_or_before(buckets, p, "_start", "k_start_before", shift=-1, salts=salts)
     p = p.withColumn(
         "k_lo",
         F.when(F.col("_start").isNull(), F.col("k_lo")).otherwise(
@@ -188,10 +191,10 @@ def countback_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, hi: str,
     return chosen.withColumn("pos", F.row_number().over(oldest_first).cast("bigint")).drop("_rn")
 
 
-def next_bar_times(buckets: DataFrame, bars: DataFrame, req: DataFrame) -> DataFrame:
+def next_bar_times(buckets: DataFrame, bars: DataFrame, req: DataFrame, salts: DataFrame | None = None) -> DataFrame:
     """Smallest bar ts > eff_to and <= cap (when cap exists) per request, as unix seconds."""
     p = req.select("request_id", *KEYS, "eff_to", "cap")
-    p = _k_at_or_before(buckets, p, "eff_to", "k_at")
+    p = _k_at_or_before(buckets, p, "eff_to", "k_at", salts=salts)
     p = p.withColumn("k_lo", F.coalesce(F.col("k_at"), F.lit(1).cast("bigint"))).withColumn(
         "k_hi", F.coalesce(F.col("k_at") + 1, F.lit(1).cast("bigint"))
     )
@@ -220,12 +223,13 @@ def asof_rows(buckets: DataFrame, bars: DataFrame, req: DataFrame, at: str) -> D
     )
 
 
-def history_rows(windows: DataFrame, buckets: DataFrame, bars: DataFrame) -> DataFrame:
+def history_rows(windows: DataFrame, buckets: DataFrame, bars: DataFrame, salts: DataFrame | None = None) -> DataFrame:
     """Bars returned per ok request: count-back mode when countback > 0, else the window."""
     ok = windows.where(F.col("status") == "ok")
+    salts = probe_salts(ok, KEYS) if salts is None else salts
     cb = ok.where(F.col("countback") > 0)
     rng = ok.where(F.col("countback").isNull() | (F.col("countback") <= 0))
-    a = countback_rows(buckets, bars, cb, "eff_to", "countback", start="sess_start")
-    b = range_rows(buckets, bars, rng, "eff_from", "eff_to")
+    a = countback_rows(buckets, bars, cb, "eff_to", "countback", start="sess_start", salts=salts)
+    b = range_rows(buckets, bars, rng, "eff_from", "eff_to", salts=salts)
     cols = ["request_id", *BAR_VALUES]
     return a.select(*cols).unionByName(b.select(*cols))
