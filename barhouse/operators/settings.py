@@ -10,13 +10,14 @@ from barhouse.functions import symbols as S
 SETTING_FIELDS = ["name", "ticker", "description", "type", "exchange", "session", "timezone", "symbol_logo", "pricescale"]
 
 
-def current_settings(saves: DataFrame) -> DataFrame:
+def current_settings(saves: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Merge saves in save_id order: each save replaces the whole record of its exact key.
 
     One row per distinct symbol text with the fields of its latest save, plus
-    that save's save_id and saved_at.  No defaults are filled in.
+    that save's save_id and saved_at.  No defaults are filled in.  ``fields``
+    limits the record to the fields a query needs, so the scan reads no others.
     """
-    record = F.struct(*[F.col(c) for c in ["save_id", "saved_at", *SETTING_FIELDS]])
+    record = F.struct(*[F.col(c) for c in ["save_id", "saved_at", *(fields or SETTING_FIELDS)]])
     return (
         saves.groupBy("symbol")
         .agg(F.max_by(record, F.col("save_id")).alias("r"))
@@ -44,9 +45,12 @@ def with_defaults(symbol: Column, prefix: str = "s_") -> dict[str, Column]:
 
 
 def prefixed(settings: DataFrame, prefix: str = "s_") -> DataFrame:
-    """Current settings with every field prefixed, keyed by ``<prefix>key``."""
+    """Current settings with every field prefixed, keyed by ``<prefix>key``; absent fields are null."""
+    have = set(settings.columns)
     return settings.select(
-        F.col("symbol").alias(prefix + "key"), *[F.col(c).alias(prefix + c) for c in SETTING_FIELDS]
+        F.col("symbol").alias(prefix + "key"),
+        *[(F.col(c) if c in have else F.lit(None).cast("bigint" if c == "pricescale" else "string")).alias(prefix + c)
+          for c in SETTING_FIELDS],
     )
 
 

@@ -14,8 +14,8 @@ from barhouse.session import scratch_path
 from barhouse.sources.tables import minute_bars, read_table
 
 
-def current_settings(spark: SparkSession, base: str) -> DataFrame:
-    return ST.current_settings(read_table(spark, base, "settings_saves"))
+def current_settings(spark: SparkSession, base: str, fields: list[str] | None = None) -> DataFrame:
+    return ST.current_settings(read_table(spark, base, "settings_saves"), fields)
 
 
 def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,8 @@ def symbols_overview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def symbol_search(spark: SparkSession, base: str) -> DataFrame:
-    return C.symbol_search(minute_bars(spark, base), current_settings(spark, base), query="usd", limit=30)
+    settings = current_settings(spark, base, ["description", "type", "exchange"])
+    return C.symbol_search(minute_bars(spark, base), settings, query="usd", limit=30)
 
 
 def symbol_info(spark: SparkSession, base: str) -> DataFrame:
@@ -64,7 +65,9 @@ def symbol_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 def quotes(spark: SparkSession, base: str) -> DataFrame:
     return C.quotes(
-        read_table(spark, base, "history_requests"), minute_bars(spark, base), current_settings(spark, base)
+        read_table(spark, base, "history_requests"),
+        minute_bars(spark, base),
+        current_settings(spark, base, ["description", "exchange"]),
     )
 
 

@@ -47,8 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and lineage-cutting tables.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system folder and
-    is used as is.  Only when it is unset (local runs, tests) a fresh folder is
-    made and registered.
+    is used as is.  Only a local-mode session (local runs, tests) may leave it
+    unset: then a fresh folder is made and registered.  A cluster session
+    without it is an error, since a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -58,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster session")
     path = tempfile.mkdtemp(prefix="barhouse-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
