@@ -79,7 +79,8 @@ def position_entry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def position_exit(spark: SparkSession, base: str) -> DataFrame:
-    return _simulation(spark, base).where(F.col("exit_bar").isNotNull()).select(
+    """Exit per entered position; all exit columns null when neither level is hit."""
+    return _simulation(spark, base).where(F.col("entry_bar").isNotNull()).select(
         "position_id", "exit_bar", "exit_ts", "reason", "exit_price"
     )
 

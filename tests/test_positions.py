@@ -121,7 +121,7 @@ def test_position_entry(spark, folder, walk):
 
 def test_position_exit(spark, folder, walk):
     cols = ["position_id", "exit_bar", "exit_ts", "reason", "exit_price"]
-    assert_same(sessions.position_exit(spark, folder), _pick(walk, cols, lambda r: r["exit_bar"] is not None))
+    assert_same(sessions.position_exit(spark, folder), _pick(walk, cols, lambda r: r["entry_bar"] is not None))
 
 
 def test_position_sizing(spark, folder, walk):
