@@ -30,6 +30,6 @@ def parse_records(lines: DataFrame) -> DataFrame:
         F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     )
     fields = [_text(F.try_variant_get(F.col("_v"), f"$['{f}']", "variant")).alias(f) for f in LOG_FIELDS]
-    ctx = F.try_variant_get(F.col("_v"), "$['context']", "variant")
-    context = F.when(~F.is_variant_null(ctx), F.to_json(ctx))
+    # The context as JSON text; null only when the field is absent (a JSON null reads 'null').
+    context = F.to_json(F.try_variant_get(F.col("_v"), "$['context']", "variant"))
     return parsed.select("seq", *fields, context.alias("context")).select(*RECORD_COLUMNS)

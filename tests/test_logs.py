@@ -53,7 +53,7 @@ def test_log_file_load(spark, folder, records):
         r = got[seq]
         for f in ("timestamp", "source", "level", "message", "stack"):
             assert getattr(r, f) == _text(o.get(f)), (seq, f)
-        if o.get("context") is None:
+        if "context" not in o:
             assert r.context is None
         else:
             assert json.loads(r.context) == o["context"], seq
@@ -105,9 +105,11 @@ def test_parse_odd_lines(spark):
         (1, '{"timestamp":"2024-01-01T00:00:00Z","level":"ERROR","message":"x","context":{"a":1},"stack":null}'),
         (2, '{"timestamp":"2024", "level": 5'), (3, "[1,2]"), (4, ""), (5, '"str"'), (6, "{}"),
         (7, '{"level":"warn"} trailing'), (8, '  {"message":"caf\\u00e9", "level": 5, "context": "plain"}  '),
+        (9, '{"context": null, "stack": null}'),
     ]
     got = {r.seq: r for r in parse_records(spark.createDataFrame(lines, "seq long, line string")).collect()}
-    assert set(got) == {1, 6, 8}
+    assert set(got) == {1, 6, 8, 9}
+    assert got[9].context == "null" and got[9].stack is None and got[6].context is None
     assert got[1].context == '{"a":1}' and got[1].stack is None and got[1].level == "ERROR"
     assert got[8].message == "café" and got[8].level == "5" and got[8].context == '"plain"'
 
