@@ -152,8 +152,9 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 def quotes(requests: DataFrame, bars: DataFrame, settings: DataFrame) -> DataFrame:
     """Quote board for the distinct requested symbols (exact text); unknown ones give an error row."""
     wanted = requests.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    latest = latest_bars(bars.join(wanted, "symbol", "left_semi"))
-    board = wanted.join(latest, "symbol", "left")
+    # Aggregate first: partial aggregation leaves one row per symbol before any
+    # shuffle, so a symbol holding most rows costs no more than any other.
+    board = wanted.join(latest_bars(bars), "symbol", "left")
     board = ST.attach_settings(board, F.col("symbol"), settings)
     ok = F.col("ts").isNotNull()
     return board.select(
