@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id = partition id << 33 | row number in partition
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based ``name`` column following ``order`` (ties broken as the sort leaves them)."""
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    """Add a 1-based ``name`` column following ``order`` (give a total order for stable ranks).
+
+    The sorted rows with their ids are written once under the checkpoint
+    folder, so the per-partition counts and the rows they number come from the
+    same files even if tasks are re-run.
+    """
+    ordered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     ordered = ordered.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
         "_row", F.col("_mid") - F.shiftleft(F.col("_pid"), _ROW_BITS)
     )
