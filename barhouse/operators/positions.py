@@ -22,10 +22,12 @@ NAN = float("nan")
 def numbered_bars(bars: DataFrame) -> DataFrame:
     """Add ``idx`` (0-based bar number per symbol and tf) and ``blk`` = idx // BLOCK.
 
-    ``bars`` carries (symbol, tf, b, ts, ...) with one row per (symbol, tf, ts).
+    ``bars`` carries (symbol, tf, b, ts, ...); rows sharing a ts are ordered by
+    import_id, then line_no when those columns are present.
     """
     buckets = bar_buckets(bars).select("symbol", "tf", "b", "cum_before")
-    w = Window.partitionBy("symbol", "tf", "b").orderBy("ts")
+    tie = [c for c in ("import_id", "line_no") if c in bars.columns]
+    w = Window.partitionBy("symbol", "tf", "b").orderBy("ts", *tie)
     n = bars.join(buckets, ["symbol", "tf", "b"]).withColumn(
         "idx", (F.col("cum_before") + F.row_number().over(w) - 1).cast("bigint")
     )

@@ -11,6 +11,7 @@ from barhouse.functions.timeframes import from_epoch_seconds
 from barhouse.operators import drawings as D
 from barhouse.operators import history as H
 from barhouse.operators import indicators as I
+from barhouse.operators import positions as P
 from barhouse.operators import rollup as R
 from barhouse.operators import settings as ST
 from barhouse.plans.rollups import OHLCV_1H_SQL as _HOURLY_SQL
@@ -174,7 +175,7 @@ def layout_list(spark: SparkSession, base: str, client: str = "desktop", user: s
 def _request_rows(spark: SparkSession, base: str):
     req = read_table(spark, base, "history_requests")
     rows = minute_bars(spark, base).join(req.select("symbol").distinct(), "symbol", "left_semi")
-    bars = H.bars_by_timeframe(rows, ["1m"])
+    bars = P.numbered_bars(H.bars_by_timeframe(rows, ["1m"]))
     buckets = H.bar_buckets(bars)
     probes = req.select(
         "request_id", "symbol", F.lit("1m").alias("tf"),

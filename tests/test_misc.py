@@ -185,6 +185,9 @@ def test_drawings_over_request_windows(spark, sf001, duck):
     dr = {r.request_id: r for r in charts.date_range_volume(spark, sf001).collect()}
     reg = {r.request_id: r for r in charts.regression_trend(spark, sf001).collect()}
     prof = charts.volume_profile(spark, sf001).toPandas()
+    vwap = {}
+    for v in charts.anchored_vwap(spark, sf001).collect():
+        vwap.setdefault(v.request_id, []).append(v)
     for r in req.head(60).itertuples(index=False):
         lo = pd.Timestamp(r.from_ts, unit="s")
         hi = pd.Timestamp(r.to_ts, unit="s")
@@ -195,11 +198,22 @@ def test_drawings_over_request_windows(spark, sf001, duck):
         if len(g):
             first_open = g.open.iloc[0]
             assert (d.first_open is None and pd.isna(first_open)) or math.isclose(d.first_open, first_open)
-        ok = g.dropna(subset=["close"])
-        if len(ok) >= 2:
-            x = range(len(ok))
-            slope = pd.Series(ok.close.to_numpy()).cov(pd.Series(list(x), dtype=float)) / pd.Series(list(x), dtype=float).var()
+        # x is the bar's number on the chart: bars without a close keep their place.
+        ok = g.assign(x=range(len(g))).dropna(subset=["close"])
+        if len(ok) >= 2 and ok.x.var() > 0:
+            x = ok.x.astype(float).reset_index(drop=True)
+            slope = pd.Series(ok.close.to_numpy()).cov(x) / x.var()
             assert math.isclose(reg[r.request_id].slope, slope, rel_tol=1e-6, abs_tol=1e-9)
+        full_rows = g.dropna(subset=["high", "low", "close"])
+        got = sorted(vwap.get(r.request_id, []), key=lambda v: (v.ts, v.import_id, v.line_no))
+        assert len(got) == len(full_rows)
+        pv = vol = 0.0
+        for v, b in zip(got, full_rows.itertuples(index=False)):
+            w = 0.0 if pd.isna(b.volume) else b.volume
+            pv += (b.high + b.low + b.close) / 3 * w
+            vol += w
+            assert (v.vwap is None and vol == 0) or math.isclose(v.vwap, pv / vol, rel_tol=1e-9)
+            assert v.anchor_ts == full_rows.ts.iloc[0]
         p = prof[prof.request_id == r.request_id]
         full = g.dropna(subset=["high", "low", "close"])
         if len(full):
