@@ -1,12 +1,16 @@
 """Technical indicators on a bar series.
 
 The series is one symbol's bars at one timeframe (the queries use hourly
-bars), so its length is bounded by the calendar (at most 8,784 hourly bars a
-year) however many raw rows fed the rollup; partial aggregation has already
-collapsed repeated and hot-symbol rows.  Windowed indicators therefore use
-Spark window functions partitioned by symbol.  The three recursive ones (EMA,
-MACD, RSI with Wilder smoothing) cannot be written as window aggregates; they
-run as one pandas function per symbol series via ``applyInPandas``.
+bars).  Bars are numbered without sorting a series in one task (per-bucket
+counts give offsets), then cut into chunks of ``CHUNK`` bars.  Each chunk also
+receives copies of the last bars of the chunk before it (a halo as long as the
+longest look-back), so every sliding window and lag is evaluated inside one
+(symbol, chunk) partition, and running sums add the totals of the earlier
+chunks.  No symbol's series is gathered into a single task for the windowed
+indicators.  The three recursive ones (EMA, MACD, RSI with Wilder smoothing)
+cannot be written as window aggregates; they run as one pandas function per
+symbol series via ``applyInPandas`` (bounded by the calendar: at most 8,784
+hourly bars a year).
 """
 
 from __future__ import annotations
@@ -19,21 +23,43 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.operators.history import bucket_of
+from barhouse.operators.positions import numbered_bars
 
+CHUNK = 4096
 
-def _by_symbol() -> Window:
-    return Window.partitionBy("symbol").orderBy("ts")
+
+def _by_chunk() -> Window:
+    return Window.partitionBy("symbol", "_chunk").orderBy("n")
 
 
 def _frame(n: int) -> Window:
-    return _by_symbol().rowsBetween(-(n - 1), 0)
+    return _by_chunk().rowsBetween(-(n - 1), 0)
 
 
-def series(bars: DataFrame) -> DataFrame:
+def series(bars: DataFrame, tf: str = "1h") -> DataFrame:
     """Bars with all of open/high/low/close present; null volume counts as 0; ``n`` = 1-based position."""
     ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
     s = bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0)))
-    return s.withColumn("n", F.row_number().over(_by_symbol()))
+    s = s.withColumn("tf", F.lit(tf)).withColumn("b", bucket_of(F.col("tf"), F.col("ts")))
+    return numbered_bars(s).withColumn("n", F.col("idx") + 1).drop("tf", "b", "blk")
+
+
+def chunked(s: DataFrame, halo: int) -> DataFrame:
+    """Rows keyed by (symbol, _chunk), plus ``halo`` copied rows from the end of the previous chunk."""
+    if halo >= CHUNK:
+        raise ValueError(f"look-back of {halo} bars needs chunks longer than {CHUNK}")
+    base = s.withColumn("_chunk", F.floor(F.col("idx") / CHUNK).cast("bigint")).withColumn("_halo", F.lit(False))
+    copies = (
+        base.where(F.pmod(F.col("idx"), F.lit(CHUNK)) >= CHUNK - halo)
+        .withColumn("_chunk", F.col("_chunk") + 1)
+        .withColumn("_halo", F.lit(True))
+    )
+    return base.unionByName(copies)
+
+
+def _real(df: DataFrame) -> DataFrame:
+    return df.where(~F.col("_halo"))
 
 
 def _after(n: int, value: Column) -> Column:
@@ -44,104 +70,141 @@ def _nonzero_div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a / b)
 
 
+def _out(t: DataFrame, cols: list[str]) -> DataFrame:
+    """Keep the chunk's own rows (halo copies only fed the windows)."""
+    return t.where(~F.col("_halo")).select("symbol", "ts", *cols)
+
+
 def moving_averages(s: DataFrame, n: int = 20) -> DataFrame:
+    s = chunked(s, n - 1)
     w = _frame(n)
     closes = F.collect_list("close").over(w)
     weights = F.sequence(F.lit(1), F.lit(n)).cast("array<double>")
     weighted = F.aggregate(F.zip_with(closes, weights, lambda c, k: c * k), F.lit(0.0), lambda acc, x: acc + x)
     vol = F.sum("volume").over(w)
-    return s.select(
+    t = s.select(
         "symbol",
         "ts",
+        "_halo",
         _after(n, F.avg("close").over(w)).alias("sma"),
         _after(n, weighted / F.lit(n * (n + 1) / 2)).alias("wma"),
         _after(n, _nonzero_div(F.sum(F.col("close") * F.col("volume")).over(w), vol)).alias("vwma"),
     )
+    return _out(t, ["sma", "wma", "vwma"])
 
 
 def bollinger(s: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
+    s = chunked(s, n - 1)
     w = _frame(n)
-    mid = F.avg("close").over(w)
-    sd = F.stddev_pop("close").over(w)
-    b = s.select("symbol", "ts", _after(n, mid).alias("mid"), _after(n, sd).alias("_sd"))
+    b = s.select(
+        "symbol", "ts", "_halo",
+        _after(n, F.avg("close").over(w)).alias("mid"), _after(n, F.stddev_pop("close").over(w)).alias("_sd"),
+    )
     upper = F.col("mid") + k * F.col("_sd")
     lower = F.col("mid") - k * F.col("_sd")
-    return b.select(
-        "symbol", "ts", "mid", upper.alias("upper"), lower.alias("lower"), _nonzero_div(upper - lower, F.col("mid")).alias("bandwidth")
+    t = b.select(
+        "symbol", "ts", "_halo", "mid", upper.alias("upper"), lower.alias("lower"),
+        _nonzero_div(upper - lower, F.col("mid")).alias("bandwidth"),
     )
+    return _out(t, ["mid", "upper", "lower", "bandwidth"])
 
 
 def donchian(s: DataFrame, n: int = 20) -> DataFrame:
+    s = chunked(s, n - 1)
     w = _frame(n)
     up = _after(n, F.max("high").over(w))
     lo = _after(n, F.min("low").over(w))
-    return s.select("symbol", "ts", up.alias("upper"), lo.alias("lower"), ((up + lo) / 2).alias("mid"))
+    t = s.select("symbol", "ts", "_halo", up.alias("upper"), lo.alias("lower"), ((up + lo) / 2).alias("mid"))
+    return _out(t, ["upper", "lower", "mid"])
 
 
 def stochastic(s: DataFrame, n: int = 14, smooth: int = 3) -> DataFrame:
+    s = chunked(s, n - 1 + smooth - 1)
     w = _frame(n)
     hh, ll = F.max("high").over(w), F.min("low").over(w)
     rng = hh - ll
     k = _after(n, F.when(rng != 0, 100 * (F.col("close") - ll) / rng))
     wr = _after(n, F.when(rng != 0, -100 * (hh - F.col("close")) / rng))
-    t = s.select("symbol", "ts", k.alias("k"), wr.alias("williams_r"))
+    t = s.select("symbol", "ts", "n", "_chunk", "_halo", k.alias("k"), wr.alias("williams_r"))
     w3 = _frame(smooth)
     d = F.when(F.count("k").over(w3) == smooth, F.avg("k").over(w3))
-    return t.select("symbol", "ts", "k", d.alias("d"), "williams_r")
+    return _out(t.select("symbol", "ts", "_halo", "k", d.alias("d"), "williams_r"), ["k", "d", "williams_r"])
 
 
 def momentum(s: DataFrame, n: int = 10) -> DataFrame:
-    prev = F.lag("close", n).over(_by_symbol())
-    return s.select(
-        "symbol",
-        "ts",
+    s = chunked(s, n)
+    prev = F.lag("close", n).over(_by_chunk())
+    t = s.select(
+        "symbol", "ts", "_halo",
         (F.col("close") - prev).alias("momentum"),
         F.when(prev != 0, 100 * (F.col("close") / prev - 1)).alias("roc"),
     )
+    return _out(t, ["momentum", "roc"])
 
 
 def true_range(s: DataFrame) -> DataFrame:
-    pc = F.lag("close", 1).over(_by_symbol())
+    """Adds ``true_range``; ``s`` must be chunked with a halo of at least one bar."""
+    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
     h, l = F.col("high"), F.col("low")
-    tr = F.greatest(h - l, F.abs(h - pc), F.abs(l - pc))
-    return s.withColumn("true_range", tr)
+    return s.withColumn("true_range", F.greatest(h - l, F.abs(h - pc), F.abs(l - pc)))
 
 
 def atr(s: DataFrame, n: int = 14) -> DataFrame:
-    t = true_range(s)
-    return t.select("symbol", "ts", "true_range", _after(n, F.avg("true_range").over(_frame(n))).alias("atr"))
+    t = true_range(chunked(s, n))
+    t = t.select("symbol", "ts", "_halo", "true_range", _after(n, F.avg("true_range").over(_frame(n))).alias("atr"))
+    return _out(t, ["true_range", "atr"])
+
+
+def _running(t: DataFrame, cols: list[str]) -> DataFrame:
+    """Running sums of ``cols`` from each symbol's first bar: inside the chunk plus earlier chunks' totals."""
+    own = t.where(~F.col("_halo"))
+    inside = _by_chunk().rowsBetween(Window.unboundedPreceding, 0)
+    own = own.select("symbol", "ts", "_chunk", *cols, *[F.sum(c).over(inside).alias(f"_in{c}") for c in cols])
+    totals = own.groupBy("symbol", "_chunk").agg(*[F.sum(c).alias(f"_t{c}") for c in cols])
+    earlier = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "symbol", "_chunk", *[F.coalesce(F.sum(f"_t{c}").over(earlier), F.lit(0.0)).alias(f"_o{c}") for c in cols]
+    )
+    return own.join(offsets, ["symbol", "_chunk"]).select(
+        "symbol", "ts", *cols, *[(F.col(f"_o{c}") + F.col(f"_in{c}")).alias(f"run{c}") for c in cols]
+    )
 
 
 def volume_flow(s: DataFrame) -> DataFrame:
-    pc = F.lag("close", 1).over(_by_symbol())
+    s = chunked(s, 1)
+    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
     c, h, l, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume")
     obv_step = F.when(pc.isNull(), F.lit(0.0)).when(c > pc, v).when(c < pc, -v).otherwise(F.lit(0.0))
     pvt_step = F.when(pc.isNull() | (pc == 0), F.lit(0.0)).otherwise(v * (c - pc) / pc)
     ad_step = F.when(h == l, F.lit(0.0)).otherwise(v * ((c - l) - (h - c)) / (h - l))
-    steps = s.select("symbol", "ts", obv_step.alias("_obv"), pvt_step.alias("_pvt"), ad_step.alias("_ad"))
-    run = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
-    return steps.select(
-        "symbol",
-        "ts",
-        F.sum("_obv").over(run).alias("obv"),
-        F.sum("_pvt").over(run).alias("pvt"),
-        F.sum("_ad").over(run).alias("ad"),
+    steps = s.select(
+        "symbol", "ts", "n", "_chunk", "_halo", obv_step.alias("_obv"), pvt_step.alias("_pvt"), ad_step.alias("_ad")
+    )
+    run = _running(steps, ["_obv", "_pvt", "_ad"])
+    return run.select(
+        "symbol", "ts", F.col("run_obv").alias("obv"), F.col("run_pvt").alias("pvt"), F.col("run_ad").alias("ad"),
         F.col("_obv").alias("net_volume"),
     )
 
 
 def cci(s: DataFrame, n: int = 20) -> DataFrame:
+    s = chunked(s, n - 1)
     w = _frame(n)
     t = s.withColumn("tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
     t = t.withColumn("m", F.avg("tp").over(w)).withColumn("_tps", F.collect_list("tp").over(w))
     md = F.aggregate(F.col("_tps"), F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("m"))) / n
     t = t.withColumn("md", md)
-    return t.select("symbol", "ts", _after(n, F.when(F.col("md") != 0, (F.col("tp") - F.col("m")) / (0.015 * F.col("md")))).alias("cci"))
+    t = t.select(
+        "symbol", "ts", "_halo",
+        _after(n, F.when(F.col("md") != 0, (F.col("tp") - F.col("m")) / (0.015 * F.col("md")))).alias("cci"),
+    )
+    return _out(t, ["cci"])
 
 
 def mfi(s: DataFrame, n: int = 14) -> DataFrame:
+    s = chunked(s, n)
     t = s.withColumn("tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
-    prev = F.lag("tp", 1).over(_by_symbol())
+    prev = F.when(F.col("n") > 1, F.lag("tp", 1).over(_by_chunk()))
     flow = F.col("tp") * F.col("volume")
     t = t.withColumn("_pos", F.when(F.col("tp") > prev, flow).otherwise(F.lit(0.0))).withColumn(
         "_neg", F.when(F.col("tp") < prev, flow).otherwise(F.lit(0.0))
@@ -149,18 +212,19 @@ def mfi(s: DataFrame, n: int = 14) -> DataFrame:
     w = _frame(n)
     pos, neg = F.sum("_pos").over(w), F.sum("_neg").over(w)
     value = F.when((pos + neg) != 0, 100 * pos / (pos + neg))
-    return t.select("symbol", "ts", _after(n + 1, value).alias("mfi"))
+    return _out(t.select("symbol", "ts", "_halo", _after(n + 1, value).alias("mfi")), ["mfi"])
 
 
 def regression(s: DataFrame, reference: DataFrame, n: int = 20) -> DataFrame:
     """Slope of close on bar number over the last n bars, and correlation with a reference series by ts."""
     ref = reference.select("ts", F.col("close").alias("_ref"))
-    t = s.join(ref, "ts", "left")
+    t = chunked(s, n - 1).join(ref, "ts", "left")
     w = _frame(n)
     slope = F.regr_slope(F.col("close"), F.col("n").cast("double")).over(w)
     full = F.count("_ref").over(w) == n
     corr = F.when(full, F.corr("close", "_ref").over(w))
-    return t.select("symbol", "ts", _after(n, slope).alias("slope"), _after(n, corr).alias("corr_btc"))
+    t = t.select("symbol", "ts", "_halo", _after(n, slope).alias("slope"), _after(n, corr).alias("corr_btc"))
+    return _out(t, ["slope", "corr_btc"])
 
 
 # ---------------------------------------------------------------------------

@@ -6,10 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barhouse.operators import indicators as I
 from barhouse.plans import charts, rollups
 from compare import assert_same
 
 
+@pytest.fixture(autouse=True, params=[4096, 24], ids=["chunk4096", "chunk24"])
+def chunk_size(request, monkeypatch):
+    """Run every indicator with the default chunk and with chunks short enough to cross many boundaries."""
+    monkeypatch.setattr(I, "CHUNK", request.param)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def hourly(duck_any):
     h = duck_any.execute(rollups.OHLCV_1H_SQL).fetchdf()
