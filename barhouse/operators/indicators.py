@@ -37,12 +37,29 @@ def _frame(n: int) -> Window:
     return _by_chunk().rowsBetween(-(n - 1), 0)
 
 
+def numbered(bars: DataFrame, tf: str = "1h") -> DataFrame:
+    """Bars with ``idx`` (0-based) and ``n`` (1-based) position per symbol, numbered per time bucket."""
+    s = bars.withColumn("tf", F.lit(tf)).withColumn("b", bucket_of(F.col("tf"), F.col("ts")))
+    return numbered_bars(s).withColumn("n", F.col("idx") + 1).drop("tf", "b", "blk")
+
+
 def series(bars: DataFrame, tf: str = "1h") -> DataFrame:
     """Bars with all of open/high/low/close present; null volume counts as 0; ``n`` = 1-based position."""
     ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
-    s = bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0)))
-    s = s.withColumn("tf", F.lit(tf)).withColumn("b", bucket_of(F.col("tf"), F.col("ts")))
-    return numbered_bars(s).withColumn("n", F.col("idx") + 1).drop("tf", "b", "blk")
+    return numbered(bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0))), tf)
+
+
+def bar_change(bars: DataFrame, tf: str = "1h") -> DataFrame:
+    """Close against the previous bar of the same symbol (whatever the gap), change and percent change."""
+    s = chunked(numbered(bars, tf), 1)
+    prev = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
+    t = s.select("symbol", "ts", "_halo", "close", prev.alias("prev_close"))
+    change = F.col("close") - F.col("prev_close")
+    t = t.select(
+        "symbol", "ts", "_halo", "close", "prev_close", change.alias("change"),
+        F.when(F.col("prev_close") != 0, 100 * change / F.col("prev_close")).alias("change_pct"),
+    )
+    return _out(t, ["close", "prev_close", "change", "change_pct"])
 
 
 def chunked(s: DataFrame, halo: int) -> DataFrame:

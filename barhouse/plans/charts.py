@@ -100,16 +100,7 @@ def vwap_session(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bar_change(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import Window
-
-    h = _hourly(spark, base)
-    prev = F.lag("close", 1).over(Window.partitionBy("symbol").orderBy("ts"))
-    t = h.select("symbol", "ts", "close", prev.alias("prev_close"))
-    change = F.col("close") - F.col("prev_close")
-    return t.select(
-        "symbol", "ts", "close", "prev_close", change.alias("change"),
-        F.when(F.col("prev_close") != 0, 100 * change / F.col("prev_close")).alias("change_pct"),
-    )
+    return I.bar_change(_hourly(spark, base))
 
 
 def price_sources(spark: SparkSession, base: str) -> DataFrame:

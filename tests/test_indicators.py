@@ -234,3 +234,9 @@ def test_price_round(spark, folder, duck_any, hourly):
 
         rows.append((r.symbol, r.ts, ps, rnd(r.open), rnd(r.high), rnd(r.low), rnd(r.close)))
     assert_same(charts.price_round(spark, folder), (["symbol", "ts", "pricescale", "open", "high", "low", "close"], rows), digits=8)
+
+
+def test_bar_change(spark, folder, duck_any):
+    from compare import duck_rows
+
+    assert_same(charts.bar_change(spark, folder), duck_rows(duck_any, charts.BAR_CHANGE_SQL))
