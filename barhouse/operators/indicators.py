@@ -43,10 +43,15 @@ def numbered(bars: DataFrame, tf: str = "1h") -> DataFrame:
     return numbered_bars(s).withColumn("n", F.col("idx") + 1).drop("tf", "b", "blk")
 
 
-def series(bars: DataFrame, tf: str = "1h") -> DataFrame:
-    """Bars with all of open/high/low/close present; null volume counts as 0; ``n`` = 1-based position."""
+def complete_bars(bars: DataFrame) -> DataFrame:
+    """Bars with all of open/high/low/close present; null volume counts as 0."""
     ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
-    return numbered(bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0))), tf)
+    return bars.where(ok).withColumn("volume", F.coalesce(F.col("volume"), F.lit(0.0)))
+
+
+def series(bars: DataFrame, tf: str = "1h") -> DataFrame:
+    """Complete bars with ``n`` = 1-based position per symbol (for the windowed indicators)."""
+    return numbered(complete_bars(bars), tf)
 
 
 def bar_change(bars: DataFrame, tf: str = "1h") -> DataFrame:

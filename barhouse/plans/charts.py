@@ -69,15 +69,15 @@ def linreg_slope_20(spark, base):
 
 
 def ema_20(spark, base):
-    return I.ema(_series(spark, base))
+    return I.ema(I.complete_bars(_hourly(spark, base)))
 
 
 def macd_12_26_9(spark, base):
-    return I.macd(_series(spark, base))
+    return I.macd(I.complete_bars(_hourly(spark, base)))
 
 
 def rsi_14(spark, base):
-    return I.rsi(_series(spark, base))
+    return I.rsi(I.complete_bars(_hourly(spark, base)))
 
 
 def vwap_session(spark: SparkSession, base: str) -> DataFrame:
