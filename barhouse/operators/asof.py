@@ -1,14 +1,14 @@
 """As-of (nearest-left) lookups without an inequality join.
 
-Reference rows and probe rows are unioned, ordered by the lookup key inside
-each partition key, and every probe takes the last reference values seen so
-far.  No probe is paired with all reference rows of its key.
+Mark rows (values known at a position) and probe rows are unioned, ordered by the lookup key inside
+each partition key, and every probe takes the last mark values seen so
+far.  No probe is paired with all mark rows of its key.
 
-Hot keys: the reference side here is always a per-key summary bounded by the
+Hot keys: the mark side here is always a per-key summary bounded by the
 calendar (one row per time bucket or day), while probes (requests, sessions)
 can crowd on one key.  Each key is therefore split into ``ceil(probes /
 PROBES_PER_TASK)`` salts; probes are spread over the salts by hash and the
-key's reference rows are copied into every salt, so each salt answers its
+key's mark rows are copied into every salt, so each salt answers its
 probes exactly and no task holds more than about PROBES_PER_TASK probes.
 """
 
@@ -31,39 +31,39 @@ def probe_salts(probes: DataFrame, keys: list[str], probes_per_task: int = PROBE
 
 
 def asof_floor(
-    reference: DataFrame,
+    marks: DataFrame,
     probes: DataFrame,
     keys: list[str],
-    ref_key: str,
+    mark_key: str,
     probe_key: str,
     values: list[str],
     probe_cols: list[str],
     salts: DataFrame | None = None,
 ) -> DataFrame:
-    """For each probe, the ``values`` of the reference row with the largest ``ref_key <= probe_key``.
+    """For each probe, the ``values`` of the mark row with the largest ``mark_key <= probe_key``.
 
-    ``values`` must be non-null on reference rows.  Returns the probe columns
-    plus ``values`` (null when no reference row qualifies).  At equal keys the
-    reference row counts as at or before the probe.  ``salts`` (from
+    ``values`` must be non-null on mark rows.  Returns the probe columns
+    plus ``values`` (null when no mark row qualifies).  At equal keys the
+    mark row counts as at or before the probe.  ``salts`` (from
     ``probe_salts``) may be computed once and shared by lookups whose probes
     come from the same rows; keys missing from it get one salt.
     """
-    ref_types = dict(reference.dtypes)
+    mark_types = dict(marks.dtypes)
     probe_types = dict(probes.dtypes)
     salts = probe_salts(probes, keys) if salts is None else salts
     if salts.isEmpty():
         # No hot key: one salt everywhere, no extra joins.
-        reference = reference.withColumn("_salts", F.lit(1))
+        marks = marks.withColumn("_salts", F.lit(1))
         probes = probes.withColumn("_salts", F.lit(1))
     else:
-        reference = reference.join(F.broadcast(salts), keys, "left")
+        marks = marks.join(F.broadcast(salts), keys, "left")
         probes = probes.join(F.broadcast(salts), keys, "left")
     left = (
-        reference.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        marks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
         .select(
             *keys,
             "_salt",
-            F.col(ref_key).alias("_k"),
+            F.col(mark_key).alias("_k"),
             F.lit(0).alias("_side"),
             *[F.col(v) for v in values],
             *[F.lit(None).cast(probe_types[c]).alias(c) for c in probe_cols],
@@ -76,7 +76,7 @@ def asof_floor(
         ).cast("int").alias("_salt"),
         F.col(probe_key).alias("_k"),
         F.lit(1).alias("_side"),
-        *[F.lit(None).cast(ref_types[v]).alias(v) for v in values],
+        *[F.lit(None).cast(mark_types[v]).alias(v) for v in values],
         *[F.col(c) for c in probe_cols],
     )
     w = Window.partitionBy(*keys, "_salt").orderBy("_k", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -237,9 +237,9 @@ def mfi(s: DataFrame, n: int = 14) -> DataFrame:
     return _out(t.select("symbol", "ts", "_halo", _after(n + 1, value).alias("mfi")), ["mfi"])
 
 
-def regression(s: DataFrame, reference: DataFrame, n: int = 20) -> DataFrame:
-    """Slope of close on bar number over the last n bars, and correlation with a reference series by ts."""
-    ref = reference.select("ts", F.col("close").alias("_ref"))
+def regression(s: DataFrame, benchmark: DataFrame, n: int = 20) -> DataFrame:
+    """Slope of close on bar number over the last n bars, and correlation with a benchmark series by ts."""
+    ref = benchmark.select("ts", F.col("close").alias("_ref"))
     t = chunked(s, n - 1).join(ref, "ts", "left")
     w = _frame(n)
     slope = F.regr_slope(F.col("close"), F.col("n").cast("double")).over(w)

@@ -18,7 +18,7 @@ def _brute(ref, probes):
 
 def test_asof_plain_and_salted(spark):
     rnd = random.Random(7)
-    # Made-up reference rows: distinct positions per key; key 'hot' carries most probes.
+    # Made-up mark rows: distinct positions per key; key 'hot' carries most probes.
     ref = [(k, b, f"{k}-{b}") for k in ("hot", "cold", "lone") for b in rnd.sample(range(0, 1000), 40)]
     probes = [("hot", i, rnd.randrange(-50, 1100)) for i in range(400)]
     probes += [("cold", 1000 + i, rnd.randrange(-50, 1100)) for i in range(20)]
