@@ -15,6 +15,7 @@ from barhouse.sources.tables import minute_bars, read_table
 
 
 def current_settings(spark: SparkSession, base: str, fields: list[str] | None = None) -> DataFrame:
+    """Current symbol settings: the latest save of every exact key (optionally only some fields)."""
     return ST.current_settings(read_table(spark, base, "settings_saves"), fields)
 
 
@@ -33,37 +34,45 @@ def settings_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def active_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted list of the symbols present in the one-minute store, with their 1-based position."""
     return C.active_symbols(minute_bars(spark, base))
 
 
 def symbol_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol: first and last bar date and the number of one-minute bars."""
     return C.symbol_metadata(minute_bars(spark, base))
 
 
 def symbols_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue overview: time range, bar counts in all eight timeframes and settings with defaults per symbol."""
     return C.symbols_overview(minute_bars(spark, base), current_settings(spark, base))
 
 
 def symbol_search(spark: SparkSession, base: str) -> DataFrame:
+    """Search for 'usd': stored symbols containing it, first 30 in binary order, with exchange, type and description."""
     settings = current_settings(spark, base, ["description", "type", "exchange"])
     return C.symbol_search(minute_bars(spark, base), settings, query="usd", limit=30)
 
 
 def symbol_info(spark: SparkSession, base: str) -> DataFrame:
+    """Resolve every symbol text the charts ask for to its symbol record, or mark it not found."""
     return C.symbol_info(
         read_table(spark, base, "history_requests"), minute_bars(spark, base), current_settings(spark, base)
     )
 
 
 def symbol_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Default description, exchange, type and pricescale derived from each stored symbol's name."""
     return C.symbol_classify(minute_bars(spark, base))
 
 
 def symbol_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """How each raw symbol text of uploads and chart requests is cleaned by the lookup and by the importer."""
     return C.symbol_normalize(read_table(spark, base, "bar_imports"), read_table(spark, base, "history_requests"))
 
 
 def quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quote board: latest one-minute bar of every requested symbol, an error row for unknown ones."""
     return C.quotes(
         read_table(spark, base, "history_requests"),
         minute_bars(spark, base),

@@ -28,55 +28,68 @@ def _series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sma_20(spark, base):
+    """Simple, weighted and volume-weighted 20-bar moving averages of hourly closes."""
     return I.moving_averages(_series(spark, base), 20)
 
 
 def bollinger_20(spark, base):
+    """Bollinger bands (20 bars, 2 standard deviations) and bandwidth on hourly closes."""
     return I.bollinger(_series(spark, base), 20, 2.0)
 
 
 def donchian_20(spark, base):
+    """Highest high, lowest low and midpoint of the last 20 hourly bars."""
     return I.donchian(_series(spark, base), 20)
 
 
 def stochastic_14(spark, base):
+    """Stochastic %K (14), its 3-bar %D and Williams %R (14) on hourly bars."""
     return I.stochastic(_series(spark, base), 14, 3)
 
 
 def momentum_10(spark, base):
+    """Momentum and rate of change of hourly closes over 10 bars."""
     return I.momentum(_series(spark, base), 10)
 
 
 def atr_14(spark, base):
+    """True range and its simple 14-bar average on hourly bars."""
     return I.atr(_series(spark, base), 14)
 
 
 def volume_flow(spark, base):
+    """On-balance volume, price-volume trend, accumulation/distribution and net volume on hourly bars."""
     return I.volume_flow(_series(spark, base))
 
 
 def cci_20(spark, base):
+    """Commodity channel index over 20 hourly bars."""
     return I.cci(_series(spark, base), 20)
 
 
 def mfi_14(spark, base):
+    """Money flow index over 14 hourly bars."""
     return I.mfi(_series(spark, base), 14)
 
 
 def linreg_slope_20(spark, base):
+    """20-bar least-squares slope of hourly closes and their correlation with BTCUSD."""
     s = _series(spark, base)
     return I.regression(s, s.where(F.col("symbol") == "BTCUSD"), 20)
 
 
 def ema_20(spark, base):
+    """20-bar exponential moving average of hourly closes, seeded by the first 20-bar mean."""
     return I.ema(I.complete_bars(_hourly(spark, base)))
 
 
 def macd_12_26_9(spark, base):
+    """MACD line, signal and histogram (12, 26, 9) on hourly closes."""
     return I.macd(I.complete_bars(_hourly(spark, base)))
 
 
 def rsi_14(spark, base):
+    """Relative strength index (14, Wilder smoothing) on hourly closes."""
     return I.rsi(I.complete_bars(_hourly(spark, base)))
 
 
@@ -100,10 +113,12 @@ def vwap_session(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bar_change(spark: SparkSession, base: str) -> DataFrame:
+    """Change and percent change of each hourly close against the symbol's previous hourly bar."""
     return I.bar_change(_hourly(spark, base))
 
 
 def price_sources(spark: SparkSession, base: str) -> DataFrame:
+    """hl2, hlc3, ohlc4 and hlcc4 of every hourly bar."""
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
     return _hourly(spark, base).select(
         "symbol", "ts", ((h + l) / 2).alias("hl2"), ((h + l + c) / 3).alias("hlc3"),
@@ -176,21 +191,25 @@ def _request_rows(spark: SparkSession, base: str):
 
 
 def date_range_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Bars, first open, last close, change and volume inside each chart request's window."""
     probes, rows = _request_rows(spark, base)
     return D.date_range_summary(probes, rows)
 
 
 def anchored_vwap(spark: SparkSession, base: str) -> DataFrame:
+    """VWAP from the first bar of each chart request's window through every later bar in it."""
     _, rows = _request_rows(spark, base)
     return D.anchored_vwap(rows)
 
 
 def regression_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Regression channel (least-squares line, +-2 sigma bands) over each chart request's window."""
     _, rows = _request_rows(spark, base)
     return D.regression_channel(rows)
 
 
 def volume_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Volume per price level, point of control and value area over each chart request's window."""
     _, rows = _request_rows(spark, base)
     return D.volume_profile(rows)
 

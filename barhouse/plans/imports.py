@@ -21,21 +21,25 @@ def _uploads(spark: SparkSession, base: str):
 
 
 def import_mt4_files(spark: SparkSession, base: str) -> DataFrame:
+    """Bars parsed from pending MT4 (tab-separated) uploads."""
     imports, lines = _uploads(spark, base)
     return U.parsed_bars(imports, lines, mt4=True)
 
 
 def import_standard_files(spark: SparkSession, base: str) -> DataFrame:
+    """Bars parsed from pending comma-separated uploads with aliased headers and epoch or text times."""
     imports, lines = _uploads(spark, base)
     return U.parsed_bars(imports, lines, mt4=False)
 
 
 def import_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Non-blank upload lines that do not become bars, with the reason (header or time)."""
     imports, lines = _uploads(spark, base)
     return U.rejects(imports, lines)
 
 
 def csv_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Pre-import profile of each pending upload: format, missing columns, rows, first/last time, symbol."""
     imports, lines = _uploads(spark, base)
     return U.profile(imports, lines)
 
@@ -86,6 +90,7 @@ def replace_symbol(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_minute_store(spark: SparkSession, path: str) -> DataFrame:
+    """Read a minute store written by these jobs (partitioned by symbol)."""
     return spark.read.schema(_STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
 

@@ -15,27 +15,33 @@ from barhouse.streaming.logs import read_log_store, start_log_stream
 
 
 def log_records(spark: SparkSession, base: str) -> DataFrame:
+    """Typed records of the JSON-lines application log."""
     return parse_records(read_table(spark, base, "log_lines"))
 
 
 def log_file_load(spark: SparkSession, base: str) -> DataFrame:
+    """Typed records of the JSON-lines application log, blank and malformed lines skipped."""
     return log_records(spark, base)
 
 
 def log_query(spark: SparkSession, base: str) -> DataFrame:
+    """Log viewer: the last 200 error records in file order, newest first."""
     top = L.tail(log_records(spark, base), level="error", limit=200)
     return top.select("rank", "seq", "timestamp", "source", "message")
 
 
 def log_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Each log record's level normalised by the rule of its source."""
     return L.normalised_levels(log_records(spark, base))
 
 
 def log_context(spark: SparkSession, base: str) -> DataFrame:
+    """Log contexts flattened into (seq, key, value type, value) rows."""
     return L.context_entries(log_records(spark, base))
 
 
 def dashboard_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard tiles: sessions, configured symbols and alerts among the latest 500 log records."""
     return L.dashboard(
         read_table(spark, base, "backtest_sessions"), read_table(spark, base, "settings_saves"), log_records(spark, base)
     )

@@ -12,42 +12,52 @@ from barhouse.sources.tables import minute_bars
 
 
 def ohlcv_5m(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute bars on the session grid."""
     return R.rollup_intraday(minute_bars(spark, base), 5)
 
 
 def ohlcv_15m(spark: SparkSession, base: str) -> DataFrame:
+    """Fifteen-minute bars on the session grid."""
     return R.rollup_intraday(minute_bars(spark, base), 15)
 
 
 def ohlcv_30m(spark: SparkSession, base: str) -> DataFrame:
+    """Thirty-minute bars on the session grid."""
     return R.rollup_intraday(minute_bars(spark, base), 30)
 
 
 def ohlcv_1h(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly bars on the session grid."""
     return R.rollup_intraday(minute_bars(spark, base), 60)
 
 
 def ohlcv_4h(spark: SparkSession, base: str) -> DataFrame:
+    """Four-hour bars on the session grid (starts at 22, 02, 06, 10, 14, 18 UTC)."""
     return R.rollup_intraday(minute_bars(spark, base), 240)
 
 
 def ohlcv_1d_session(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars of New York 17:00 session days."""
     return R.rollup_session_days(minute_bars(spark, base))
 
 
 def ohlcv_1w_session(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly bars by ISO week of the session day."""
     return R.rollup_session_weeks(minute_bars(spark, base))
 
 
 def ohlcv_4h_utc(spark: SparkSession, base: str) -> DataFrame:
+    """Four-hour bars on plain UTC boundaries."""
     return R.rollup_utc_intraday(minute_bars(spark, base), 240)
 
 
 def ohlcv_1d_utc(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars on UTC midnight boundaries."""
     return R.rollup_utc_days(minute_bars(spark, base))
 
 
 def ohlcv_1w_utc(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly bars starting Monday 00:00 UTC."""
     return R.rollup_utc_weeks(minute_bars(spark, base))
 
 

@@ -21,14 +21,17 @@ def _sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_validate(spark: SparkSession, base: str) -> DataFrame:
+    """Validation status of every backtest session against the one-minute store."""
     return S.validate(_sessions(spark, base), minute_bars(spark, base))
 
 
 def session_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute bars inside each backtest session's symbol and date range."""
     return S.coverage(_sessions(spark, base), minute_bars(spark, base))
 
 
 def session_list(spark: SparkSession, base: str) -> DataFrame:
+    """Backtest sessions newest first."""
     return S.listing(_sessions(spark, base))
 
 
@@ -65,14 +68,17 @@ def _levels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def position_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Stop and target prices of each position plan."""
     return _levels(spark, base).select("position_id", "pricescale", "stop_price", "target_price")
 
 
 def position_sizing(spark: SparkSession, base: str) -> DataFrame:
+    """Risk amount, quantity and balances after target and stop of each position plan."""
     return P.sizing(_levels(spark, base)).select("position_id", "risk_size", "qty", "amount_target", "amount_stop")
 
 
 def position_entry(spark: SparkSession, base: str) -> DataFrame:
+    """Actual entry bar of each position plan."""
     return _simulation(spark, base).select(
         "position_id", "entry_bar", "entry_ts", F.when(F.col("entry_bar").isNotNull(), F.col("entry_price")).alias("fill_price")
     )
@@ -86,12 +92,14 @@ def position_exit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def position_pnl(spark: SparkSession, base: str) -> DataFrame:
+    """Price, P/L per unit and money result at target and stop of each entered position."""
     return _simulation(spark, base).where(F.col("entry_bar").isNotNull()).select(
         "position_id", "status", "price", "pnl_per_unit", "pnl_target", "pnl_stop"
     )
 
 
 def position_simulation(spark: SparkSession, base: str) -> DataFrame:
+    """Every position plan simulated over stored bars: levels, entry, exit or mark, size, result."""
     return _simulation(spark, base).select(
         "position_id", "stop_price", "target_price", "entry_ts", "outcome", "exit_ts", "exit_price",
         "price", "pnl_per_unit", "qty",
