@@ -80,13 +80,19 @@ def write_store(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def replace_symbol(spark: SparkSession, base: str) -> DataFrame:
-    """Apply pending 1m loads to the minute store, write the store by symbol, read it back."""
+    """Apply pending 1m loads: write the replaced symbols' partitions, return the resulting minute store.
+
+    Only the partitions of symbols with a winning load are written (dynamic
+    partition overwrite), so the write follows the uploads, not the store; the
+    returned store is the untouched symbols' stored rows plus the written ones.
+    """
     imports, lines = _uploads(spark, base)
     parsed, outcomes = _parse_all(spark, imports, lines)
-    store = replaced_minute_store(minute_bars(spark, base), parsed, outcomes)
+    winners = winning_loads(outcomes).where(F.col("tf") == "1m")
     path = scratch_path(spark, f"minute-store-{uuid.uuid4().hex}")
-    write_store(store, path, ["symbol"])
-    return read_minute_store(spark, path)
+    write_store(parsed.join(winners.select("import_id"), "import_id", "left_semi").select(*STORE_COLUMNS), path, ["symbol"])
+    untouched = minute_bars(spark, base).join(winners.select("symbol"), "symbol", "left_anti").select(*STORE_COLUMNS)
+    return untouched.unionByName(read_minute_store(spark, path))
 
 
 def read_minute_store(spark: SparkSession, path: str) -> DataFrame:
