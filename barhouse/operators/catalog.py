@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions import symbols as S
-from barhouse.functions.timeframes import ALL_TIMEFRAMES
+from barhouse.functions.timeframes import ALL_TIMEFRAMES, INTRADAY_MINUTES, session_bucket, session_date
 from barhouse.operators import rollup as R
 from barhouse.operators import settings as ST
 from barhouse.operators.ranking import global_rank
@@ -40,8 +40,23 @@ def symbol_metadata(bars: DataFrame) -> DataFrame:
 
 
 def timeframe_counts(bars: DataFrame) -> DataFrame:
-    """Bars per symbol in each session timeframe, from one cascaded rollup plan."""
-    counts = R.rollup_all_tagged(bars).groupBy("symbol").pivot("tf", ALL_TIMEFRAMES[1:]).count()
+    """Bars per symbol in each session timeframe, in one pass over the minute rows.
+
+    A rollup bar exists exactly where a bucket holds a row, so each minute row
+    is turned into its seven (timeframe, bucket) keys, the keys are
+    de-duplicated (map-side first, so repeated and hot-symbol rows collapse
+    before the shuffle) and counted per symbol.
+    """
+    ts = F.col("ts")
+    sd = session_date(ts)
+    week = R.iso_week_key(sd)
+    keys = [F.struct(F.lit(tf).alias("tf"), F.unix_seconds(session_bucket(ts, m).cast("timestamp")).alias("k"))
+            for tf, m in INTRADAY_MINUTES.items()]
+    keys.append(F.struct(F.lit("1d").alias("tf"), F.unix_date(sd).cast("bigint").alias("k")))
+    keys.append(F.struct(F.lit("1w").alias("tf"), (week["iso_year"] * 100 + week["iso_week"]).cast("bigint").alias("k")))
+    exploded = bars.where(ts.isNotNull()).select("symbol", F.explode(F.array(*keys)).alias("x"))
+    distinct = exploded.select("symbol", "x.tf", "x.k").distinct()
+    counts = distinct.groupBy("symbol").pivot("tf", ALL_TIMEFRAMES[1:]).count()
     return counts.select("symbol", *[F.col(tf).alias(f"count_{tf}") for tf in ALL_TIMEFRAMES[1:]])
 
 

@@ -81,7 +81,7 @@ def rollup_session_days(bars: DataFrame) -> DataFrame:
     return _aggregate(bars, date_start(session_date(F.col("ts"))), _row_order(bars), skip_nulls=True)
 
 
-def _iso_week_key(d: Column) -> Column:
+def iso_week_key(d: Column) -> Column:
     """(ISO week-numbering year, ISO week) of a date; the year is that of the week's Thursday."""
     iso_weekday = (F.dayofweek(d) + 5) % 7  # Monday = 0 .. Sunday = 6
     thursday = F.date_add(d, 3 - iso_weekday)
@@ -95,7 +95,7 @@ def rollup_session_weeks(bars: DataFrame) -> DataFrame:
     keyed = (
         bars.where(F.col("ts").isNotNull())
         .withColumn("_sd", sd)
-        .withColumn("_wk", _iso_week_key(F.col("_sd")))
+        .withColumn("_wk", iso_week_key(F.col("_sd")))
         .withColumn("_ord", order)
     )
     return keyed.groupBy("symbol", "_wk").agg(
@@ -209,7 +209,7 @@ def rollup_all(bars: DataFrame, cut_lineage: bool = True) -> dict[str, DataFrame
     d1 = _coarsen(m5, date_start(session_date(F.col("ts"))))
     # Weeks from session days: ts = first session date present in the ISO week.
     w1 = (
-        d1.withColumn("_wk", _iso_week_key(F.to_date("ts")))
+        d1.withColumn("_wk", iso_week_key(F.to_date("ts")))
         .groupBy("symbol", "_wk")
         .agg(
             F.min("ts").alias("ts"),
@@ -232,9 +232,9 @@ def rollup_all(bars: DataFrame, cut_lineage: bool = True) -> dict[str, DataFrame
     }
 
 
-def rollup_all_tagged(bars: DataFrame) -> DataFrame:
+def rollup_all_tagged(bars: DataFrame, cut_lineage: bool = True) -> DataFrame:
     """Union of all session timeframes, tagged with ``tf``."""
-    parts = rollup_all(bars)
+    parts = rollup_all(bars, cut_lineage)
     out = None
     for tf, df in parts.items():
         tagged = df.select(F.lit(tf).alias("tf"), *BAR_OUT)
