@@ -11,4 +11,5 @@ def test_checkpoint_folder_is_reused(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     df = materialize(spark.range(10), "session-test")
     assert df.count() == 10
-    assert any(name.startswith("session-test-") for name in os.listdir(first))
+    local = first[len("file:"):] if first.startswith("file:") else first
+    assert any(name.startswith("session-test-") for name in os.listdir(local))
