@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barhouse.llm import jaccard_join, substring_dedup
+from barhouse.llm import bpe_codec, html_text, jaccard_join, source_mix, substring_dedup, vector_dedup, vector_search
 from barhouse.sources.tables import read_table
 
 
@@ -18,3 +21,30 @@ def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by 90% of common three-word shingles."""
     documents = read_table(spark, base, "documents")
     return jaccard_join.similar_groups(documents, words=3, percent=90).drop("group")
+
+
+def main_text_of_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract_pages(read_table(spark, base, "pages"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded with the multilingual rank file."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return bpe_codec.encode_documents(read_table(spark, base, "documents"), ranks, keep_ids=False)
+
+
+def weighted_source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words taken from every document when sources are mixed 5 : 2 : 1 to one and a half times the corpus."""
+    return source_mix.mix_sources(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    embeddings = read_table(spark, base, "embeddings")
+    return vector_search.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return vector_dedup.near_duplicates(read_table(spark, base, "embeddings"), threshold=0.9)
