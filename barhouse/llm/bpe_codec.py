@@ -59,7 +59,7 @@ def _rank_file(path: str) -> str:
     return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
 
 
-def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: bool) -> Iterator[pa.RecordBatch]:
+def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(_rank_file(path), pattern)
     names = [str(i) for i in range(encoding.n_vocab)]
     for batch in batches:
@@ -70,16 +70,14 @@ def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: boo
             counts.append(len(ids))
             id_digests.append(hashlib.sha256(",".join([names[i] for i in ids]).encode()).hexdigest())
             digests.append(hashlib.sha256(raw).hexdigest())
-            if keep:
-                id_lists.append(ids)
-                decoded.append(raw)
+            id_lists.append(ids if "ids" in keep else None)
+            decoded.append(raw if "decoded" in keep else None)
         columns = {
             "n_tokens": pa.array(counts, pa.int64()),
             "ids_sha256": pa.array(id_digests, pa.string()),
             "decoded_sha256": pa.array(digests, pa.string()),
         }
-        if keep:
-            columns |= {"ids": pa.array(id_lists, pa.list_(pa.int32())), "decoded": pa.array(decoded, pa.binary())}
+        columns |= {"ids": pa.array(id_lists, pa.list_(pa.int32())), "decoded": pa.array(decoded, pa.binary())}
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], ["id", *columns])
 
 
@@ -89,21 +87,19 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     pattern: str = SPLIT_PATTERN,
-    keep_ids: bool = True,
+    keep: tuple[str, ...] = ("ids", "decoded"),
 ) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns one row per input row: the id column, ``n_tokens``, ``ids_sha256``
     (of the decimal ids joined by commas), ``decoded_sha256`` (of the decoded
-    bytes) and, with ``keep_ids``, ``ids`` and the ``decoded`` bytes.  A null or
+    bytes), ``ids`` and the ``decoded`` bytes; the last two only if named in ``keep``.  A null or
     empty text has no tokens; ids may be null or repeated; other columns are
     ignored.  ``rank_file`` is a path on every worker; a file that only the
     driver has is distributed with ``SparkContext.addFile`` first.
     """
     kind = documents.schema[id_col].dataType.simpleString()
-    columns = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    columns += ", ids array<int>, decoded binary" if keep_ids else ""
+    columns = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>, decoded binary"
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(lambda batches: _coded(batches, rank_file, pattern, keep_ids), columns).withColumnRenamed(
-        "id", id_col
-    )
+    coded = rows.mapInArrow(lambda batches: _coded(batches, rank_file, pattern, keep), columns)
+    return coded.drop(*{"ids", "decoded"}.difference(keep)).withColumnRenamed("id", id_col)

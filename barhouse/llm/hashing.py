@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -94,7 +94,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
     starts = np.flatnonzero(solid & (~before | edge[:-1]))
     after = np.concatenate((solid[1:], [False])) if len(data) else solid
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    values = _BYTE_VALUES[_LOWER[data] if lower else data]
+    values = BYTE_VALUES[_LOWER[data] if lower else data]
     return Words(span_hashes(values, starts, ends), np.searchsorted(starts, offsets))
 
 

@@ -196,6 +196,23 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
     return links.union(_links(pairs, sets, percent))
 
 
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Group the rows (doc, id, text): (doc, id, n_shingles, group), without a group for empty sets."""
+    profiles = materialize(
+        docs.select("doc", "text").mapInArrow(
+            lambda rows: _profiles(rows, words, percent), "doc long, n_shingles long, node long, keys array<long>"
+        ),
+        "profiles",
+    )
+    roots = components(_node_links(docs, profiles, words, percent), "a", "b")
+    return (
+        docs.select("id", "doc")
+        .join(profiles.select("doc", "n_shingles", "node").distinct(), "doc")
+        .join(roots, "node", "left")
+        .select("doc", "id", "n_shingles", F.coalesce("root", "node").alias("group"))
+    )
+
+
 def similar_groups(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -210,21 +227,24 @@ def similar_groups(
     part and never count as least; other columns are ignored.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    docs = docs.withColumn("doc", F.xxhash64("id", "text"))
-    profiles = materialize(
-        docs.select("doc", "text").mapInArrow(
-            lambda rows: _profiles(rows, words, percent), "doc long, n_shingles long, node long, keys array<long>"
-        ),
-        "profiles",
-    )
-    roots = components(_node_links(docs, profiles, words, percent), "a", "b")
-    placed = (
-        docs.select("id", "doc")
-        .join(profiles.select("doc", "n_shingles", "node").distinct(), "doc")
-        .join(roots, "node", "left")
-        .select("id", "n_shingles", F.coalesce("root", "node").alias("group"))
-    )
+    placed = _grouped(docs.withColumn("doc", F.xxhash64("id", "text")), words, percent).drop("doc")
     least = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     return placed.join(least, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", "group", F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def one_of_each_group(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep the document with the least id of every group of similar documents, with all its columns.
+
+    Groups are those of ``similar_groups``.  Documents without words are kept,
+    null ids come last, and rows that repeat an id and text count once.
+    """
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("doc", F.xxhash64("id", "text"))
+    placed = _grouped(rows.select("doc", "id", "text"), words, percent)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc"))["doc"]
+    kept = placed.groupBy(F.coalesce("group", "doc").alias("group")).agg(first.alias("doc")).select("doc")
+    return rows.select("doc", "row").join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.llm import bpe_codec, html_text, jaccard_join, source_mix, substring_dedup, vector_dedup, vector_search
+from barhouse.llm import (
+    bpe_codec,
+    html_text,
+    jaccard_join,
+    source_mix,
+    substring_dedup,
+    surrogates,
+    token_store,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
 from barhouse.sources.tables import read_table
 
 
@@ -31,12 +43,12 @@ def main_text_of_pages(spark: SparkSession, base: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded with the multilingual rank file."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return bpe_codec.encode_documents(read_table(spark, base, "documents"), ranks, keep_ids=False)
+    return bpe_codec.encode_documents(read_table(spark, base, "documents"), ranks, keep=())
 
 
 def weighted_source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words taken from every document when sources are mixed 5 : 2 : 1 to one and a half times the corpus."""
-    return source_mix.mix_sources(read_table(spark, base, "documents"))
+    return source_mix.mix_sources(read_table(spark, base, "documents")).drop("copies", "row_hash")
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
@@ -48,3 +60,29 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return vector_dedup.near_duplicates(read_table(spark, base, "embeddings"), threshold=0.9)
+
+
+def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document's token ids lie in the token store, with their number and checksum."""
+    path = token_store.token_path(spark, f"tokens-{uuid.uuid4().hex}")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_store.write_tokens(read_table(spark, base, "documents"), path, tokenizer, end_id=2)
+    return token_store.read_tokens(spark, path, keep_ids=False).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the ids is held out from learning."""
+    documents, labels = (read_table(spark, base, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(documents, labels, may_learn=~held_out)
+    scored = toxicity.score_documents(documents.select("doc_id", "text"), model)
+    return scored.select("row.doc_id", "score", "evidence").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with surrogates for personal data and secrets."""
+    key = spark.conf.get("spark.barhouse.surrogateKey", "barhouse")
+    replaced = surrogates.pseudonymise(read_table(spark, base, "documents"), key)
+    return replaced.select("row.doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")

@@ -26,12 +26,16 @@ _SHUFFLE_BINS = 4096
 _CHUNK = 1 << 16
 
 
-def target_words(sizes: DataFrame, weights: tuple[float, ...], budget: float, most_passes: float) -> DataFrame:
+def target_words(
+    sizes: DataFrame, weights: tuple[float, ...], budget: float, most_passes: int, least_passes: int = 0
+) -> DataFrame:
     """Words each source gives: (source, source_size, target).
 
     Sources by code point, null last, weigh ``weights`` in turn and share
     ``budget`` times the size of everything.  No target passes ``most_passes``
-    times its source's size; the excess is shared again by weight.
+    times its source's size; the excess is shared again by weight.  With
+    ``least_passes`` every source first gives that many times its size, and the
+    rest of the budget is shared.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = global_rank(totals, [F.col("source").asc_nulls_last()], "place")
@@ -41,20 +45,20 @@ def target_words(sizes: DataFrame, weights: tuple[float, ...], budget: float, mo
         "sources",
     )
     size = F.col("source_size").cast("double")
-    whole = (ranked.agg(F.sum(size)).first()[0] or 0.0) * min(budget, most_passes)
+    most = most_passes - least_passes
+    whole = (ranked.agg(F.sum(size)).first()[0] or 0.0) * min(budget - least_passes, most)
     level, full = 0.0, F.lit(False)
     while True:
         open_weight, taken = ranked.agg(
-            F.sum(F.when(~full, F.col("weight"))), F.coalesce(F.sum(F.when(full, size * most_passes)), F.lit(0.0))
+            F.sum(F.when(~full, F.col("weight"))), F.coalesce(F.sum(F.when(full, size * most)), F.lit(0.0))
         ).first()
         after = (whole - taken) / open_weight if open_weight else level
         if after <= level:
             break
         level = after
-        full = size * most_passes <= F.col("weight") * level
-    return ranked.select(
-        "source", "source_size", F.least(size * most_passes, F.col("weight") * level).alias("target"), "place"
-    )
+        full = size * most <= F.col("weight") * level
+    target = size * least_passes + F.least(size * most, F.col("weight") * level)
+    return ranked.select("source", "source_size", target.alias("target"), "place")
 
 
 def _running_total(rows: DataFrame, key: str, value: str, order: list[str], part: str) -> DataFrame:
@@ -122,14 +126,16 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     budget: float = 1.5,
     most_passes: int = 2,
+    least_passes: int = 0,
     block_words: int = 1024,
 ) -> DataFrame:
     """How many words the mix takes from every document.
 
     Returns one row per input row: the id column, ``size`` (words in the text),
     ``source_size``, ``target`` (words its source gives), ``taken`` (words the
-    mix takes from it, repeats counted; at most ``most_passes`` times its size)
-    and ``first_slot``, where the mix first uses it (null if never).  The taken
+    mix takes from it, repeats counted; at most ``most_passes`` times its size),
+    ``copies`` (for each pass over the source, the first slot that reads it and
+    the words read; null if never) and ``row_hash`` of its id and text.  The taken
     words of a source add up to its target, rounded down.  Null and empty texts
     have size 0 and are never taken; a null source is a source of its own; rows
     may repeat, and equal rows share evenly; other columns are ignored.  Reruns
@@ -142,10 +148,10 @@ def mix_sources(
         F.xxhash64(id_col, text_col).alias("order"),
     )
     sizes = materialize(sizes, "sizes")
-    targets = target_words(sizes, weights, budget, most_passes)
+    targets = target_words(sizes, weights, budget, most_passes, least_passes)
     rows = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     rows = rows.withColumn("part", F.pmod("order", F.lit(_SHUFFLE_BINS)))
-    rows = materialize(_running_total(rows, "place", "size", ["order"], "part").drop("part", "order", "source"), "shuffled")
+    rows = materialize(_running_total(rows, "place", "size", ["order"], "part").drop("part", "source", "name"), "shuffled")
 
     end = F.least(F.col("begin") + F.col("size"), F.floor("target"))
     reads = (
@@ -157,13 +163,15 @@ def mix_sources(
         .withColumn(
             "turn", F.explode(F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)))
         )
-        .select("place", "before", "begin", "end", "turn")
+        .select("place", "before", "pass", "begin", "end", "turn")
     )
     used = F.least("end", (F.col("turn") + 1) * block_words) - F.greatest("begin", F.col("turn") * block_words)
     taken = (
         reads.join(slot_schedule(targets, block_words), ["place", "turn"])
+        .groupBy("place", "before", "pass")
+        .agg(F.sum(used).alias("words"), F.min("slot").alias("slot"))
         .groupBy("place", "before")
-        .agg(F.sum(used).alias("taken"), F.min("slot").alias("first_slot"))
+        .agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("slot", "words"))).alias("copies"))
         .withColumn("filled", F.lit(True))
     )
     return (
@@ -175,6 +183,29 @@ def mix_sources(
             "source_size",
             "target",
             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-            "first_slot",
+            "copies",
+            F.col("order").alias("row_hash"),
         )
     )
+
+
+def mixed_documents(
+    documents: DataFrame,
+    extra: float = 0.5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = WEIGHTS,
+) -> DataFrame:
+    """Every document once, and more copies by source weight, sorted by their slots in the mix.
+
+    ``extra`` is the size of the repeats against the size of the corpus; a
+    document repeats when at least half of its words are taken again.  All
+    columns are kept.  Texts without words come once, at the start.
+    """
+    mix = mix_sources(documents, id_col, text_col, source_col, weights, 1 + extra, most_passes=2, least_passes=1)
+    copies = F.filter("copies", lambda c: 2 * c["words"] >= F.col("size"))
+    mix = mix.select("row_hash", copies.alias("copies")).dropDuplicates(["row_hash"])
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_hash"))
+    dealt = rows.join(mix, "row_hash").select("row", "row_hash", F.explode_outer("copies").alias("copy"))
+    return dealt.orderBy("copy.slot", "row_hash").select("row.*")
