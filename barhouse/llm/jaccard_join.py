@@ -157,7 +157,8 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
     """Verified links between different sets, enough of them to connect every pair of similar sets."""
     keys = profiles.where("node is not null").select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    shared = shared.where("centre < other").select("key", "centre")
+    # Written before it is joined: only then can Spark split a frequent key over several tasks.
+    shared = materialize(shared.where("centre < other").select("key", "centre"), "shared-keys")
     members = materialize(keys.join(shared, "key").select("key", "centre", "node").distinct(), "key-members")
     speakers = profiles.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc"))
     texts = docs.select("doc", "text").join(speakers, "doc").select("node", "text")
@@ -228,7 +229,9 @@ def similar_groups(
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     placed = _grouped(docs.withColumn("doc", F.xxhash64("id", "text")), words, percent).drop("doc")
-    least = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
+    placed = materialize(placed, "grouped")
+    least = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"), F.count("*").alias("n"))
+    least = materialize(least.where("n > 1").drop("n"), "least-ids")
     return placed.join(least, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", "group", F.coalesce("component_id", "id").alias("component_id")
     )

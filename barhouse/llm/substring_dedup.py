@@ -111,15 +111,20 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
         ),
         "seeds",
     )
-    shared = (
+    # Counts are written before they are joined: only then can Spark split a frequent key over several tasks.
+    shared = materialize(
         seeds.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("context") != F.max("context")).alias("varies"))
         .where("n > 1")
-        .drop("n")
+        .drop("n"),
+        "shared-anchors",
     )
     hits = materialize(seeds.join(shared, "anchor"), "shared-seeds")
-    contexts = hits.groupBy("anchor", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("speaker")
+    contexts = materialize(
+        hits.groupBy("anchor", "context").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("speaker")
+        ),
+        "contexts",
     )
     marks = materialize(
         hits.join(contexts, ["anchor", "context"])
@@ -140,7 +145,9 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
         .mapInArrow(lambda rows: _windows(rows, window, anchor), "doc long, start int, words long"),
         "windows",
     )
-    recurring = windows.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("words")
+    recurring = materialize(
+        windows.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("words"), "recurring"
+    )
     single = windows.join(recurring, "words").select(
         "doc", F.col("start").alias("low"), (F.col("start") + window).alias("high")
     )
