@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from barhouse.llm.hashing import BYTE_VALUES, span_hashes, text_blocks
 from barhouse.session import scratch_path
 
 _PACK_BYTES = 4 << 20
-_CACHED_PARTS = 2_000_000
+_CACHED_PARTS = 3_000_000
+_PUNCTUATION = np.frombuffer(b".,;:!?", np.uint8)
 _DICTIONARY_BYTES = 64 << 10
 _PACK_SCHEMA = (
     "part int, pack int, tokens_before long, ids array<{id}>, n_tokens array<long>, offsets array<long>, "
@@ -39,10 +41,10 @@ _PACK_SCHEMA = (
 def _part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts of text parts that encode independently.
 
-    A part starts at each text, and at each single ASCII white space between two
-    other characters, where every split pattern of byte-level BPE starts a new
-    match.  Bytes that may belong to Unicode white space do not count as other
-    characters.
+    Every split pattern of byte-level BPE starts a new match at a single ASCII
+    white space between two other characters, and at ASCII punctuation after a
+    letter.  Bytes that may belong to Unicode white space do not count as other
+    characters, and only ASCII and Latin-1 letters as letters.
     """
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     lead = np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
@@ -55,56 +57,78 @@ def _part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     after = solid[2:].copy()
     after[:-1] &= ~lead[1:]
     cut = space & before & after
+    folded = data | 0x20
+    letter = (folded >= 0x61) & (folded <= 0x7A) & (data < 0x80)
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:] |= letter[:-1] & np.isin(data[1:], _PUNCTUATION)
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(cut)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The printable character that byte-level BPE writes for each byte."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(shown))
+    return dict(zip(shown, shown)) | {byte: 0x100 + i for i, byte in enumerate(hidden)}
+
+
 class TextEncoder:
-    """Encodes columns of texts; parts seen before are looked up by their hash instead of encoded again."""
+    """Encodes columns of texts with a byte-level BPE tokenizer.
+
+    Parts seen before are looked up by their hash instead of encoded again: the
+    hashes of known parts are kept sorted, with the place of each part's ids.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.letters = _byte_letters()
         self.width = np.dtype("<u2") if tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.ids = np.zeros(1 << 16, self.width)
-        self.ends = np.zeros(1 << 16, np.int64)
-
-    def _learn(self, key: int, part: str) -> int:
-        ids: list[int] = []
-        for piece, _ in self.split(part):
-            if (found := self.pieces.get(piece)) is None:
-                found = self.pieces[piece] = [token.id for token in self.model.tokenize(piece)]
-            ids += found
-        place = self.known[key] = len(self.known) + 1
-        end = int(self.ends[place - 1]) + len(ids)
-        if place >= len(self.ends):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        while end > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[end - len(ids) : end] = ids
-        self.ends[place] = end
-        return place
+        self.keys = np.zeros(0, np.uint64)
+        self.places = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.width)
+        self.ends = np.zeros(1, np.int64)
+
+    def _encode_part(self, part: bytes) -> list[int]:
+        text = part.decode()
+        if text.removeprefix(" ").isalpha():
+            return [token.id for token in self.model.tokenize(part.decode("latin-1").translate(self.letters))]
+        return [token.id for piece, _ in self.split(text) for token in self.model.tokenize(piece)]
+
+    def _places_of(self, keys: np.ndarray, parts: Callable[[int], bytes]) -> np.ndarray:
+        """Places of the ids of parts given by sorted distinct hashes; unknown ones are encoded."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        fresh = [self._encode_part(parts(i)) for i in np.flatnonzero(~known).tolist()]
+        places = np.zeros(len(keys), np.int64)
+        places[known] = self.places[at[known]]
+        if fresh:
+            places[~known] = len(self.ends) + np.arange(len(fresh))
+            ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh)))
+            self.ends = np.concatenate((self.ends, ends))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(fresh), self.width)))
+            self.keys = np.insert(self.keys, at[~known], keys[~known])
+            self.places = np.insert(self.places, at[~known], places[~known])
+        return places
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens; null counts as empty."""
         for _, data, offsets in text_blocks(texts):
-            if len(self.known) > _CACHED_PARTS:
+            if len(self.keys) > _CACHED_PARTS:
                 self.forget()
             starts = _part_starts(data, offsets)
             ends = np.append(starts[1:], len(data))
             keys, first, which = np.unique(
                 span_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True
             )
-            places = [
-                self.known.get(key) or self._learn(key, data[starts[at] : ends[at]].tobytes().decode())
-                for key, at in zip(keys.tolist(), first.tolist())
-            ]
-            place = np.array(places, np.int64)[which]
+            first_starts, first_ends = starts[first].tolist(), ends[first].tolist()
+            raw = data.tobytes()
+            place = self._places_of(keys, lambda i: raw[first_starts[i] : first_ends[i]])[which]
             begin = self.ends[place - 1]
             counts = self.ends[place] - begin
             totals = np.concatenate(([0], np.cumsum(counts)))
