@@ -32,7 +32,8 @@ from barhouse.llm.hashing import mix, shingle_sets
 from barhouse.session import materialize
 
 _BAND_GROWTH = 1.5
-_SKETCH_BITS = 256
+_SKETCH_BITS = 2048
+_BROADCAST_ROWS = 1_000_000
 
 
 @lru_cache(maxsize=4096)
@@ -78,8 +79,11 @@ def _keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         subset = sums[cuts[1:]] - sums[cuts[:-1]]
         salt = mix(np.arange(1, segments + 1, dtype=np.uint64) + np.uint64(number << 40))
         filled = cuts[1:] > cuts[:-1]
-        out.append(mix(subset[filled] ^ salt[filled]))
         agree_empty = segments - int(filled.sum())
+        # Similar sets agree on at least segments - differ segments, so that many less one may go unindexed
+        # besides the empty ones; every set leaves out its last.
+        used = np.flatnonzero(filled[: min(segments, differ + 1 + agree_empty)])
+        out.append(mix(subset[used] ^ salt[used]))
         if agree_empty >= segments - differ:
             near = salt + np.uint64(1)
             out.append(mix(subset ^ near))
@@ -89,25 +93,29 @@ def _keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _node(tokens: np.ndarray) -> int | None:
+    """Name of a set: equal for equal sets, None for the empty one."""
+    name = mix(mix(tokens.copy()).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens)))
+    return int(name.view(np.int64)[0]) if len(tokens) else None
+
+
+def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, keys = [], [], []
-        for tokens in shingle_sets(batch.column(1), words):
-            sizes.append(len(tokens))
-            name = mix(mix(tokens.copy()).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens)))
-            nodes.append(int(name.view(np.int64)[0]) if len(tokens) else None)
-            keys.append(_keys(tokens, percent).view(np.int64))
-        lengths = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array(nodes, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat)),
-            ],
-            ["doc", "n_shingles", "node", "keys"],
-        )
+        rows = [(len(tokens), _node(tokens)) for tokens in shingle_sets(batch.column(1), words)]
+        sizes, nodes = (pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, nodes], ["doc", "n_shingles", "node"])
+
+
+def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, keys = [], []
+        for tokens in shingle_sets(batch.column(0), words):
+            if len(tokens):
+                nodes.append(_node(tokens))
+                keys.append(_keys(tokens, percent).view(np.int64))
+        if nodes:
+            repeated = np.repeat(np.array(nodes), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(keys))], ["node", "key"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -120,10 +128,10 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             [
                 batch.column(0),
                 pa.array([len(t) for t in tokens], pa.int64()),
-                *(pa.array([int(p[i]) for p in parity], pa.int64()) for i in range(4)),
+                pa.array(parity, pa.list_(pa.int64())),
                 pa.array([t.tobytes() for t in tokens], pa.binary()),
             ],
-            ["node", "size", "p0", "p1", "p2", "p3", "tokens"],
+            ["node", "size", "parity", "tokens"],
         )
 
 
@@ -141,7 +149,8 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Sizes and parities allow the similarity: differing parities each need a differing shingle."""
     total = F.col(f"{a}.size") + F.col(f"{b}.size")
-    apart = sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(4)), F.lit(0))
+    differ = F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda all_bits, bits: all_bits + bits)
     return apart * (100 + percent) <= total * (100 - percent)
 
 
@@ -153,19 +162,31 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return checked.where("linked").select("a", "b")
 
 
+def _light(rows: DataFrame) -> DataFrame:
+    """Mark a written table of a few numbers per row for broadcast while it has at most a million rows."""
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
 def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified links between different sets, enough of them to connect every pair of similar sets."""
-    keys = profiles.where("node is not null").select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
+    named = profiles.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
+    named = materialize(named, "named")
+    copies = materialize(profiles.join(named.select("doc"), "doc", "left_anti").select("doc").distinct(), "copies")
+    # The keys outweigh the texts, so they are made twice rather than stored.
+    keys = docs.select("doc", "text").join(_light(copies), "doc", "left_anti").select("text")
+    keys = keys.mapInArrow(lambda rows: _indexed(rows, words, percent), "node long, key long")
     # Written before it is joined: only then can Spark split a frequent key over several tasks.
-    shared = materialize(shared.where("centre < other").select("key", "centre"), "shared-keys")
-    members = materialize(keys.join(shared, "key").select("key", "centre", "node").distinct(), "key-members")
-    speakers = profiles.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc"))
-    texts = docs.select("doc", "text").join(speakers, "doc").select("node", "text")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = materialize(keys.join(materialize(shared, "shared-keys"), "key").distinct(), "key-members")
+    centres = members.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
+    centres = materialize(centres.where("centre < other").drop("other"), "centres")
+    members = materialize(members.join(centres, "key"), "groups")
+    speakers = named.join(members.select("node").distinct(), "node")
+    texts = docs.select("doc", "text").join(_light(materialize(speakers, "speakers")), "doc").select("node", "text")
     sets = materialize(
         texts.mapInArrow(
             lambda rows: _sets(rows, words),
-            "node long, size long, p0 long, p1 long, p2 long, p3 long, tokens binary",
+            "node long, size long, parity array<long>, tokens binary",
         ).dropDuplicates(["node"]),
         "shingle-sets",
     )
@@ -177,8 +198,16 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         found = found.join(sketches.alias("y"), F.col("pair.b") == F.col("y.node"))
         return found.where(_may_link("x", "y", percent)).select("pair.a", "pair.b")
 
-    stars = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links = materialize(_links(promising(stars), sets, percent), "links")
+    # First one partner for each set, the centre it shares most keys with; then centres it isn't connected to yet.
+    stars = members.where("node != centre").groupBy("centre", "node").agg(F.count(F.lit(1)).alias("n"))
+    stars = materialize(stars, "stars")
+    nearest = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("centre", F.struct("n", "centre")).alias("a"))
+    links = materialize(_links(promising(nearest.select("a", "b")), sets, percent), "links")
+    roots = components(links, "a", "b")
+    ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")]
+    rest = stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).join(ends[0], "a", "left").join(ends[1], "b", "left")
+    rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    links = links.union(materialize(_links(promising(rest), sets, percent), "links"))
 
     roots = components(links, "a", "b")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -201,7 +230,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Group the rows (doc, id, text): (doc, id, n_shingles, group), without a group for empty sets."""
     profiles = materialize(
         docs.select("doc", "text").mapInArrow(
-            lambda rows: _profiles(rows, words, percent), "doc long, n_shingles long, node long, keys array<long>"
+            lambda rows: _profiles(rows, words), "doc long, n_shingles long, node long"
         ),
         "profiles",
     )
@@ -247,7 +276,14 @@ def one_of_each_group(
     """
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("id", "text"))
-    placed = _grouped(rows.select("doc", "id", "text"), words, percent)
+    placed = materialize(_grouped(rows.select("doc", "id", "text"), words, percent), "grouped")
     first = F.min(F.struct(F.col("id").isNull(), "id", "doc"))["doc"]
     kept = placed.groupBy(F.coalesce("group", "doc").alias("group")).agg(first.alias("doc")).select("doc")
-    return rows.select("doc", "row").join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    apart = placed.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).join(kept.withColumn("kept", F.lit(True)), "doc", "left")
+    apart = materialize(apart.where("kept is null or n > 1").select("doc", F.col("kept").isNotNull().alias("kept")), "apart")
+    single = rows.select("doc", "row").join(_light(apart.select("doc")), "doc", "left_anti")
+    repeated = apart.where("kept").select("doc")
+    if not repeated.isEmpty():
+        again = rows.select("doc", "row").join(_light(repeated), "doc", "left_semi").dropDuplicates(["doc"])
+        single = single.union(again)
+    return single.select("row.*")
