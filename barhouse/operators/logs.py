@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.levels import LOG_ENDPOINT, frontend_level, json_kind, level_by_source
+from barhouse.sources.logs import strict_object
 
 
 def tail(records: DataFrame, level: str | None = None, source: str | None = None, limit: int = 200) -> DataFrame:
@@ -30,15 +31,12 @@ def normalised_levels(records: DataFrame) -> DataFrame:
 
 def context_entries(records: DataFrame) -> DataFrame:
     """One row per record and top-level context key with the value's JSON type and text."""
-    ctx = F.try_parse_json(F.col("context"))
-    objs = records.select("seq", ctx.alias("_c")).where(
-        F.col("_c").isNotNull() & F.schema_of_variant(F.col("_c")).startswith("OBJECT")
-    )
+    objs = records.select("seq", "context", strict_object(F.col("context")).alias("_c")).where(F.col("_c").isNotNull())
     as_map = F.from_json(F.to_json(F.col("_c")), "map<string, variant>")
-    kv = objs.select("seq", F.explode(as_map).alias("key", "v"))
-    kind = json_kind(F.col("v"))
-    value = F.when(kind == "string", F.col("v").try_cast("string")).when(kind != "null", F.to_json(F.col("v")))
-    return kv.select("seq", "key", kind.alias("value_type"), value.alias("value"))
+    texts = F.from_json("context", "map<string, string>")
+    kv = objs.select("seq", texts.alias("texts"), F.explode(as_map).alias("key", "v"))
+    # The texts keep numbers as they were written.
+    return kv.select("seq", "key", json_kind(F.col("v")).alias("value_type"), F.col("texts")[F.col("key")].alias("value"))
 
 
 def dashboard(sessions: DataFrame, saves: DataFrame, records: DataFrame, window: int = 500) -> DataFrame:
@@ -56,8 +54,7 @@ def dashboard(sessions: DataFrame, saves: DataFrame, records: DataFrame, window:
 def frontend_records(batches: DataFrame) -> DataFrame:
     """Flatten frontend log batches into normalised records, dropping log-endpoint chatter."""
     e = batches.select("batch_id", F.posexplode("entries").alias("p", "e"))
-    ctx = F.try_parse_json(F.col("e.context"))
-    is_obj = ctx.isNotNull() & F.coalesce(F.schema_of_variant(ctx).startswith("OBJECT"), F.lit(False))
+    is_obj = strict_object(F.col("e.context")).isNotNull()
     rec = e.select(
         "batch_id",
         (F.col("p") + 1).cast("int").alias("pos"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barhouse.operators import logs as L
 from barhouse.session import scratch_path
 from barhouse.sources.logs import parse_records
-from barhouse.sources.tables import read_table
+from barhouse.sources.tables import read_table, table_path
 from barhouse.streaming.logs import read_log_store, start_log_stream
 
 
@@ -48,12 +48,10 @@ def dashboard_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, **options: str) -> DataFrame:
-    """A stored table read as a file stream (the folder, filtered to that table's files)."""
+    """A stored table, one file or a folder of part files, read as a file stream."""
     schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(base)
+    # A stream's path must be a folder or a pattern; this pattern matches the table's own name alone.
+    return spark.readStream.schema(schema).options(**options).parquet(f"{table_path(base, name)[:-1]}[t]")
 
 
 def log_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -67,8 +65,6 @@ def log_stream(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
-LOG_LEVELS_COLUMNS = ["seq", "source", "level", "level_norm"]
-
 LOG_STREAM_SQL = """
 SELECT batch_id, CAST(pos AS INTEGER) AS pos, e.timestamp, 'frontend' AS source,
   CASE WHEN lower(e.level) IN ('info', 'warning', 'error') THEN lower(e.level)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 UTC_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,8 +24,9 @@ UTC_CONF = {
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
-    """Pin the settings the library's time arithmetic relies on."""
+    """Pin the settings that times and JSON records rely on: UTC, and the last of repeated JSON keys counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

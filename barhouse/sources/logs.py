@@ -21,15 +21,26 @@ def _text(v: Column) -> Column:
     )
 
 
+def strict_object(text: Column) -> Column:
+    """The variant of a text that is one whole JSON object, else null.
+
+    The parser stops after the first JSON value.  Text after the object cannot
+    be valid both inside an array and inside another object.
+    """
+    v = F.try_parse_json(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"x":'), text, F.lit("}"))
+    ).isNotNull()
+    return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """(seq, line) -> one typed record per line holding a JSON object."""
-    v = F.try_parse_json(F.col("line"))
-    # The parser stops after the first JSON value; a line must also end where the object does.
-    whole = F.trim(F.col("line")).endswith("}")
-    parsed = lines.where(whole).select("seq", v.alias("_v")).where(
-        F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-    )
+    parsed = lines.select("seq", "line", strict_object(F.col("line")).alias("_v")).where(F.col("_v").isNotNull())
     fields = [_text(F.try_variant_get(F.col("_v"), f"$['{f}']", "variant")).alias(f) for f in LOG_FIELDS]
     # The context as JSON text; null only when the field is absent (a JSON null reads 'null').
-    context = F.to_json(F.try_variant_get(F.col("_v"), "$['context']", "variant"))
+    context = F.try_variant_get(F.col("_v"), "$['context']", "variant")
+    # Objects are taken from the line, which keeps numbers as they were written.
+    written = F.from_json("line", "context string")["context"]
+    context = F.when(F.schema_of_variant(context).startswith("OBJECT"), written).otherwise(F.to_json(context))
     return parsed.select("seq", *fields, context.alias("context")).select(*RECORD_COLUMNS)

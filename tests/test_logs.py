@@ -9,7 +9,7 @@ import pytest
 
 from barhouse.functions.levels import LOG_ENDPOINT
 from barhouse.operators import logs as L
-from barhouse.plans import logs
+from barhouse.plans import logs, streams
 from barhouse.sources.logs import parse_records
 from barhouse.streaming.logs import read_log_store, start_log_stream
 from compare import assert_same
@@ -136,3 +136,28 @@ def test_log_stream_restart(spark, folder, duck_any):
     assert 0 < first < out.count()
     assert_same(out, L.frontend_records(batches))
     assert out.where(out.message.contains(LOG_ENDPOINT)).count() == 0
+
+
+def test_only_whole_objects_are_records(spark):
+    # Made-up lines for the test: text after the object, repeated keys, white space around it.
+    good = ['{"level":"a"}\r', '\t{"level":"a"}\t', '{"level":"b","level":"a"}', ' {"level":"a"}']
+    bad = ['{"level":"a"}{"level":"b"}', '{"level":"a"} junk}', '{"level":"a"}}', '{"level":"a"},{"level":"b"}', '{"level":"a"}]', None]
+    lines = list(enumerate(good + bad))
+    got = parse_records(spark.createDataFrame(lines, "seq long, line string")).collect()
+    assert [(r.seq, r.level) for r in sorted(got)] == [(i, "a") for i in range(len(good))]
+
+
+def test_context_numbers_keep_their_digits(spark):
+    number = "123456789012345678901234567890123456789012345"
+    lines = [(1, f'{{"context":{{"n":{number},"s":"1.50","f":1.5,"o":{{"a":[1,2]}},"z":null}}}}')]
+    got = {r.key: r.value for r in L.context_entries(parse_records(spark.createDataFrame(lines, "seq long, line string"))).collect()}
+    assert got == {"n": number, "s": "1.50", "f": "1.5", "o": '{"a":[1,2]}', "z": None}
+
+
+def test_streams_read_tables_stored_as_folders(spark, folder, tmp_path):
+    for name in ("log_batches", "minute_bars"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (logs.log_stream, streams.streaming_rollup_1h):
+        want = query(spark, folder)
+        assert want.count() > 0
+        assert_same(query(spark, str(tmp_path)), want)
