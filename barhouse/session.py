@@ -10,9 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 UTC_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -75,13 +79,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in the block as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but stores columns compressed and
-    lets later reads prune columns and push filters into the scan.
+    lets later reads prune columns and push filters into the scan.  The shuffle
+    files behind the table are deleted once it is written, since nothing reads
+    them again.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
+    with _shuffles_removed(spark):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends.
+
+    Whatever leaves the block must be written with ``materialize`` inside it.
+    """
+    folder = f"temporary-{uuid.uuid4().hex}"
+    try:
+        yield lambda df, name: materialize(df, f"{folder}/{name}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, folder))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
