@@ -19,7 +19,7 @@ not become all its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.components import components
 from barhouse.llm.hashing import mix, shingle_sets
-from barhouse.session import materialize
+from barhouse.session import materialize, temporary_tables
 
 _BAND_GROWTH = 1.5
 _SKETCH_BITS = 2048
+_BRIEF_BITS = 512
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -119,19 +120,21 @@ def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The full set of each document, and the parity of its shingles in a few hash bins."""
+    """The full set of each document, and the parity of its shingles in many and in few hash bins."""
     for batch in batches:
         tokens = list(shingle_sets(batch.column(1), words))
         bins = [np.bincount((t % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1 for t in tokens]
         parity = [np.packbits(b.astype(bool)).view(np.int64) for b in bins]
+        brief = [np.bitwise_xor.reduce(p.reshape(-1, _BRIEF_BITS // 64), axis=0) for p in parity]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array([len(t) for t in tokens], pa.int64()),
+                pa.array(brief, pa.list_(pa.int64())),
                 pa.array(parity, pa.list_(pa.int64())),
                 pa.array([t.tobytes() for t in tokens], pa.binary()),
             ],
-            ["node", "size", "parity", "tokens"],
+            ["node", "size", "brief", "parity", "tokens"],
         )
 
 
@@ -146,20 +149,37 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Sizes and parities allow the similarity: differing parities each need a differing shingle."""
-    total = F.col(f"{a}.size") + F.col(f"{b}.size")
-    differ = F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+def _may_link(percent: int) -> Column:
+    """Sizes and parities of a and b allow the similarity: differing parities each need a differing shingle."""
+    total = F.col("size_a") + F.col("size_b")
+    differ = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(differ, F.lit(0), lambda all_bits, bits: all_bits + bits)
-    return apart * (100 + percent) <= total * (100 - percent)
+    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return close & (apart * (100 + percent) <= total * (100 - percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
-    sides = [sets.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in ("a", "b")]
-    full = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "tokens_a", "tokens_b")
+def _sketch(sets: DataFrame, bits: str, side: str) -> DataFrame:
+    """Size and parities of every set, named for one side of a pair."""
+    return sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col(bits).alias(f"bits_{side}"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets are similar enough.
+
+    Short parities thin out the pairs before long ones are moved, and full sets
+    are moved only for the pairs that both let pass.
+    """
+    for bits in ("brief", "parity"):
+        pairs = pairs.join(_sketch(sets, bits, "a"), "a").join(_sketch(sets, bits, "b"), "b")
+        pairs = save(pairs.where(_may_link(percent)).select("a", "b"), "candidates")
+    full = pairs
+    for side in ("a", "b"):
+        wanted = _light(save(pairs.select(F.col(side).alias("node")).distinct(), "wanted"))
+        tokens = sets.select("node", "tokens").join(wanted, "node", "left_semi")
+        full = full.join(tokens.select(F.col("node").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+    full = full.select("a", "b", "tokens_a", "tokens_b")
     checked = full.mapInArrow(lambda rows: _verified(rows, percent), "a long, b long, linked boolean")
-    return checked.where("linked").select("a", "b")
+    return save(checked.where("linked").select("a", "b"), "links")
 
 
 def _light(rows: DataFrame) -> DataFrame:
@@ -169,61 +189,54 @@ def _light(rows: DataFrame) -> DataFrame:
 
 def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified links between different sets, enough of them to connect every pair of similar sets."""
-    named = profiles.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
-    named = materialize(named, "named")
-    copies = materialize(profiles.join(named.select("doc"), "doc", "left_anti").select("doc").distinct(), "copies")
-    # The keys outweigh the texts, so they are made twice rather than stored.
-    keys = docs.select("doc", "text").join(_light(copies), "doc", "left_anti").select("text")
-    keys = keys.mapInArrow(lambda rows: _indexed(rows, words, percent), "node long, key long")
-    # Written before it is joined: only then can Spark split a frequent key over several tasks.
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = materialize(keys.join(materialize(shared, "shared-keys"), "key").distinct(), "key-members")
-    centres = members.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    centres = materialize(centres.where("centre < other").drop("other"), "centres")
-    members = materialize(members.join(centres, "key"), "groups")
-    speakers = named.join(members.select("node").distinct(), "node")
-    texts = docs.select("doc", "text").join(_light(materialize(speakers, "speakers")), "doc").select("node", "text")
-    sets = materialize(
-        texts.mapInArrow(
-            lambda rows: _sets(rows, words),
-            "node long, size long, parity array<long>, tokens binary",
-        ).dropDuplicates(["node"]),
-        "shingle-sets",
-    )
-    sketches = sets.drop("tokens")
-
-    def promising(pairs: DataFrame) -> DataFrame:
-        found = pairs.distinct().alias("pair")
-        found = found.join(sketches.alias("x"), F.col("pair.a") == F.col("x.node"))
-        found = found.join(sketches.alias("y"), F.col("pair.b") == F.col("y.node"))
-        return found.where(_may_link("x", "y", percent)).select("pair.a", "pair.b")
-
-    # First one partner for each set, the centre it shares most keys with; then centres it isn't connected to yet.
-    stars = members.where("node != centre").groupBy("centre", "node").agg(F.count(F.lit(1)).alias("n"))
-    stars = materialize(stars, "stars")
-    nearest = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("centre", F.struct("n", "centre")).alias("a"))
-    links = materialize(_links(promising(nearest.select("a", "b")), sets, percent), "links")
-    roots = components(links, "a", "b")
-    ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")]
-    rest = stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).join(ends[0], "a", "left").join(ends[1], "b", "left")
-    rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    links = links.union(materialize(_links(promising(rest), sets, percent), "links"))
-
-    roots = components(links, "a", "b")
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("key")
-    placed = materialize(
-        placed.join(split, "key").join(sketches, "node").select("key", "centre", "root", *sketches.columns), "unsettled"
-    )
-    pairs = (
-        placed.alias("x")
-        .join(placed.alias("y"), "key")
-        .where("x.node < y.node and x.root != y.root and x.node != x.centre")
-        .where(_may_link("x", "y", percent))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-    )
-    return links.union(_links(pairs, sets, percent))
+    with temporary_tables(docs.sparkSession) as save:
+        named = profiles.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
+        named = save(named, "named")
+        copies = save(profiles.join(named.select("doc"), "doc", "left_anti").select("doc").distinct(), "copies")
+        # The keys outweigh the texts, so they are made twice rather than stored.
+        keys = docs.select("doc", "text").join(_light(copies), "doc", "left_anti").select("text")
+        keys = keys.mapInArrow(lambda rows: _indexed(rows, words, percent), "node long, key long")
+        # Written before it is joined: only then can Spark split a frequent key over several tasks.
+        shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+        members = save(keys.join(save(shared, "shared-keys"), "key").distinct(), "key-members")
+        centres = members.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
+        centres = save(centres.where("centre < other").drop("other"), "centres")
+        members = save(members.join(centres, "key"), "groups")
+        speakers = named.join(members.select("node").distinct(), "node")
+        texts = docs.select("doc", "text").join(_light(save(speakers, "speakers")), "doc").select("node", "text")
+        sets = save(
+            texts.mapInArrow(
+                lambda rows: _sets(rows, words),
+                "node long, size long, brief array<long>, parity array<long>, tokens binary",
+            ).dropDuplicates(["node"]),
+            "shingle-sets",
+        )
+
+        # First one partner for each set, the centre it shares most keys with; then centres it isn't connected to yet.
+        stars = members.where("node != centre").groupBy("centre", "node").agg(F.count(F.lit(1)).alias("n"))
+        stars = save(stars, "stars")
+        nearest = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("centre", F.struct("n", "centre")).alias("a"))
+        links = _links(nearest.select("a", "b"), sets, percent, save)
+        roots = components(links, "a", "b")
+        ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")]
+        rest = stars.select(F.col("centre").alias("a"), F.col("node").alias("b"))
+        rest = rest.join(ends[0], "a", "left").join(ends[1], "b", "left")
+        rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        links = links.union(_links(rest, sets, percent, save))
+
+        roots = components(links, "a", "b")
+        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("key")
+        placed = save(placed.join(split, "key"), "unsettled")
+        ends = [
+            placed.join(_sketch(sets, "brief", x).withColumnRenamed(x, "node"), "node").select(
+                "key", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), "centre", f"size_{x}", f"bits_{x}"
+            )
+            for x in ("a", "b")
+        ]
+        pairs = ends[0].join(ends[1].drop("centre"), "key").where("a < b and root_a != root_b and a != centre")
+        pairs = save(pairs.where(_may_link(percent)).select("a", "b").distinct(), "pairs")
+        return materialize(links.union(_links(pairs, sets, percent, save)), "links")
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
