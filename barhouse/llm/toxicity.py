@@ -1,73 +1,92 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents is the index.  Its terms are the words
-and word beginnings that toxic examples use far more often than others, so that
-inflected and compounded forms count together; documents are compared by the
-cosine of their TF-IDF vectors over these terms.  The index keeps postings in
-blocks of examples with the largest weight per term and block, so a search reads
-blocks in order of their upper bounds and stops when no other block can hold a
-nearer example: the neighbours are exact.  Their votes, weighted by nearness and
-drawn toward the base rate, are the score; the neighbours are its evidence.
+A bounded sample of labelled documents is the index.  Its terms are all words of
+the examples, and those word beginnings that stand mostly in toxic ones, so that
+inflected and compounded insults count together.  Documents are compared by the
+cosine of their TF-IDF vectors over all their words, each term weighted up by how
+unevenly toxic and other examples use it.  Every example is compared: common terms
+by one matrix product for many documents, the others by their postings.  The votes
+of the nearest examples, weighted by nearness and drawn toward the base rate, are
+the score; the neighbours are its evidence.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TERM = re.compile(r"\w+")
 _STEMS = (4, 5, 8)
 _PRIOR_VOTES = 0.25
-_BLOCK = 64
+_COMMON = 0.05
+_TOGETHER = 64
 
 
 class ToxicityModel(NamedTuple):
-    """Block-max inverted index of labelled examples, and the rates that votes are drawn toward."""
+    """Inverted index of labelled examples, and the rate that votes are drawn toward.
+
+    Terms are numbered from the most common one; ``common`` holds the first ones'
+    weights per example, ``starts``, ``places`` and ``weights`` the others' postings.
+    """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    factors: np.ndarray
+    unseen: float
+    common: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
-    block_most: np.ndarray
     ids: list
     toxic: np.ndarray
     base_rate: float
-    plain_rate: float
     neighbours: int
 
 
-def _vector(counts: list[tuple[int, int]], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms and unit TF-IDF weights of a document's (term, count) pairs."""
-    at = np.array([t for t, _ in counts])
-    weights = (1 + np.log([n for _, n in counts])) * idf[at]
-    return at, weights / math.sqrt((weights * weights).sum())
+def _words(text: str | None) -> Counter[str]:
+    return Counter(_TERM.findall((text or "").lower()))
+
+
+def _beginnings(word: str) -> list[str]:
+    """The beginnings of a word, marked by a star."""
+    return [word[:size] + "*" for size in _STEMS if len(word) >= size]
+
 
+def _finder(terms: dict[str, int]) -> Callable[[str], tuple[int, ...]]:
+    """A function that gives the numbers of a word (-1: not in the index) and of its known beginnings."""
 
-def _terms(text: str | None) -> Counter[str]:
-    """Words of a text and their beginnings, marked by a star and once more by two where they recur, with counts."""
-    words = Counter(_TERM.findall((text or "").lower()))
-    found = Counter(words)
-    for size in _STEMS:
-        stems: Counter[str] = Counter()
-        for word, n in words.items():
-            if len(word) >= size:
-                stems[word[:size] + "*"] += n
-        found.update(stems)
-        found.update({stem + "*": n for stem, n in stems.items() if n > 1})
-    return found
+    @lru_cache(maxsize=1 << 17)
+    def find(word: str) -> tuple[int, ...]:
+        return terms.get(word, -1), *(terms[b] for b in _beginnings(word) if b in terms)
 
+    return find
 
-def _known_terms(text: str | None, terms: dict[str, int]) -> tuple[tuple[int, int], ...]:
-    found = _terms(text)
-    return tuple(sorted((place, found[term]) for term, place in terms.items() if term in found))
+
+def _vector(
+    words: Counter[str], find: Callable[[str], tuple[int, ...]], factors: np.ndarray, unseen: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Known terms of a text and their weights in its unit vector, whose length counts all words."""
+    found: dict[int, int] = {}
+    others = []
+    for word, n in words.items():
+        for term in find(word):
+            if term < 0:
+                others.append(n)
+            else:
+                found[term] = found.get(term, 0) + n
+    at = np.fromiter(found, np.int64, len(found))
+    weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * factors[at]
+    rest = (1 + np.log(np.array(others, float))) * unseen
+    return at, weights / math.sqrt((weights @ weights + rest @ rest) or 1)
 
 
 def fit(
@@ -75,15 +94,13 @@ def fit(
     labels: DataFrame,
     may_learn: Column | None = None,
     examples: int = 20_000,
-    most_terms: int = 512,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Build the index from documents (doc_id, text) and labels (doc_id, toxic 0/1).
 
     ``may_learn`` is a condition on labels; ``examples`` bounds the sample
-    (about; chosen by hash) and ``most_terms`` its vocabulary.  Null labels,
-    labels without a document and repeated labels are left out.  Without
-    examples every score is 0.
+    (about; chosen by hash).  Null labels, labels without a document and
+    repeated labels are left out.  Without examples every score is 0.
     """
     usable = labels.where("doc_id is not null and toxic is not null")
     usable = usable.where(may_learn) if may_learn is not None else usable
@@ -91,92 +108,88 @@ def fit(
     share = min(1.0, examples / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    totals = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    count, toxic = totals[0], int(totals[1])
 
     def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([list(_terms(text)) for text in batch.column(1).to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), found], ["toxic", "terms"])
-
-    most = (
-        sample.select("toxic", "text")
-        .mapInArrow(worded, "toxic long, terms array<string>")
-        .select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("toxic") >= max(3, toxic // 50)) & (2 * F.col("toxic") > F.col("n")))
-        .withColumn("excess", (F.col("toxic") - F.col("n") * toxic / max(1, count)) / F.sqrt("n"))
-        .orderBy(F.desc("excess"), "term")
-        .limit(most_terms)
-        .collect()
-    )
-    terms = {row.term: i for i, row in enumerate(most)}
-    idf = np.log((1 + count) / (1 + np.array([row.n for row in most], float))) + 1
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_known_terms(text, terms) for text in batch.column("text").to_pylist()]
-            at, n = ([[pair[i] for pair in pairs] for pairs in found] for i in (0, 1))
-            ints = pa.list_(pa.int32())
+            found = [_words(text) for text in batch.column("text").to_pylist()]
+            words = pa.array([" ".join(f) for f in found], pa.string())
+            counts = pa.array([np.fromiter(f.values(), np.int32, len(f)).tobytes() for f in found], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(at, ints), pa.array(n, ints)], ["doc_id", "toxic", "at", "n"]
+                [batch.column(0), batch.column(1), words, counts], ["doc_id", "toxic", "words", "counts"]
             )
 
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
-    rows = (
-        sample.select("doc_id", "toxic", "text")
-        .mapInArrow(described, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, at array<int>, n array<int>")
-        .orderBy("doc_id", "at", "n")
-        .collect()
-    )
-    plain = [row.toxic for row in rows if not row["at"]]
-    marked = [row for row in rows if row["at"]]
-    blocks = math.ceil(len(marked) / _BLOCK)
-    weights = np.zeros((len(terms), blocks * _BLOCK), np.float32)
-    for i, row in enumerate(marked):
-        at, values = _vector(list(zip(row["at"], row["n"])), idf)
-        weights[at, i] = values
-    base = toxic / max(1, count)
+    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, words string, counts binary"
+    rows = sample.select("doc_id", "toxic", "text").mapInArrow(worded, schema).toArrow()
+    rows = rows.take(pc.sort_indices(rows, [(name, "ascending") for name in ("doc_id", "words", "counts")]))
+    return _index(rows, neighbours)
+
+
+def _index(rows: pa.Table, neighbours: int) -> ToxicityModel:
+    """The index of examples (doc_id, toxic, words joined by blanks, their counts as 32-bit numbers)."""
+    toxic = rows.column("toxic").to_numpy().astype(float)
+    count, base = len(toxic), float(toxic.mean()) if len(toxic) else 0.0
+    used: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+    for words, is_toxic in zip(rows.column("words"), toxic):
+        names = words.as_py().split()
+        used[int(is_toxic)].update(names)
+        used[int(is_toxic)].update({b for name in names for b in _beginnings(name)})
+    both = used[0] + used[1]
+    kept = [t for t in both if t[-1] != "*" or used[1][t] >= 3 and 2 * used[1][t] > both[t]]
+    kept.sort(key=lambda t: (-both[t], t))
+    terms = {term: i for i, term in enumerate(kept)}
+    n, n_toxic = (np.array([c[t] for t in kept], float) for c in (both, used[1]))
+    del used, both, kept
+    excess = np.abs(n_toxic - n * base) / np.sqrt(np.maximum(n * base * (1 - base), 1e-9))
+    factors = (np.log((1 + count) / (1 + n)) + 1) * (1 + excess)
+    unseen = math.log(1 + count) + 1
+
+    find, vectors = _finder(terms), []
+    for words, counts in zip(rows.column("words"), rows.column("counts")):
+        found = Counter(dict(zip(words.as_py().split(), np.frombuffer(counts.as_py(), np.int32).tolist())))
+        at, weights = _vector(found, find, factors, unseen)
+        vectors.append((at.astype(np.int32), weights.astype(np.float32)))
+    sizes = [len(at) for at, _ in vectors]
+    at = np.concatenate([np.zeros(0, np.int32), *(v[0] for v in vectors)])
+    weights = np.concatenate([np.zeros(0, np.float32), *(v[1] for v in vectors)])
+    places = np.repeat(np.arange(count, dtype=np.int32), sizes)
+    wide = int((n >= _COMMON * count).sum())
+    common = np.zeros((wide, count), np.float32)
+    common[at[at < wide], places[at < wide]] = weights[at < wide]
+    order = np.argsort(at, kind="stable")[int((at < wide).sum()) :]
+    starts = np.concatenate(([0], np.cumsum(np.bincount(at[order] - wide, minlength=len(terms) - wide))))
+    ids = rows.column("doc_id").to_pylist()
     return ToxicityModel(
-        terms,
-        idf,
-        weights,
-        weights.reshape(len(terms), blocks, _BLOCK).max(axis=2) if blocks else np.zeros((len(terms), 0)),
-        [row.doc_id for row in marked],
-        np.array([row.toxic for row in marked], float),
-        base,
-        (sum(plain) + base) / (len(plain) + 1),
-        neighbours,
+        terms, factors, unseen, common, starts, places[order], weights[order], ids, toxic, base, neighbours
     )
 
 
-def nearest_examples(model: ToxicityModel, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
-    """The nearest examples as (cosine, place), nearest first, ties to the first place."""
-    at, values = _vector(list(counts), model.idf)
-    bounds = values @ model.block_most[at]
-    best: list[tuple[float, int]] = []
-    for block in np.argsort(-bounds, kind="stable").tolist():
-        if len(best) == model.neighbours and bounds[block] + 1e-6 < best[0][0]:
-            break
-        scores = values @ model.weights[at, block * _BLOCK : (block + 1) * _BLOCK]
-        for i in np.flatnonzero(scores > 0).tolist():
-            entry = (float(scores[i]), -(block * _BLOCK + i))
-            if len(best) < model.neighbours:
-                heapq.heappush(best, entry)
-            elif entry > best[0]:
-                heapq.heapreplace(best, entry)
-    return [(score, -place) for score, place in sorted(best, reverse=True)]
-
-
-def score_text(model: ToxicityModel, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[tuple[float, int]]]:
-    """Probability that a document with these terms is toxic, and the examples that say so."""
-    if not counts:
-        return model.plain_rate, []
-    near = nearest_examples(model, counts)
-    votes = np.array([score for score, _ in near])
-    toxic = model.toxic[[place for _, place in near]]
-    return float((votes @ toxic + _PRIOR_VOTES * model.base_rate) / (votes.sum() + _PRIOR_VOTES)), near
+def nearest_examples(
+    model: ToxicityModel, vectors: list[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[list[tuple[float, int]]]:
+    """For each vector the nearest examples as (cosine, place), nearest first, ties to the first place."""
+    wide, count = model.common.shape
+    dense = np.zeros((len(vectors), wide), np.float32)
+    for row, (at, weights) in zip(dense, vectors):
+        row[at[at < wide]] = weights[at < wide]
+    for cosines, (at, weights) in zip(dense @ model.common, vectors):
+        rare = at >= wide
+        first, last = model.starts[at[rare] - wide], model.starts[at[rare] - wide + 1]
+        sizes = last - first
+        posts = np.repeat(last - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        shares = model.weights[posts] * np.repeat(weights[rare], sizes)
+        cosines = np.round(cosines + np.bincount(model.places[posts], shares, count), 6)
+        least = np.partition(cosines, -model.neighbours)[-model.neighbours] if count > model.neighbours else 0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.argsort(-cosines[near], kind="stable")][: model.neighbours]
+        yield list(zip(cosines[near].tolist(), near.tolist()))
+
+
+def _score(model: ToxicityModel, near: list[tuple[float, int]]) -> float:
+    """Probability that a document with these nearest examples is toxic."""
+    votes = np.array([cosine for cosine, _ in near])
+    toxic = model.toxic[[place for _, place in near]] if near else votes
+    return float((votes @ toxic + _PRIOR_VOTES * model.base_rate) / (votes.sum() + _PRIOR_VOTES))
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -184,24 +197,22 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
 
     ``row`` is the input row with all its columns; ``score`` is 0 to 1;
     ``evidence`` lists the three nearest examples as <id, cosine, toxic>.  Null
-    and empty texts and texts without any telling term get the toxic share of
-    such examples.
+    and empty texts and texts that share no word with any example get the toxic
+    share of all examples.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
+        model = shared.value
+        find = _finder(model.terms)
         for batch in batches:
             scores, evidence = [], []
-            for text in batch.column("text"):
-                counts = _known_terms(text.as_py(), model.terms)
-                if counts not in known:
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[counts] = score_text(model, counts)
-                score, near = known[counts]
-                scores.append(score)
-                evidence.append([{"id": str(model.ids[i]), "cosine": c, "toxic": int(model.toxic[i])} for c, i in near[:3]])
+            for start in range(0, len(batch), _TOGETHER):
+                texts = batch.column("text").slice(start, _TOGETHER)
+                vectors = [_vector(_words(text.as_py()), find, model.factors, model.unseen) for text in texts]
+                for near in nearest_examples(model, vectors):
+                    scores.append(_score(model, near))
+                    evidence.append([{"id": str(model.ids[i]), "cosine": c, "toxic": int(model.toxic[i])} for c, i in near[:3]])
             kind = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["row", "score", "evidence"]
