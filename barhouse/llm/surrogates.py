@@ -61,7 +61,8 @@ _ENTITY = re.compile(
     rf"""|(?P<person>\b(?:{_TITLE})\b\.?\ (?P<name>{_CAPITAL}[^\W\d_]*(?:[\ -]{_CAPITAL}[^\W\d_]+){{0,3}}))""",
     re.X,
 )
-_HINT = re.compile(rf"\d{{2}}|@|[:=]|\b(?:{_TITLE})\b")
+# Every entity holds one of these; texts without any need no closer search.
+_HINT = re.compile(rf"\d\.?\d|@|[:=]|AKIA|ASIA|ghp_|sk_live_|xox[bp]-|\b(?:{_TITLE})\b")
 
 
 class Keyed(NamedTuple):
