@@ -71,14 +71,27 @@ class Keyed(NamedTuple):
     key: bytes
 
     def number(self, value: int, left: int, right: int, tweak: str) -> int:
-        """Permute the numbers below ``left * right`` by rounds of keyed additions to both parts."""
+        """Permute the numbers below ``left * right`` in one keyed cycle, so that none but a single number stays.
+
+        Rounds of keyed additions to both parts give a number's place in the
+        cycle; the same rounds backwards give the number at the next place.
+        """
         high, low = divmod(value, right)
         for turn in range(4):
             low = (low + self._draw(tweak, turn, "l", high)) % right
             high = (high + self._draw(tweak, turn, "h", low)) % left
+        high, low = divmod((high * right + low + 1) % (left * right), right)
+        for turn in reversed(range(4)):
+            high = (high - self._draw(tweak, turn, "h", low)) % left
+            low = (low - self._draw(tweak, turn, "l", high)) % right
         return high * right + low
 
-    def _draw(self, tweak: str, turn: int, side: str, value: int) -> int:
+    def next_name(self, name: str, names: list[str]) -> str:
+        """The name after this one in a keyed order of the list."""
+        order = sorted(names, key=lambda other: self._draw("given", 0, "l", other))
+        return order[(order.index(name) + 1) % len(order)]
+
+    def _draw(self, tweak: str, turn: int, side: str, value: int | str) -> int:
         text = f"{tweak}\0{turn}{side}{value}".encode()
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=32).digest(), "big")
 
@@ -117,10 +130,15 @@ def _email(keyed: Keyed, text: str) -> str:
 
 def _token(keyed: Keyed, text: str) -> str:
     """Secrets written in hexadecimal stay so; others keep letters, digits and case."""
-    for alphabet in ("0123456789abcdef", "0123456789ABCDEF"):
-        if all(char in alphabet for char in text):
-            return keyed.text(text, [alphabet] * len(text), "secret")
-    return keyed.text(text, _classes(text), "secret")
+
+    def form(token: str) -> str:
+        return next((a for a in ("0123456789abcdef", "0123456789ABCDEF") if all(char in a for char in token)), "")
+
+    own = form(text)
+    made = keyed.text(text, classes := [own] * len(text) if own else _classes(text), "secret")
+    while form(made) != own:  # the surrogates of another form stay free for it
+        made = keyed.text(made, classes, "secret")
+    return made
 
 
 def _ip(keyed: Keyed, text: str) -> str:
@@ -162,7 +180,7 @@ def _phone(keyed: Keyed, text: str) -> str:
     """Permutes the last ten digits, so a number keeps one surrogate however it is written."""
     digits = re.sub(r"\D", "", text)
     prefix, own = digits[:-10], digits[-10:]
-    classes = [_NONZERO if i % 3 == 0 and i < 6 and d != "0" else _DIGITS for i, d in enumerate(own)]
+    classes = [_DIGITS if i % 3 or i >= 6 else "0" if d == "0" else _NONZERO for i, d in enumerate(own)]
     return _refill(text, prefix + keyed.text(own, classes, "phone"))
 
 
@@ -175,8 +193,11 @@ def _person(keyed: Keyed, text: str) -> str:
 
     def changed(name: str) -> str:
         if names := _NAMES.get(name):
-            return names[keyed.number(names.index(name), 1, len(names), "given" + names[0])]
-        return keyed.text(name, _classes(name), "name")
+            return keyed.next_name(name, names)
+        made = keyed.text(name, _classes(name), "name")
+        while made in _NAMES:  # listed names are the surrogates of listed names only
+            made = keyed.text(made, _classes(made), "name")
+        return made
 
     return re.sub(r"[^\W\d_]+", lambda word: changed(word[0]), text)
 
