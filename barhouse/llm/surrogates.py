@@ -48,6 +48,7 @@ _LETTERS |= {a.upper(): g.upper() for a, g in _LETTERS.items() if len(a.upper())
 _NONZERO, _DIGITS = "123456789", "0123456789"
 
 _TITLE = "|".join(sorted(TITLES.split(), key=len, reverse=True))
+_GIVEN = "|".join(_NAMES)
 _CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
 _ENTITY = re.compile(
     r"""(?P<email>(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)"""
@@ -57,12 +58,16 @@ _ENTITY = re.compile(
     r"""|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"""
     r"""|(?P<card>(?<![\w-])\d{4}(?P<gap>[\ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\w-]))"""
     r"""|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"""
-    r"""|(?P<phone>(?<![\w+])(?!\d{4}-\d\d-\d\d(?!\d))(?:\+\d{1,3}[\ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[\ .-]\d{2,4}){2,4}(?![\w-])|(?<![\w+])\+\d{8,14}(?!\w))"""
-    rf"""|(?P<person>\b(?:{_TITLE})\b\.?\ (?P<name>{_CAPITAL}[^\W\d_]*(?:[\ -]{_CAPITAL}[^\W\d_]+){{0,3}}))""",
+    r"""|(?P<phone>(?<![\w+])(?!\d{4}-\d\d-\d\d(?!\d))(?:\+\d{1,3}[\ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[\ .-]\d{2,4}){2,4}(?![\w-])"""
+    r"""|(?<![\w+])\+\d{1,3}(?=(?:[\ ./()-]{0,2}\d){7,14}(?!\d))(?:[\ ./-]?(?:\(\d{1,5}\)|\d{1,14}))+(?!\w)"""
+    r"""|(?<![\w+-])(?<!\d[.,])(?:(?:0\d{1,4}|\(\d{2,5}\))[\ /-]{1,2}\d{5,10}|\d{3}[\ /-]\d{7}|0?\d{10})(?![\w-]|[.,]\d))"""
+    rf"""|(?P<person>\b(?:(?:{_TITLE})\b\.?\ |(?=(?:{_GIVEN})[\ -]{_CAPITAL}[^\W\d_]))"""
+    rf"""(?P<name>{_CAPITAL}[^\W\d_]*(?:[\ -]{_CAPITAL}[^\W\d_]+){{0,3}}))""",
     re.X,
 )
 # Every entity holds one of these; texts without any need no closer search.
-_HINT = re.compile(rf"\d\.?\d|@|[:=]|AKIA|ASIA|ghp_|sk_live_|xox[bp]-|\b(?:{_TITLE})\b")
+_HINT = re.compile(rf"\d\.?\d|@|[:=]|AKIA|ASIA|ghp_|sk_live_|xox[bp]-|\b(?:{_TITLE}|{_GIVEN})\b")
+_NAME = re.compile(rf"\b{_CAPITAL}[^\W\d_]+\b")
 
 
 class Keyed(NamedTuple):
@@ -225,21 +230,34 @@ def replace_entities(text: str, keyed: Keyed) -> tuple[str, list[tuple[str, int,
     """The text with surrogates, and each entity as (kind, start, end) in the new text."""
     if not _HINT.search(text):
         return text, []
-    pieces, found, at, length = [], [], 0, 0
+    entities = []
     for match in _ENTITY.finditer(text):
         kind = match.lastgroup if match.lastgroup in _MAKERS else next(k for k in _MAKERS if match[k] is not None)
-        part = _MAKERS[kind][0]
-        value = match[part]
-        start = match.start(part)
-        made = surrogate(keyed, kind, value)
+        entities.append((*match.span(_MAKERS[kind][0]), kind))
+    people = {name for start, end, kind in entities if kind == "person" for name in _NAME.findall(text, start, end)}
+    if people:
+        entities = _with_mentions(text, entities, people)
+    pieces, found, at, length = [], [], 0, 0
+    for start, end, kind in entities:
+        made = surrogate(keyed, kind, text[start:end])
         pieces += [text[at:start], made]
         length += start - at
         found.append((kind, length, length + len(made)))
         length += len(made)
-        at = start + len(value)
+        at = end
     return "".join([*pieces, text[at:]]), found
 
 
+def _with_mentions(text: str, entities: list[tuple[int, int, str]], people: set[str]) -> list[tuple[int, int, str]]:
+    """The entities (start, end, kind) and, between them, every other mention of the people's names."""
+    every, at = [], 0
+    for start, end, kind in [*entities, (len(text), len(text), "")]:
+        every += [(*name.span(), "person") for name in _NAME.finditer(text, at, start) if name[0] in people]
+        every.append((start, end, kind))
+        at = end
+    return every[:-1]
+
+
 def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace the personal data in whole texts: (``row``, ``text``, ``entities``) per input row.
 
@@ -247,7 +265,8 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     surrogates and ``entities`` lists <kind, start, end> in it, never the
     original values.  Kinds: e-mail and IP addresses, phone, card, bank account
     and social security numbers, access keys and passwords, and names after a
-    title.  Null stays null and empty stays empty, without entities; rows and
+    title or that begin with a listed given name, with all their mentions in the
+    text.  Null stays null and empty stays empty, without entities; rows and
     ids may repeat.
     """
     keyed = Keyed(hashlib.sha256(key.encode()).digest())
