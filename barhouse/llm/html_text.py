@@ -4,10 +4,10 @@ Markup is cut into blocks at block-level tags.  Text inside elements that hold
 no article text by their kind (scripts, menus, footers, forms) or by what their
 class, id or role names (adverts, notices, comments) has no weight, nor have
 links.  Weights are summed over a sliding window of blocks; the text surges
-where the sum first passes the threshold and dives where it falls back, and the
-densest stretch between the two is the article, with the short closing blocks
-that follow it directly.  A page that marks its article gives the stretch
-directly.
+where the sum first passes the threshold and dives where it falls back.  Stretches
+of one container belong together, with the short blocks between them; those with
+most text are the article, with the short closing blocks that follow directly.
+A page that marks its article gives the stretch directly.
 """
 
 from __future__ import annotations
@@ -40,11 +40,16 @@ INLINE_ELEMENTS = (
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr"
 )
+# Elements that divide a text but do not hold one of their own.
+DIVIDING_ELEMENTS = (
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th "
+    "caption center address details summary article section"
+)
 # Elements without content.
 VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr"
 
-_RAW, _FURNITURE, _NAMES, _INLINE, _VOID = (
-    frozenset(x.split()) for x in (RAW_ELEMENTS, FURNITURE_ELEMENTS, FURNITURE_NAMES, INLINE_ELEMENTS, VOID_ELEMENTS)
+_RAW, _FURNITURE, _NAMES, _INLINE, _DIVIDING, _VOID = (
+    frozenset(x.split()) for x in (RAW_ELEMENTS, FURNITURE_ELEMENTS, FURNITURE_NAMES, INLINE_ELEMENTS, DIVIDING_ELEMENTS, VOID_ELEMENTS)
 )
 _BLANK_BETWEEN = frozenset(("br", "td", "th", "option"))
 _TAG = re.compile(
@@ -59,12 +64,13 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """One block of a page: text, weight in the distribution, article (0: none), and furniture passed before it."""
+    """One block of a page: text, weight, article (0: none), furniture passed before it, and container."""
 
     text: str
     weight: int
     article: int
     section: int
+    container: int
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
@@ -88,9 +94,9 @@ class _Page:
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
         self.counts: dict[str, int] = {}
-        self.furniture = self.articles = self.article = self.section = 0
+        self.furniture = self.articles = self.article = self.section = self.containers = 0
         at = 0
         while tag := _TAG.search(markup, at):
             self.text(markup[at : tag.start()])
@@ -114,10 +120,13 @@ class _Page:
             if self.counts.get("a"):
                 self.linked += len(raw)
 
+    def container(self) -> int:
+        return self.open[-1][2] if self.open else 0
+
     def close_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, max(0, len(text) - self.linked), self.article, self.section))
+            self.blocks.append(Block(text, max(0, len(text) - self.linked), self.article, self.section, self.container()))
         self.pieces, self.linked = [], 0
 
     def start(self, name: str, attributes: str) -> None:
@@ -130,22 +139,25 @@ class _Page:
         if name in ("article", "main", "body") and not self.article:
             while self.furniture:
                 self.pop()
-        furniture = _is_furniture(name, attributes)
+        furniture, outer, container = _is_furniture(name, attributes), self.article, self.container()
+        if name not in _INLINE and name not in _DIVIDING:
+            self.containers += 1
+            container = self.containers
         if name in ("article", "main") and not self.furniture and (name == "article" or not self.article):
             if not self.counts.get("article"):
                 self.articles += 1
                 self.article = self.articles
-        self.open.append((name, furniture))
+        self.open.append((name, furniture, container, outer))
         self.counts[name] = self.counts.get(name, 0) + 1
         self.furniture += furniture
         self.section += furniture
 
     def pop(self) -> str:
-        name, furniture = self.open.pop()
+        name, furniture, _, outer = self.open.pop()
         self.counts[name] -= 1
         self.furniture -= furniture
-        if name in ("article", "main") and not self.counts.get("article"):
-            self.article = 0
+        if name in ("article", "main"):
+            self.article = outer
         return name
 
     def end(self, name: str) -> None:
@@ -163,13 +175,31 @@ class _Page:
             pass
 
 
-def _densest_stretch(weights: np.ndarray, window: int, threshold: int) -> tuple[int, int]:
-    """Blocks from the surge to the dive of the windowed sums; of several stretches the one with most text."""
+def _dense_stretches(weights: np.ndarray, window: int, threshold: int) -> list[tuple[int, int]]:
+    """Blocks from each surge to its dive of the windowed sums."""
     sums = np.convolve(weights, np.ones(window, np.int64))[window - 1 :]
     dense = sums >= max(1, min(threshold, int(sums.max()) // 2))
     edges = np.flatnonzero(np.diff(np.concatenate(([False], dense, [False])).astype(np.int8)))
-    totals = np.concatenate(([0], np.cumsum(weights)))
-    return max(zip(edges[::2].tolist(), edges[1::2].tolist()), key=lambda e: (totals[e[1]] - totals[e[0]], -e[0]))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def _article_bounds(blocks: list[Block], window: int, threshold: int) -> tuple[int, int]:
+    """First and last block of the joined stretches with most text."""
+    joined: list[tuple[int, int, set[int]]] = []
+    for first, last in _dense_stretches(np.array([b.weight for b in blocks]), window, threshold):
+        held = {b.container for b in blocks[first:last] if b.weight}
+        for i, (start, _, others) in enumerate(joined):
+            if not held.isdisjoint(others):
+                first, held = start, held.union(*(group[2] for group in joined[i:]))
+                del joined[i:]
+                break
+        joined.append((first, last, held))
+    first, last, _ = max(joined, key=lambda g: (sum(b.weight for b in blocks[g[0] : g[1]]), -g[0]))
+    while not blocks[first].weight:
+        first += 1
+    while last < len(blocks) and blocks[last].weight and blocks[last].section == blocks[last - 1].section:
+        last += 1
+    return first, last
 
 
 def main_text(markup: str | None, window: int = 3, threshold: int = 86) -> str:
@@ -187,11 +217,7 @@ def main_text(markup: str | None, window: int = 3, threshold: int = 86) -> str:
         longest = max(marked, key=lambda a: (marked[a], -a))
         kept = [b for b in blocks if b.article == longest]
     elif any(b.weight for b in blocks):
-        first, last = _densest_stretch(np.array([b.weight for b in blocks]), window, threshold)
-        while not blocks[first].weight:
-            first += 1
-        while last < len(blocks) and blocks[last].weight and blocks[last].section == blocks[last - 1].section:
-            last += 1
+        first, last = _article_bounds(blocks, window, threshold)
         kept = blocks[first:last]
     else:
         kept = []

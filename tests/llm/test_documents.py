@@ -131,6 +131,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_short_blocks_do_not_split_an_article():
+    blocks = ["a" * 300, "one", "two", "three", "b" * 1000]
+    page = "".join(f"<p>{b}</p>" for b in blocks)
+    assert html_text.main_text(page) == "\n\n".join(blocks)
+    assert html_text.main_text(page.replace("<p>one", "<div class=ad>buy</div><p>one")) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     "job", [queries.remove_repeated_passages, queries.near_copy_groups, queries.weighted_source_mix, queries.stored_token_ids, queries.byte_bpe_round_trip]
 )
