@@ -7,7 +7,7 @@ links.  Weights are summed over a sliding window of blocks; the text surges
 where the sum first passes the threshold and dives where it falls back.  Stretches
 of one container belong together, with the short blocks between them; those with
 most text are the article, with the short closing blocks that follow directly.
-A page that marks its article gives the stretch directly.
+Article marks only refine its bounds: marked text is kept or left as a whole.
 """
 
 from __future__ import annotations
@@ -209,18 +209,15 @@ def main_text(markup: str | None, window: int = 3, threshold: int = 86) -> str:
     decoded.  Null, empty and text-free pages give an empty text.
     """
     blocks = _Page(markup or "").blocks
+    if not any(b.weight for b in blocks):
+        return "\n\n".join(b.text for b in blocks if b.article)
+    first, last = _article_bounds(blocks, window, threshold)
     marked: dict[int, int] = {}
-    for block in blocks:
-        if block.article:
-            marked[block.article] = marked.get(block.article, 0) + len(block.text)
-    if marked:
-        longest = max(marked, key=lambda a: (marked[a], -a))
-        kept = [b for b in blocks if b.article == longest]
-    elif any(b.weight for b in blocks):
-        first, last = _article_bounds(blocks, window, threshold)
-        kept = blocks[first:last]
-    else:
-        kept = []
+    for block in blocks[first:last]:
+        marked[block.article] = marked.get(block.article, 0) + block.weight
+    most = max(marked.values())
+    wanted = {article for article, weight in marked.items() if weight == most or article and 4 * weight >= most}
+    kept = [b for i, b in enumerate(blocks) if b.article in wanted and (b.article or first <= i < last)]
     return "\n\n".join(b.text for b in kept)
 
 

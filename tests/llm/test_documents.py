@@ -131,6 +131,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_article_marks_do_not_hide_the_story():
+    story, teaser = "word " * 60 + "end", "<article><p>A short teaser.</p></article>"
+    page = f"<div><div><p>{story}</p><p>{story}</p></div>{teaser}{teaser}</div>"
+    assert html_text.main_text(page) == f"{story}\n\n{story}"
+    assert html_text.main_text(f"<main><article>{story}</article><article>{story}</article></main>") == f"{story}\n\n{story}"
+
+
 def test_short_blocks_do_not_split_an_article():
     blocks = ["a" * 300, "one", "two", "three", "b" * 1000]
     page = "".join(f"<p>{b}</p>" for b in blocks)
