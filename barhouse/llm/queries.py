@@ -12,9 +12,11 @@ from barhouse.llm import (
     bpe_codec,
     html_text,
     jaccard_join,
+    ranked_search,
     source_mix,
     substring_dedup,
     surrogates,
+    token_counts,
     token_store,
     toxicity,
     vector_dedup,
@@ -86,3 +88,15 @@ def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     key = spark.conf.get("spark.barhouse.surrogateKey", "barhouse")
     replaced = surrogates.pseudonymise(read_table(spark, base, "documents"), key)
     return replaced.select("row.doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of all documents, and which exceed a context of 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, base, "documents"), tokenizer, limit=1024)
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find training text that gives answers away."""
+    documents, benchmark = (read_table(spark, base, name) for name in ("documents", "benchmark"))
+    return ranked_search.best_documents(documents, benchmark, best=10)
