@@ -35,6 +35,7 @@ from barhouse.functions.timeframes import (
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 BAR_OUT = ["symbol", "ts", *OHLCV]
+TIMEFRAMES = ["1m", "5m", "15m", "30m", "1h", "4h", "1d", "1w"]
 TIE_BREAK = ["import_id", "line_no"]
 
 

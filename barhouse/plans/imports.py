@@ -11,10 +11,9 @@ from barhouse.functions.symbols import BLOCKED_SYMBOLS, import_symbol
 from barhouse.operators import rollup as R
 from barhouse.session import checkpoint_dir, scratch_path
 from barhouse.sources import uploads as U
+from barhouse.sources.bar_store import STORE_COLUMNS, BarStore
 from barhouse.sources.tables import minute_bars, read_table
 
-STORE_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "import_id", "line_no"]
-
 
 def _uploads(spark: SparkSession, base: str):
     return read_table(spark, base, "bar_imports"), read_table(spark, base, "csv_lines")
@@ -106,57 +105,84 @@ _STORE_SCHEMA = (
 )
 
 
-def apply_uploads(spark: SparkSession, imports: DataFrame, lines: DataFrame, store: str) -> DataFrame:
-    """Load pending uploads into the bar store at ``store`` (partitioned by tf and symbol).
+def apply_uploads(store: BarStore, imports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Load pending uploads into the bar store and return one outcome row per file.
 
     Files are validated before anything is replaced: a file whose header lacks
-    a required column is reported 'rejected' and changes nothing.  For each
-    (symbol, tf) the valid load with the largest import_id replaces the
-    partition; a 1m load also rebuilds the symbol's seven session rollups from
-    its new rows, unless a newer direct 1d/1w load of that symbol replaces that
-    timeframe.  Only the touched (tf, symbol) partitions are written (dynamic
-    partition overwrite), so the cost follows the uploads, not the store, and a
-    rerun writes the same partitions.  Returns one outcome row per file.
+    a required column is reported 'rejected' and changes nothing.  The result is
+    that of applying the valid files one after another by import_id.  A file
+    replaces all rows of its symbol and timeframe, also when none of its lines
+    could be read; a one-minute file replaces the seven higher timeframes too, by
+    the rollups of its rows.  So the latest one-minute file counts, and of daily
+    and weekly files the latest, if it came after that.  All of it becomes
+    visible at once, and running it again gives the same bars.
     """
-    parsed, outcomes = _parse_all(spark, imports, lines)
+    parsed, outcomes = _parse_all(store.spark, imports, lines)
     winners = winning_loads(outcomes)
-    wins_1m = winners.where(F.col("tf") == "1m")
-    new_1m = parsed.join(wins_1m.select("import_id"), "import_id", "left_semi")
-    write_store(new_1m.select(F.lit("1m").alias("tf"), *STORE_COLUMNS), store, ["tf", "symbol"])
-    stored_1m = (
-        spark.read.schema(_TF_STORE_SCHEMA).parquet(store)
-        .where(F.col("tf") == "1m")
-        .join(wins_1m.select("symbol"), "symbol", "left_semi")
-    )
-
-    loaded_1m = wins_1m.select("symbol", F.col("import_id").alias("m_id"))
-    direct_wins = winners.where(F.col("tf").isin("1d", "1w")).withColumnRenamed("import_id", "d_id")
-    direct = (
-        parsed.join(direct_wins, (parsed.import_id == direct_wins.d_id) & (parsed.tf == direct_wins.tf))
-        .select(parsed.symbol, parsed.tf, "ts", "open", "high", "low", "close", "volume", "d_id")
-        .join(loaded_1m, "symbol", "left")
-        .where(F.col("m_id").isNull() | (F.col("d_id") > F.col("m_id")))
-        .select("tf", *R.BAR_OUT)
-    )
-    direct_keys = direct.select("tf", "symbol").distinct()
-    rebuilt = R.rollup_all_tagged(stored_1m.select(*STORE_COLUMNS))
-    higher = rebuilt.join(direct_keys, ["tf", "symbol"], "left_anti").unionByName(direct)
-    write_store(higher.withColumn("import_id", F.lit(None).cast("bigint")).withColumn(
-        "line_no", F.lit(None).cast("bigint")), store, ["tf", "symbol"])
+    minute = winners.where(F.col("tf") == "1m").drop("tf")
+    direct = winners.where(F.col("tf") != "1m").join(minute.withColumnRenamed("import_id", "minute_id"), "symbol", "left")
+    direct = direct.where(F.col("minute_id").isNull() | (F.col("import_id") > F.col("minute_id"))).drop("minute_id")
+
+    uploaded = parsed.select("tf", *STORE_COLUMNS)
+    minute_rows = uploaded.join(minute.select("import_id"), "import_id", "left_semi")
+    rolled = with_lineage(R.rollup_all_tagged(minute_rows)).join(direct, ["tf", "symbol"], "left_anti")
+    direct_rows = uploaded.join(direct.select("import_id"), "import_id", "left_semi")
+
+    timeframes = F.explode(F.array(*map(F.lit, R.TIMEFRAMES))).alias("tf")
+    replaced = minute.select(timeframes, "symbol").unionByName(direct.select("tf", "symbol"))
+    store.replace(replaced, minute_rows.unionByName(rolled).unionByName(direct_rows))
     return outcomes.select("import_id", "symbol", "tf", "status", "rows_loaded", "rows_dropped")
 
 
-_TF_STORE_SCHEMA = (
-    "ts timestamp_ntz, open double, high double, low double, close double, volume double, "
-    "import_id bigint, line_no bigint, tf string, symbol string"
-)
+def with_lineage(bars: DataFrame) -> DataFrame:
+    """Rolled-up bars as store rows: they come from no single line."""
+    none = F.lit(None).cast("bigint")
+    return bars.select("tf", *R.BAR_OUT, none.alias("import_id"), none.alias("line_no"))
 
 
 def import_and_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Apply every pending upload to a bar store folder and report each file's outcome."""
-    imports, lines = _uploads(spark, base)
-    store = scratch_path(spark, f"bar-store-{uuid.uuid4().hex}")
-    return apply_uploads(spark, imports, lines, store)
+    store = BarStore(spark, scratch_path(spark, f"bar-store-{uuid.uuid4().hex}"))
+    return apply_uploads(store, *_uploads(spark, base))
+
+
+def stored_bars(spark: SparkSession, base: str) -> BarStore:
+    """A bar store of all eight timeframes, filled from the one-minute table and its session rollups."""
+    store = BarStore(spark, scratch_path(spark, f"bar-store-{uuid.uuid4().hex}"))
+    bars = minute_bars(spark, base).select(*STORE_COLUMNS)
+    rows = bars.select(F.lit("1m").alias("tf"), "*").unionByName(with_lineage(R.rollup_all_tagged(bars)))
+    store.replace(store.series(), rows)
+    return store
+
+
+def import_store_state(spark: SparkSession, base: str) -> DataFrame:
+    """All eight stored timeframes after every pending upload has been applied."""
+    store = stored_bars(spark, base)
+    apply_uploads(store, *_uploads(spark, base))
+    return store.bars().select("tf", *R.BAR_OUT)
+
+
+def purge_bar_store(spark: SparkSession, base: str) -> DataFrame:
+    """Remove the blocklisted symbols from all eight stored timeframes; rows removed and kept in each."""
+    return purge_store(stored_bars(spark, base), BLOCKED_SYMBOLS)
+
+
+def purge_store(store: BarStore, symbols: list[str]) -> DataFrame:
+    """Remove symbols (exact text) from every timeframe of a store.
+
+    Returns ``tf``, ``rows_removed`` and ``rows_kept``, one row for each of the
+    eight timeframes.  The bars of other symbols are neither read nor rewritten
+    for the removal; only the report counts them.
+    """
+    blocked = F.col("symbol").isin(symbols)
+    before = store.bars().select("tf", blocked.alias("blocked"))
+    store.remove(blocked)
+    counts = before.groupBy("tf").agg(F.count_if("blocked").alias("removed"), F.count_if(~F.col("blocked")).alias("kept"))
+    timeframes = store.spark.createDataFrame([(tf,) for tf in R.TIMEFRAMES], "tf string")
+    none = F.lit(0).cast("bigint")
+    return timeframes.join(counts, "tf", "left").select(
+        "tf", F.coalesce("removed", none).alias("rows_removed"), F.coalesce("kept", none).alias("rows_kept")
+    )
 
 
 def purge_symbols(spark: SparkSession, base: str) -> DataFrame:
@@ -188,9 +214,6 @@ def purge_symbols(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
-CSV_PROFILE_COLUMNS = ["import_id", "guessed_format", "missing_columns", "data_rows", "first_time", "last_time",
-                       "suggested_symbol"]
-
 PURGE_SYMBOLS_SQL = """
 SELECT 'minute_bars' AS table_name, count(*) FILTER (WHERE symbol = '5YESES') AS rows_removed FROM minute_bars
 UNION ALL SELECT 'settings_saves', count(*) FILTER (WHERE upper(trim(symbol)) = '5YESES') FROM settings_saves
