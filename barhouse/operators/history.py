@@ -93,6 +93,8 @@ def _k_at_or_before(buckets: DataFrame, probes: DataFrame, ts_col: str, out: str
 def request_windows(requests: DataFrame, sessions: DataFrame, last_bars: DataFrame) -> DataFrame:
     """Effective window per request after session clamping and the shift past the last bar.
 
+    A session clamps when it isn't for all time, both its dates are given and the
+    start can be read; an end that can't be read leaves the start in force.
     ``last_bars`` holds (symbol, tf, last_ts).  Returns request columns plus
     tf, status, eff_from, eff_to, sess_start, sess_end and cap.
     """
@@ -101,8 +103,9 @@ def request_windows(requests: DataFrame, sessions: DataFrame, last_bars: DataFra
         F.coalesce(F.col("all_time"), F.lit(False)).alias("_all_time"),
         parse_day(F.col("time_start")).alias("_s"),
         parse_day(F.col("time_end")).alias("_e"),
+        ((F.col("time_start") != "") & (F.col("time_end") != "")).alias("_given"),
     )
-    usable = (~F.col("_all_time")) & F.col("_s").isNotNull() & F.col("_e").isNotNull()
+    usable = (~F.col("_all_time")) & F.col("_given") & F.col("_s").isNotNull()
     sess = sess.select(
         "session_id", F.when(usable, F.col("_s")).alias("sess_start"), F.when(usable, F.col("_e")).alias("sess_end")
     )

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 import pytest
 
+from barhouse.operators import history as H
 from barhouse.plans import history, rollups
 from compare import assert_same
 
@@ -62,7 +63,7 @@ def replay(duck_any):
         s = sessions.get(r.session_id) if isinstance(r.session_id, str) else None
         if s is not None and not (pd.notna(s.all_time) and bool(s.all_time)):
             a, b = _day(s.time_start), _day(s.time_end)
-            if a is not None and b is not None:
+            if a is not None and s.time_end:
                 start, end = a, b
         g = by[tf].get(r.symbol)
         last = None if g is None or g.empty else g["ts"].max().to_pydatetime()
@@ -140,3 +141,36 @@ def test_countback_law(spark, folder, duck_any):
     m = got.merge(want, on="request_id")
     assert (m["count"] <= m["countback"]).all()
     assert not any(math.isnan(x) for x in m["count"])
+
+
+@pytest.mark.parametrize(
+    ("time_start", "time_end", "expected"),
+    [
+        ("2024-01-10", "2024-01-20", (datetime(2024, 1, 10), datetime(2024, 1, 20))),
+        ("2024-01-10", "soon", (datetime(2024, 1, 10), None)),
+        ("soon", "2024-01-20", (None, None)),
+        ("2024-01-10", "", (None, None)),
+    ],
+)
+def test_sessions_clamp_by_readable_dates(spark, time_start, time_end, expected):
+    """A made-up store of one bar a day in January, and a request for the whole month."""
+    days = [("X", datetime(2024, 1, day), *[1.0] * 5, 1, day) for day in range(1, 31)]
+    bars = spark.createDataFrame(
+        days, "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume double, import_id long, line_no long"
+    )
+    sessions = spark.createDataFrame(
+        [("s", time_start, time_end, False)], "session_id string, time_start string, time_end string, all_time boolean"
+    )
+    requests = spark.createDataFrame(
+        [(1, "X", "1", 1704067200, 1706659200, None, "s")],
+        "request_id long, symbol string, resolution string, from_ts long, to_ts long, countback long, session_id string",
+    )
+    indexed = H.bars_by_timeframe(bars, ["1m"])
+    buckets = H.bar_buckets(indexed)
+    windows = H.request_windows(requests, sessions, H.last_bar_times(buckets))
+    window = windows.first()
+    assert (window.sess_start, window.sess_end) == expected
+    last = min(filter(None, (expected[1], datetime(2024, 1, 30))))
+    first = max(filter(None, (expected[0], last - timedelta(days=30))))
+    assert (window.eff_from, window.eff_to) == (first, last)
+    assert H.history_rows(windows, buckets, indexed).count() == sum(first <= row[1] <= last for row in days)
