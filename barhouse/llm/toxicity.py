@@ -4,45 +4,55 @@ A bounded sample of labelled documents is the index.  Its terms are all words of
 the examples, and those word beginnings that stand mostly in toxic ones, so that
 inflected and compounded insults count together.  Documents are compared by the
 cosine of their TF-IDF vectors over all their words, each term weighted up by how
-unevenly toxic and other examples use it.  Every example is compared: common terms
-by one matrix product for many documents, the others by their postings.  The votes
-of the nearest examples, weighted by nearness and drawn toward the base rate, are
-the score; the neighbours are its evidence.
+unevenly toxic and other examples use it.
+
+Terms are 64-bit hashes, counted by Spark; the index is a few arrays.  Examples
+that resemble each other stand in blocks.  The largest weights of a block bound
+the cosines of all its examples, and only blocks that can hold one of the nearest
+are compared in full, so the neighbours are exact.  Their votes, weighted by
+nearness and drawn toward the base rate, are turned into a probability that is
+fitted on examples scored by the other ones; the neighbours are its evidence.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TERM = re.compile(r"\w+")
-_STEMS = (4, 5, 8)
+from barhouse.llm.hashing import BYTE_VALUES, span_hashes, text_blocks
+from barhouse.session import temporary_tables
+
+_BEGINNINGS = (4, 5, 8)
 _PRIOR_VOTES = 0.25
 _COMMON = 0.05
-_TOGETHER = 64
+_BLOCK = 64
+_TOGETHER = 256
+_CALIBRATION = 4_000
+_ROUNDING = 1e-5
+_LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 class ToxicityModel(NamedTuple):
-    """Inverted index of labelled examples, and the rate that votes are drawn toward.
+    """Index of labelled examples, and the curve from their votes to a probability.
 
-    Terms are numbered from the most common one; ``common`` holds the first ones'
-    weights per example, ``starts``, ``places`` and ``weights`` the others' postings.
+    ``terms`` are sorted hashes with their ``factors``.  ``columns`` numbers the
+    common ones, whose weights stand in ``common`` (by block, term and example) and
+    whose largest weights per block in ``bounds``; the others have postings from
+    ``starts`` on in ``places`` and ``weights``.
     """
 
-    terms: dict[str, int]
+    terms: np.ndarray
     factors: np.ndarray
     unseen: float
+    columns: np.ndarray
     common: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     places: np.ndarray
     weights: np.ndarray
@@ -50,43 +60,87 @@ class ToxicityModel(NamedTuple):
     toxic: np.ndarray
     base_rate: float
     neighbours: int
-
-
-def _words(text: str | None) -> Counter[str]:
-    return Counter(_TERM.findall((text or "").lower()))
-
-
-def _beginnings(word: str) -> list[str]:
-    """The beginnings of a word, marked by a star."""
-    return [word[:size] + "*" for size in _STEMS if len(word) >= size]
-
-
-def _finder(terms: dict[str, int]) -> Callable[[str], tuple[int, ...]]:
-    """A function that gives the numbers of a word (-1: not in the index) and of its known beginnings."""
-
-    @lru_cache(maxsize=1 << 17)
-    def find(word: str) -> tuple[int, ...]:
-        return terms.get(word, -1), *(terms[b] for b in _beginnings(word) if b in terms)
-
-    return find
-
-
-def _vector(
-    words: Counter[str], find: Callable[[str], tuple[int, ...]], factors: np.ndarray, unseen: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Known terms of a text and their weights in its unit vector, whose length counts all words."""
-    found: dict[int, int] = {}
-    others = []
-    for word, n in words.items():
-        for term in find(word):
-            if term < 0:
-                others.append(n)
-            else:
-                found[term] = found.get(term, 0) + n
-    at = np.fromiter(found, np.int64, len(found))
-    weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * factors[at]
-    rest = (1 + np.log(np.array(others, float))) * unseen
-    return at, weights / math.sqrt((weights @ weights + rest @ rest) or 1)
+    curve: tuple[float, float]
+
+
+def _counted(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, hash) pairs in order, and how often each occurs."""
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    first = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])))[: len(text)])
+    return text[first], hashes[first], np.diff(np.append(first, len(text)))
+
+
+def features(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """For blocks of texts their number, and (text, hash, count) of their words and of the words' beginnings."""
+    for _, data, offsets in text_blocks(texts):
+        letters = _LOWER[data]
+        accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+        letters[accented] += 0x20
+        solid = np.concatenate(([False], _LETTER[data], [False]))
+        edge = np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
+        starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
+        ends = np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
+        text = np.searchsorted(offsets, starts, "right") - 1
+        values = BYTE_VALUES[letters]
+        words = _counted(text, span_hashes(values, starts, ends))
+        long = [np.flatnonzero(ends - starts >= size) for size in _BEGINNINGS]
+        hashes = [~span_hashes(values, starts[at], starts[at] + size) for at, size in zip(long, _BEGINNINGS)]
+        yield len(offsets) - 1, [words, _counted(text[np.concatenate(long)], np.concatenate(hashes))]
+
+
+def _known(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes among the terms, -1 for others."""
+    if not len(terms):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    return np.where(terms[at] == hashes, at, -1)
+
+
+def _vectors(
+    texts: pa.Array, terms: np.ndarray, factors: np.ndarray, unseen: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Known terms of each text and their weights in its unit vector, whose length counts all words."""
+    for count, ((text, hashes, n), (begun, beginnings, m)) in features(texts):
+        at, more = _known(terms, hashes), _known(terms, beginnings)
+        weights = (1 + np.log(n)) * np.where(at >= 0, factors[at] if len(factors) else 0, unseen)
+        squares = np.bincount(text, weights * weights, count)
+        known, found = at >= 0, more >= 0
+        extra = (1 + np.log(m[found])) * (factors[more[found]] if len(factors) else 0)
+        squares += np.bincount(begun[found], extra * extra, count)
+        owner = np.concatenate((text[known], begun[found]))
+        order = np.argsort(owner, kind="stable")
+        at, weights = np.concatenate((at[known], more[found]))[order], np.concatenate((weights[known], extra))[order]
+        weights /= np.sqrt(np.maximum(squares, 1e-300))[owner[order]]
+        bounds = np.searchsorted(owner[order], np.arange(count + 1)).tolist()
+        yield from ((at[a:b], weights[a:b].astype(np.float32)) for a, b in zip(bounds[:-1], bounds[1:]))
+
+
+def _term_table(sample: DataFrame) -> pa.Table:
+    """How many examples and toxic examples hold each term: (term, n, n_toxic)."""
+
+    def termed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic, row = batch.column("toxic").to_numpy(), 0
+            for count, groups in features(batch.column("text")):
+                for beginning, (text, hashes, _) in zip((False, True), groups):
+                    terms, which = np.unique(hashes, return_inverse=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(terms.view(np.int64)),
+                            pa.array(np.full(len(terms), beginning)),
+                            pa.array(np.bincount(which, minlength=len(terms))),
+                            pa.array(np.bincount(which, toxic[row + text], len(terms)).astype(np.int64)),
+                        ],
+                        ["term", "beginning", "n", "n_toxic"],
+                    )
+                row += count
+
+    counts = sample.select("text", "toxic").mapInArrow(termed, "term long, beginning boolean, n long, n_toxic long")
+    counts = counts.groupBy("term", "beginning").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    telling = ~F.col("beginning") | ((F.col("n_toxic") >= 3) & (2 * F.col("n_toxic") > F.col("n")))
+    return counts.where(telling).select("term", F.col("n").cast("int"), F.col("n_toxic").cast("int")).toArrow()
 
 
 def fit(
@@ -107,113 +161,188 @@ def fit(
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, examples / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    with temporary_tables(documents.sparkSession) as keep:
+        sample = keep(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
+        table = _term_table(sample)
+        counts = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+        model = _index(sample, table, counts.n, (counts.toxic or 0) / max(1, counts.n), neighbours)
+        return model._replace(curve=_calibrate(sample, model))
+
+
+def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbours: int) -> ToxicityModel:
+    terms, n, n_toxic = (table.column(name).to_numpy() for name in ("term", "n", "n_toxic"))
+    order = np.argsort(terms.view(np.uint64))
+    terms, n, n_toxic = terms.view(np.uint64)[order], n[order], n_toxic[order]
+    excess = np.abs(n_toxic - n * base) / np.sqrt(np.maximum(n * base * (1 - base), 1e-9))
+    factors = ((np.log((1 + count) / (1 + n)) + 1) * (1 + excess)).astype(np.float32)
+    unseen = float(np.log(1 + count) + 1)
+    columns = np.full(len(terms), -1, np.int32)
+    columns[n >= _COMMON * count] = np.arange((n >= _COMMON * count).sum())
+    shared = sample.sparkSession.sparkContext.broadcast((terms, factors, unseen))
 
-    def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_words(text) for text in batch.column("text").to_pylist()]
-            words = pa.array([" ".join(f) for f in found], pa.string())
-            counts = pa.array([np.fromiter(f.values(), np.int32, len(f)).tobytes() for f in found], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), words, counts], ["doc_id", "toxic", "words", "counts"]
-            )
+            vectors = list(_vectors(batch.column("text"), *shared.value))
+            at = pa.array([v[0].astype(np.int32).tobytes() for v in vectors], pa.binary())
+            weights = pa.array([v[1].tobytes() for v in vectors], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), at, weights], ["doc_id", "toxic", "at", "weights"])
 
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
-    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, words string, counts binary"
-    rows = sample.select("doc_id", "toxic", "text").mapInArrow(worded, schema).toArrow()
-    rows = rows.take(pc.sort_indices(rows, [(name, "ascending") for name in ("doc_id", "words", "counts")]))
-    return _index(rows, neighbours)
-
-
-def _index(rows: pa.Table, neighbours: int) -> ToxicityModel:
-    """The index of examples (doc_id, toxic, words joined by blanks, their counts as 32-bit numbers)."""
-    toxic = rows.column("toxic").to_numpy().astype(float)
-    count, base = len(toxic), float(toxic.mean()) if len(toxic) else 0.0
-    used: tuple[Counter[str], Counter[str]] = Counter(), Counter()
-    for words, is_toxic in zip(rows.column("words"), toxic):
-        names = words.as_py().split()
-        used[int(is_toxic)].update(names)
-        used[int(is_toxic)].update({b for name in names for b in _beginnings(name)})
-    both = used[0] + used[1]
-    kept = [t for t in both if t[-1] != "*" or used[1][t] >= 3 and 2 * used[1][t] > both[t]]
-    kept.sort(key=lambda t: (-both[t], t))
-    terms = {term: i for i, term in enumerate(kept)}
-    n, n_toxic = (np.array([c[t] for t in kept], float) for c in (both, used[1]))
-    del used, both, kept
-    excess = np.abs(n_toxic - n * base) / np.sqrt(np.maximum(n * base * (1 - base), 1e-9))
-    factors = (np.log((1 + count) / (1 + n)) + 1) * (1 + excess)
-    unseen = math.log(1 + count) + 1
-
-    find, vectors = _finder(terms), []
-    for words, counts in zip(rows.column("words"), rows.column("counts")):
-        found = Counter(dict(zip(words.as_py().split(), np.frombuffer(counts.as_py(), np.int32).tolist())))
-        at, weights = _vector(found, find, factors, unseen)
-        vectors.append((at.astype(np.int32), weights.astype(np.float32)))
-    sizes = [len(at) for at, _ in vectors]
-    at = np.concatenate([np.zeros(0, np.int32), *(v[0] for v in vectors)])
-    weights = np.concatenate([np.zeros(0, np.float32), *(v[1] for v in vectors)])
-    places = np.repeat(np.arange(count, dtype=np.int32), sizes)
-    wide = int((n >= _COMMON * count).sum())
-    common = np.zeros((wide, count), np.float32)
-    common[at[at < wide], places[at < wide]] = weights[at < wide]
-    order = np.argsort(at, kind="stable")[int((at < wide).sum()) :]
-    starts = np.concatenate(([0], np.cumsum(np.bincount(at[order] - wide, minlength=len(terms) - wide))))
-    ids = rows.column("doc_id").to_pylist()
+    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, at binary, weights binary"
+    rows = sample.select("doc_id", "toxic", "text").mapInArrow(weighted, schema).toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "at", "weights")])
+    shared.destroy()
+    vectors = [
+        (np.frombuffer(at.as_py(), np.int32), np.frombuffer(weights.as_py(), np.float32))
+        for at, weights in zip(rows["at"], rows["weights"])
+    ]
+    wide = int(columns.max(initial=-1)) + 1
+    common = np.zeros((wide, -(-count // _BLOCK) * _BLOCK), np.float32)
+    for place, (at, weights) in enumerate(vectors):
+        common[columns[at[columns[at] >= 0]], place] = weights[columns[at] >= 0]
+    order = _alike_together(common[:, :count])
+    common[:, :count] = common[:, order]
+
+    vectors = [vectors[i] for i in order]
+    kept = [columns[at] < 0 for at, _ in vectors]
+    at = np.concatenate([np.zeros(0, np.int32), *(v[0][k] for v, k in zip(vectors, kept))])
+    weights = np.concatenate([np.zeros(0, np.float32), *(v[1][k] for v, k in zip(vectors, kept))])
+    places = np.repeat(np.arange(count, dtype=np.int32), [k.sum() for k in kept])
+    del vectors, kept
+    by_term = np.argsort(at, kind="stable")
+    starts = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(terms)))))
+    blocks = np.ascontiguousarray(common.reshape(wide, -(-count // _BLOCK), _BLOCK).transpose(1, 0, 2))
+    bounds = np.ascontiguousarray(blocks.max(axis=2).T)
+    ids = rows["doc_id"].take(pa.array(order)).to_pylist()
+    toxic = rows["toxic"].to_numpy()[order].astype(float)
     return ToxicityModel(
-        terms, factors, unseen, common, starts, places[order], weights[order], ids, toxic, base, neighbours
+        terms, factors, unseen, columns, blocks, bounds, starts, places[by_term], weights[by_term], ids, toxic, base,
+        neighbours, (1.0, 0.0),
     )
 
 
+def _alike_together(common: np.ndarray) -> np.ndarray:
+    """An order of examples in which those with similar common terms, such as one language, are neighbours."""
+    count = common.shape[1]
+    centres = common[:, :: max(1, count // _BLOCK)]
+    nearest = [np.argmax(centres.T @ common[:, at : at + 1024], axis=0) for at in range(0, count, 1024)] if len(common) else []
+    return np.argsort(np.concatenate([np.zeros(0, int), *nearest]), kind="stable") if nearest else np.arange(count)
+
+
 def nearest_examples(
-    model: ToxicityModel, vectors: list[tuple[np.ndarray, np.ndarray]]
+    model: ToxicityModel, vectors: list[tuple[np.ndarray, np.ndarray]], own: list | None = None
 ) -> Iterator[list[tuple[float, int]]]:
-    """For each vector the nearest examples as (cosine, place), nearest first, ties to the first place."""
-    wide, count = model.common.shape
-    dense = np.zeros((len(vectors), wide), np.float32)
-    for row, (at, weights) in zip(dense, vectors):
-        row[at[at < wide]] = weights[at < wide]
-    for cosines, (at, weights) in zip(dense @ model.common, vectors):
-        rare = at >= wide
-        first, last = model.starts[at[rare] - wide], model.starts[at[rare] - wide + 1]
-        sizes = last - first
-        posts = np.repeat(last - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        shares = model.weights[posts] * np.repeat(weights[rare], sizes)
-        cosines = np.round(cosines + np.bincount(model.places[posts], shares, count), 6)
-        least = np.partition(cosines, -model.neighbours)[-model.neighbours] if count > model.neighbours else 0
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.argsort(-cosines[near], kind="stable")][: model.neighbours]
-        yield list(zip(cosines[near].tolist(), near.tolist()))
-
-
-def _score(model: ToxicityModel, near: list[tuple[float, int]]) -> float:
-    """Probability that a document with these nearest examples is toxic."""
+    """For each vector the nearest examples as (cosine, place), nearest first, ties to the first place.
+
+    ``own`` names for each vector the example that doesn't count, as it is the text itself.
+    """
+    blocks, wide, _ = model.common.shape
+    if not blocks:
+        yield from ([] for _ in vectors)
+        return
+    size = blocks * _BLOCK
+    dense, rare = np.zeros((len(vectors), wide), np.float32), np.zeros((len(vectors), size), np.float32)
+    for row, (at, weights) in enumerate(vectors):
+        column = model.columns[at]
+        dense[row, column[column >= 0]] = weights[column >= 0]
+        at, weights = at[column < 0], weights[column < 0]
+        sizes = model.starts[at + 1] - model.starts[at]
+        posts = np.repeat(model.starts[at + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        rare[row] = np.bincount(model.places[posts], model.weights[posts] * np.repeat(weights, sizes), size)
+    rare = rare.reshape(len(vectors), blocks, _BLOCK)
+    bounds = dense @ model.bounds + rare.max(axis=2) + _ROUNDING
+    cosines = np.zeros_like(rare)
+    wanted, least = min(model.neighbours + 1, _BLOCK), np.zeros(len(vectors), np.float32)
+
+    def compare(rows: np.ndarray, block: int) -> None:
+        found = dense[rows] @ model.common[block] + rare[rows, block]
+        cosines[rows, block] = found
+        least[rows] = np.maximum(least[rows], np.partition(found, -wanted, axis=1)[:, -wanted])
+
+    best = bounds.argmax(axis=1)
+    for block in np.unique(best).tolist():
+        compare(np.flatnonzero(best == block), block)
+    for block in np.argsort(-bounds.max(axis=0), kind="stable").tolist():
+        rows = np.flatnonzero((bounds[:, block] >= least) & (best != block))
+        if len(rows):
+            compare(rows, block)
+    cosines = cosines.reshape(len(vectors), size)
+    for row, enough in enumerate(least):
+        places = np.flatnonzero((cosines[row] >= enough - _ROUNDING) & (cosines[row] > 0))
+        if own is not None:
+            places = np.setdiff1d(places, own[row])
+        near = np.round(cosines[row, places].astype(float), 6)
+        order = np.argsort(-near, kind="stable")[: model.neighbours]
+        yield list(zip(near[order].tolist(), places[order].tolist()))
+
+
+def _vote(model: ToxicityModel, near: list[tuple[float, int]]) -> float:
+    """Toxic share of the nearest examples, drawn toward the base rate."""
     votes = np.array([cosine for cosine, _ in near])
     toxic = model.toxic[[place for _, place in near]] if near else votes
     return float((votes @ toxic + _PRIOR_VOTES * model.base_rate) / (votes.sum() + _PRIOR_VOTES))
 
 
+def _log_odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, float]:
+    """Slope and shift from the log odds of votes to those of being toxic, fitted on examples scored without themselves."""
+    if not 0 < model.base_rate < 1:
+        return 1.0, 0.0
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, places = shared.value, {}
+        for place, name in enumerate(model.ids):
+            places.setdefault(name, []).append(place)
+        for batch in batches:
+            own = [places[name] for name in batch.column("doc_id").to_pylist()]
+            near = _near_texts(model, batch.column("text"), own)
+            yield pa.RecordBatch.from_arrays([pa.array([_vote(model, n) for n in near]), batch.column("toxic").cast(pa.int32())], ["vote", "toxic"])
+
+    share = min(1.0, _CALIBRATION / len(model.ids))
+    part = sample.where(F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = part.repartition("doc_id").mapInArrow(voted, "vote double, toxic int").toArrow()
+    shared.destroy()
+    odds, toxic = _log_odds(rows["vote"].to_numpy()), rows["toxic"].to_numpy().astype(float)
+    inputs, curve = np.stack((odds, np.ones(len(odds)))), np.array([1.0, 0.0])
+    for _ in range(30):  # Newton steps of a logistic regression that holds the curve near the votes themselves
+        chance = 1 / (1 + np.exp(-(curve @ inputs)))
+        slope = inputs @ (toxic - chance) - (curve - (1.0, 0.0))
+        curve = curve + np.linalg.solve((inputs * chance * (1 - chance)) @ inputs.T + np.eye(2), slope)
+    return float(max(curve[0], 0.1)), float(curve[1])
+
+
+def _near_texts(model: ToxicityModel, texts: pa.Array, own: list | None = None) -> Iterator[list[tuple[float, int]]]:
+    for start in range(0, len(texts), _TOGETHER):
+        vectors = list(_vectors(texts.slice(start, _TOGETHER), model.terms, model.factors, model.unseen))
+        yield from nearest_examples(model, vectors, own and own[start : start + _TOGETHER])
+
+
 def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Score whole texts: (``row``, ``score``, ``evidence``) per input row.
 
     ``row`` is the input row with all its columns; ``score`` is 0 to 1;
     ``evidence`` lists the three nearest examples as <id, cosine, toxic>.  Null
-    and empty texts and texts that share no word with any example get the toxic
-    share of all examples.
+    and empty texts and texts that share no word with any example get the score
+    that belongs to the toxic share of all examples.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        find = _finder(model.terms)
+        kind = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            scores, evidence = [], []
-            for start in range(0, len(batch), _TOGETHER):
-                texts = batch.column("text").slice(start, _TOGETHER)
-                vectors = [_vector(_words(text.as_py()), find, model.factors, model.unseen) for text in texts]
-                for near in nearest_examples(model, vectors):
-                    scores.append(_score(model, near))
-                    evidence.append([{"id": str(model.ids[i]), "cosine": c, "toxic": int(model.toxic[i])} for c, i in near[:3]])
-            kind = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
+            votes, evidence = [], []
+            for near in _near_texts(model, batch.column("text")):
+                votes.append(_vote(model, near))
+                evidence.append([{"id": str(model.ids[i]), "cosine": c, "toxic": int(model.toxic[i])} for c, i in near[:3]])
+            slope, shift = model.curve
+            scores = 1 / (1 + np.exp(-(slope * _log_odds(np.array(votes, float)) + shift)))
+            scores = scores if 0 < model.base_rate < 1 else np.full(len(votes), model.base_rate)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["row", "score", "evidence"]
             )
