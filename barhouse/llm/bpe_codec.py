@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PART_CHARS = 50_000
+_LONG_SPACE = regex.compile(r"\s{50000,}")
 
 
 @lru_cache(maxsize=4)
@@ -51,6 +53,18 @@ def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     """Ids of a whole text without special tokens; lone surrogates cannot occur in Spark strings."""
     if text is None or len(text) <= _PART_CHARS:
         return encoding.encode_ordinary(text or "")
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # One match of the split pattern, without the last character if more text follows: that one belongs to the next
+        # match.  The library's splitter would run out of stack on it.
+        end = space.end() - (space.end() < len(text))
+        ids += _ordinary(encoding, text[at : space.start()])
+        ids += encoding._encode_single_piece(text[space.start() : end].encode())
+        at = end
+    return ids + _ordinary(encoding, text[at:])
+
+
+def _ordinary(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return [i for part in safe_parts(text) for i in encoding.encode_ordinary(part)]
 
 

@@ -85,8 +85,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets."""
-    key = spark.conf.get("spark.barhouse.surrogateKey", "barhouse")
-    replaced = surrogates.pseudonymise(read_table(spark, base, "documents"), key)
+    replaced = surrogates.pseudonymise(read_table(spark, base, "documents"), surrogates.session_key(spark))
     return replaced.select("row.doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
 
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Given names by script and gender; a name is replaced by another of its own list.
@@ -70,6 +71,20 @@ _HINT = re.compile(rf"\d\.?\d|@|[:=]|AKIA|ASIA|ghp_|sk_live_|xox[bp]-|\b(?:{_TIT
 _NAME = re.compile(rf"\b{_CAPITAL}[^\W\d_]+\b")
 
 
+_PIECE = 64
+_KEY_SETTING = "spark.barhouse.surrogateKey"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The secret of the setting ``spark.barhouse.surrogateKey``; without one, a random secret for this session.
+
+    Whoever knows the secret can restore the originals, so there is no fixed default.
+    """
+    if spark.conf.get(_KEY_SETTING, None) is None:
+        spark.conf.set(_KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(_KEY_SETTING)
+
+
 class Keyed(NamedTuple):
     """A permutation of texts that keeps each character's class, fixed by a secret key."""
 
@@ -101,7 +116,17 @@ class Keyed(NamedTuple):
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=32).digest(), "big")
 
     def text(self, text: str, classes: list[str], tweak: str) -> str:
-        """Permute a text whose characters stand in the given classes."""
+        """Permute a text whose characters stand in the given classes.
+
+        Long texts are permuted in pieces, each by a key that depends on the text before it.
+        """
+        if len(text) > _PIECE:
+            made, before = [], ""
+            for at in range(0, len(text), _PIECE):
+                piece = text[at : at + _PIECE]
+                made.append(self.text(piece, classes[at : at + _PIECE], f"{tweak}\0{before}"))
+                before = hashlib.blake2b(f"{before}{piece}".encode(), key=self.key, digest_size=16).hexdigest()
+            return "".join(made)
         middle, sizes = len(text) // 2, [1, 1]
         value = 0
         for i, (char, group) in enumerate(zip(text, classes)):
