@@ -30,8 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def protect_people(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The same documents with surrogates for personal data and secrets."""
-    key = spark.conf.get("spark.barhouse.surrogateKey", "barhouse")
-    replaced = surrogates.pseudonymise(docs, key).select("row.*", "text")
+    replaced = surrogates.pseudonymise(docs, surrogates.session_key(spark)).select("row.*", "text")
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
