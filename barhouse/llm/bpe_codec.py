@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -21,8 +22,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.llm.memory import release_memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PART_CHARS = 50_000
+_ROWS = 1000
 _LONG_SPACE = regex.compile(r"\s{50000,}")
 
 
@@ -74,9 +78,10 @@ def _rank_file(path: str) -> str:
 
 
 def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     encoding = load_encoding(_rank_file(path), pattern)
     names = [str(i) for i in range(encoding.n_vocab)]
-    for batch in batches:
+    for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, len(whole), _ROWS)):
         counts, id_digests, digests, id_lists, decoded = [], [], [], [], []
         for text in batch.column(1):
             ids = encode(encoding, text.as_py())
@@ -84,7 +89,7 @@ def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: tup
             counts.append(len(ids))
             id_digests.append(hashlib.sha256(",".join([names[i] for i in ids]).encode()).hexdigest())
             digests.append(hashlib.sha256(raw).hexdigest())
-            id_lists.append(ids if "ids" in keep else None)
+            id_lists.append(np.array(ids, np.int32) if "ids" in keep else None)
             decoded.append(raw if "decoded" in keep else None)
         columns = {
             "n_tokens": pa.array(counts, pa.int64()),

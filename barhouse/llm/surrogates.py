@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.llm.memory import release_memory
+
 # Given names by script and gender; a name is replaced by another of its own list.
 GIVEN_NAMES = {
     "latin female": "Alice Anna Carla Clara Elena Emma Eva Julia Laura Lena Maria Marie Martha Nina Paula Sara Sofia Susan",
@@ -298,6 +300,7 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             texts, entities = [], []
             for value in batch.column("text"):

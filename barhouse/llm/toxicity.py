@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.hashing import BYTE_VALUES, span_hashes, text_blocks
+from barhouse.llm.memory import release_memory
 from barhouse.session import temporary_tables
 
 _BEGINNINGS = (4, 5, 8)
@@ -346,6 +347,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["row", "score", "evidence"]
             )
+        release_memory()
 
     rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
