@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ _BEGINNINGS = (4, 5, 8)
 _PRIOR_VOTES = 0.25
 _COMMON = 0.05
 _BLOCK = 64
-_TOGETHER = 256
+_TOGETHER = 128
 _CALIBRATION = 4_000
+_ROWS = 1_000
 _ROUNDING = 1e-5
 _LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -43,8 +45,9 @@ class ToxicityModel(NamedTuple):
     """Index of labelled examples, and the curve from their votes to a probability.
 
     ``terms`` are sorted hashes with their ``factors``.  ``columns`` numbers the
-    common ones, whose weights stand in ``common`` (by block, term and example) and
-    whose largest weights per block in ``bounds``; the others have postings from
+    common ones.  Their weights stand block by block, from ``blocks`` on, in
+    ``common``, at ``spots`` of a table of columns and examples, and the largest
+    ones of each block in ``bounds``.  The other terms have postings from
     ``starts`` on in ``places`` and ``weights``.
     """
 
@@ -52,8 +55,10 @@ class ToxicityModel(NamedTuple):
     factors: np.ndarray
     unseen: float
     columns: np.ndarray
-    common: np.ndarray
     bounds: np.ndarray
+    blocks: np.ndarray
+    spots: np.ndarray
+    common: np.ndarray
     starts: np.ndarray
     places: np.ndarray
     weights: np.ndarray
@@ -166,6 +171,7 @@ def fit(
         sample = keep(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
         table = _term_table(sample)
         counts = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+        release_memory()
         model = _index(sample, table, counts.n, (counts.toxic or 0) / max(1, counts.n), neighbours)
         return model._replace(curve=_calibrate(sample, model))
 
@@ -193,41 +199,68 @@ def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbou
     rows = sample.select("doc_id", "toxic", "text").mapInArrow(weighted, schema).toArrow()
     rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "at", "weights")])
     shared.destroy()
-    vectors = [
-        (np.frombuffer(at.as_py(), np.int32), np.frombuffer(weights.as_py(), np.float32))
-        for at, weights in zip(rows["at"], rows["weights"])
-    ]
-    wide = int(columns.max(initial=-1)) + 1
-    common = np.zeros((wide, -(-count // _BLOCK) * _BLOCK), np.float32)
-    for place, (at, weights) in enumerate(vectors):
-        common[columns[at[columns[at] >= 0]], place] = weights[columns[at] >= 0]
-    order = _alike_together(common[:, :count])
-    common[:, :count] = common[:, order]
-
-    vectors = [vectors[i] for i in order]
-    kept = [columns[at] < 0 for at, _ in vectors]
-    at = np.concatenate([np.zeros(0, np.int32), *(v[0][k] for v, k in zip(vectors, kept))])
-    weights = np.concatenate([np.zeros(0, np.float32), *(v[1][k] for v, k in zip(vectors, kept))])
-    places = np.repeat(np.arange(count, dtype=np.int32), [k.sum() for k in kept])
-    del vectors, kept
-    by_term = np.argsort(at, kind="stable")
-    starts = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(terms)))))
-    blocks = np.ascontiguousarray(common.reshape(wide, -(-count // _BLOCK), _BLOCK).transpose(1, 0, 2))
-    bounds = np.ascontiguousarray(blocks.max(axis=2).T)
-    ids = rows["doc_id"].take(pa.array(order)).to_pylist()
-    toxic = rows["toxic"].to_numpy()[order].astype(float)
+    sizes, at, weights = _joined(rows, "at", np.int32), _values(rows, "at", np.int32), _values(rows, "weights", np.float32)
+    places = np.repeat(np.arange(count, dtype=np.int32), sizes)
+    column = columns[at]
+    wide, usual = int(columns.max(initial=-1)) + 1, column >= 0
+    order = _alike_together(count, wide, places[usual], column[usual], weights[usual])
+    places = np.argsort(order).astype(np.int32)[places]
+
+    blocks, block = -(-count // _BLOCK), places[usual] // _BLOCK
+    bounds = np.zeros((wide, blocks), np.float32)
+    np.maximum.at(bounds, (column[usual], block), weights[usual])
+    by_block = np.argsort(block, kind="stable")
+    spots = (column[usual] * _BLOCK + places[usual] % _BLOCK)[by_block]
+    by_term = np.flatnonzero(~usual)
+    by_term = by_term[np.argsort(at[by_term], kind="stable")]
+
+    def from_zero(numbers: np.ndarray, size: int) -> np.ndarray:
+        return np.concatenate(([0], np.cumsum(np.bincount(numbers, minlength=size))))
+
     return ToxicityModel(
-        terms, factors, unseen, columns, blocks, bounds, starts, places[by_term], weights[by_term], ids, toxic, base,
-        neighbours, (1.0, 0.0),
+        terms=terms,
+        factors=factors,
+        unseen=unseen,
+        columns=columns,
+        bounds=bounds,
+        blocks=from_zero(block, blocks),
+        spots=spots,
+        common=weights[usual][by_block],
+        starts=from_zero(at[by_term], len(terms)),
+        places=places[by_term],
+        weights=weights[by_term],
+        ids=rows["doc_id"].take(pa.array(order)).to_pylist(),
+        toxic=rows["toxic"].to_numpy()[order].astype(float),
+        base_rate=base,
+        neighbours=neighbours,
+        curve=(1.0, 0.0),
     )
 
 
-def _alike_together(common: np.ndarray) -> np.ndarray:
+def _values(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers of all rows of a binary column, one after the other."""
+    return np.frombuffer(b"".join(value.as_buffer() for value in rows[name]), kind)
+
+
+def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """How many numbers each row of a binary column holds."""
+    return pc.binary_length(rows[name]).to_numpy() // np.dtype(kind).itemsize
+
+
+def _alike_together(count: int, wide: int, places: np.ndarray, column: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """An order of examples in which those with similar common terms, such as one language, are neighbours."""
-    count = common.shape[1]
-    centres = common[:, :: max(1, count // _BLOCK)]
-    nearest = [np.argmax(centres.T @ common[:, at : at + 1024], axis=0) for at in range(0, count, 1024)] if len(common) else []
-    return np.argsort(np.concatenate([np.zeros(0, int), *nearest]), kind="stable") if nearest else np.arange(count)
+    chosen = np.full(count, -1)
+    chosen[:: max(1, count // _BLOCK)] = np.arange(len(chosen[:: max(1, count // _BLOCK)]))
+    centre = chosen[places] >= 0
+    centres = np.zeros((wide, chosen.max(initial=0) + 1), np.float32)
+    centres[column[centre], chosen[places[centre]]] = weights[centre]
+    nearest = np.zeros(count, np.int64)
+    edges = np.searchsorted(places, range(0, count + 1024, 1024))
+    for first, (low, high) in zip(range(0, count, 1024), zip(edges[:-1], edges[1:])):
+        part = np.zeros((min(1024, count - first), wide), np.float32)
+        part[places[low:high] - first, column[low:high]] = weights[low:high]
+        nearest[first : first + 1024] = (part @ centres).argmax(axis=1)
+    return np.argsort(nearest, kind="stable")
 
 
 def nearest_examples(
@@ -237,7 +270,7 @@ def nearest_examples(
 
     ``own`` names for each vector the example that doesn't count, as it is the text itself.
     """
-    blocks, wide, _ = model.common.shape
+    wide, blocks = model.bounds.shape
     if not blocks:
         yield from ([] for _ in vectors)
         return
@@ -255,8 +288,13 @@ def nearest_examples(
     cosines = np.zeros_like(rare)
     wanted, least = min(model.neighbours + 1, _BLOCK), np.zeros(len(vectors), np.float32)
 
+    table = np.zeros(wide * _BLOCK, np.float32)
+
     def compare(rows: np.ndarray, block: int) -> None:
-        found = dense[rows] @ model.common[block] + rare[rows, block]
+        entries = slice(model.blocks[block], model.blocks[block + 1])
+        table[model.spots[entries]] = model.common[entries]
+        found = dense[rows] @ table.reshape(wide, _BLOCK) + rare[rows, block]
+        table[model.spots[entries]] = 0
         cosines[rows, block] = found
         least[rows] = np.maximum(least[rows], np.partition(found, -wanted, axis=1)[:, -wanted])
 
@@ -332,13 +370,14 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
     that belongs to the toxic share of all examples.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    release_memory()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         kind = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, len(whole), _ROWS)):
             votes, evidence = [], []
-            for near in _near_texts(model, batch.column("text")):
+            for near in _near_texts(model, batch.column("row").field(text_col)):
                 votes.append(_vote(model, near))
                 evidence.append([{"id": str(model.ids[i]), "cosine": c, "toxic": int(model.toxic[i])} for c, i in near[:3]])
             slope, shift = model.curve
@@ -349,7 +388,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
             )
         release_memory()
 
-    rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    rows = documents.select(F.struct("*").alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(
         scored, f"row {kind}, score double, evidence array<struct<id:string,cosine:double,toxic:int>>"
