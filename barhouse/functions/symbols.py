@@ -17,6 +17,12 @@ DEFAULT_SESSION = "24x7"
 DEFAULT_TIMEZONE = "Etc/UTC"
 DEFAULT_PRICESCALE = 100000
 DEFAULT_LOGO = "./logos/default.png"
+# Logos of instruments that need no settings.
+BUILT_IN_LOGOS = {
+    "XAUUSD": "./logos/gold.svg",
+    "XAGUSD": "./logos/silver.svg",
+    "BTCUSD": "./logos/XTVCBTC.svg",
+}
 DESCRIPTION_SUFFIX = " - Local"
 
 # Symbol removed from every table by the purge job.

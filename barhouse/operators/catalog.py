@@ -133,6 +133,14 @@ def symbol_info(raw_symbols: DataFrame, bars: DataFrame, settings: DataFrame) ->
     )
 
 
+def chart_logos(records: DataFrame) -> DataFrame:
+    """The logo shown for each found symbol record: its own, else the built-in one of known instruments."""
+    known = F.create_map(*(F.lit(text) for pair in S.BUILT_IN_LOGOS.items() for text in pair))
+    own = F.when(~F.col("symbol_logo").isin("", S.DEFAULT_LOGO), F.col("symbol_logo"))
+    logo = F.coalesce(own, F.try_element_at(known, F.col("symbol")), F.lit(S.DEFAULT_LOGO))
+    return records.where("found").select("raw_symbol", "symbol", logo.alias("logo"))
+
+
 def symbol_classify(bars: DataFrame) -> DataFrame:
     symbols = bars.select("symbol").distinct()
     attrs = S.classify(F.col("symbol"))

@@ -29,12 +29,12 @@ from barhouse.operators.positions import numbered_bars
 CHUNK = 4096
 
 
-def _by_chunk() -> Window:
+def by_chunk() -> Window:
     return Window.partitionBy("symbol", "_chunk").orderBy("n")
 
 
 def _frame(n: int) -> Window:
-    return _by_chunk().rowsBetween(-(n - 1), 0)
+    return by_chunk().rowsBetween(-(n - 1), 0)
 
 
 def numbered(bars: DataFrame, tf: str = "1h") -> DataFrame:
@@ -57,7 +57,7 @@ def series(bars: DataFrame, tf: str = "1h") -> DataFrame:
 def bar_change(bars: DataFrame, tf: str = "1h") -> DataFrame:
     """Close against the previous bar of the same symbol (whatever the gap), change and percent change."""
     s = chunked(numbered(bars, tf), 1)
-    prev = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
+    prev = F.when(F.col("n") > 1, F.lag("close", 1).over(by_chunk()))
     t = s.select("symbol", "ts", "_halo", "close", prev.alias("prev_close"))
     change = F.col("close") - F.col("prev_close")
     t = t.select(
@@ -80,10 +80,6 @@ def chunked(s: DataFrame, halo: int) -> DataFrame:
     return base.unionByName(copies)
 
 
-def _real(df: DataFrame) -> DataFrame:
-    return df.where(~F.col("_halo"))
-
-
 def _after(n: int, value: Column) -> Column:
     return F.when(F.col("n") >= n, value)
 
@@ -155,7 +151,7 @@ def stochastic(s: DataFrame, n: int = 14, smooth: int = 3) -> DataFrame:
 
 def momentum(s: DataFrame, n: int = 10) -> DataFrame:
     s = chunked(s, n)
-    prev = F.lag("close", n).over(_by_chunk())
+    prev = F.lag("close", n).over(by_chunk())
     t = s.select(
         "symbol", "ts", "_halo",
         (F.col("close") - prev).alias("momentum"),
@@ -166,7 +162,7 @@ def momentum(s: DataFrame, n: int = 10) -> DataFrame:
 
 def true_range(s: DataFrame) -> DataFrame:
     """Adds ``true_range``; ``s`` must be chunked with a halo of at least one bar."""
-    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
+    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(by_chunk()))
     h, l = F.col("high"), F.col("low")
     return s.withColumn("true_range", F.greatest(h - l, F.abs(h - pc), F.abs(l - pc)))
 
@@ -180,7 +176,7 @@ def atr(s: DataFrame, n: int = 14) -> DataFrame:
 def _running(t: DataFrame, cols: list[str]) -> DataFrame:
     """Running sums of ``cols`` from each symbol's first bar: inside the chunk plus earlier chunks' totals."""
     own = t.where(~F.col("_halo"))
-    inside = _by_chunk().rowsBetween(Window.unboundedPreceding, 0)
+    inside = by_chunk().rowsBetween(Window.unboundedPreceding, 0)
     own = own.select("symbol", "ts", "_chunk", *cols, *[F.sum(c).over(inside).alias(f"_in{c}") for c in cols])
     totals = own.groupBy("symbol", "_chunk").agg(*[F.sum(c).alias(f"_t{c}") for c in cols])
     earlier = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -194,7 +190,7 @@ def _running(t: DataFrame, cols: list[str]) -> DataFrame:
 
 def volume_flow(s: DataFrame) -> DataFrame:
     s = chunked(s, 1)
-    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(_by_chunk()))
+    pc = F.when(F.col("n") > 1, F.lag("close", 1).over(by_chunk()))
     c, h, l, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume")
     obv_step = F.when(pc.isNull(), F.lit(0.0)).when(c > pc, v).when(c < pc, -v).otherwise(F.lit(0.0))
     pvt_step = F.when(pc.isNull() | (pc == 0), F.lit(0.0)).otherwise(v * (c - pc) / pc)
@@ -223,10 +219,48 @@ def cci(s: DataFrame, n: int = 20) -> DataFrame:
     return _out(t, ["cci"])
 
 
+def aroon(s: DataFrame, n: int = 14) -> DataFrame:
+    """How recent the highest high and the lowest low of this bar and the ``n`` before it are, in percent."""
+    s = chunked(s, n)
+    w = _frame(n + 1)
+    high, low = F.max(F.struct("high", "n")).over(w)["n"], -F.min(F.struct("low", (-F.col("n")).alias("n"))).over(w)["n"]
+    share = {"up": 100 * (n - (F.col("n") - high)) / n, "down": 100 * (n - (F.col("n") - low)) / n}
+    return _out(s.select("symbol", "ts", "_halo", *(_after(n + 1, v).alias(k) for k, v in share.items())), list(share))
+
+
+def chaikin_money_flow(s: DataFrame, n: int = 20) -> DataFrame:
+    """Volume weighted by where closes lie between low and high, over the volume of the last ``n`` bars."""
+    s = chunked(s, n - 1)
+    w = _frame(n)
+    high, low, close = F.col("high"), F.col("low"), F.col("close")
+    flow = F.when(high == low, F.lit(0.0)).otherwise(F.col("volume") * ((close - low) - (high - close)) / (high - low))
+    t = s.withColumn("flow", flow)
+    cmf = _after(n, _nonzero_div(F.sum("flow").over(w), F.sum("volume").over(w)))
+    return _out(t.select("symbol", "ts", "_halo", cmf.alias("cmf")), ["cmf"])
+
+
+def ease_of_movement(s: DataFrame, n: int = 14) -> DataFrame:
+    """Mean over ``n`` bars of the middle price's move times the bar's range, per 10,000th of its volume."""
+    s = chunked(s, n)
+    t = s.withColumn("mid", (F.col("high") + F.col("low")) / 2)
+    moved = F.col("mid") - F.when(F.col("n") > 1, F.lag("mid").over(by_chunk()))
+    t = t.withColumn("step", _nonzero_div(10_000 * moved * (F.col("high") - F.col("low")), F.col("volume")))
+    w = _frame(n)
+    eom = F.when(F.count("step").over(w) == n, F.avg("step").over(w))
+    return _out(t.select("symbol", "ts", "_halo", eom.alias("eom")), ["eom"])
+
+
+def yearly_range(days: DataFrame) -> DataFrame:
+    """Highest high and lowest low of the 364 calendar days up to each daily bar (one row per symbol and day)."""
+    day = F.unix_date(F.to_date("ts"))
+    year = Window.partitionBy("symbol").orderBy(day).rangeBetween(-363, 0)
+    return days.select("symbol", "ts", F.max("high").over(year).alias("high_52w"), F.min("low").over(year).alias("low_52w"))
+
+
 def mfi(s: DataFrame, n: int = 14) -> DataFrame:
     s = chunked(s, n)
     t = s.withColumn("tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
-    prev = F.when(F.col("n") > 1, F.lag("tp", 1).over(_by_chunk()))
+    prev = F.when(F.col("n") > 1, F.lag("tp", 1).over(by_chunk()))
     flow = F.col("tp") * F.col("volume")
     t = t.withColumn("_pos", F.when(F.col("tp") > prev, flow).otherwise(F.lit(0.0))).withColumn(
         "_neg", F.when(F.col("tp") < prev, flow).otherwise(F.lit(0.0))

@@ -61,6 +61,11 @@ def symbol_info(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def chart_logos(spark: SparkSession, base: str) -> DataFrame:
+    """The logo that the chart shows for every symbol it asks for."""
+    return C.chart_logos(symbol_info(spark, base))
+
+
 def symbol_classify(spark: SparkSession, base: str) -> DataFrame:
     """Default description, exchange, type and pricescale derived from each stored symbol's name."""
     return C.symbol_classify(minute_bars(spark, base))

@@ -72,6 +72,26 @@ def mfi_14(spark, base):
     return I.mfi(_series(spark, base), 14)
 
 
+def aroon_14(spark, base):
+    """Aroon up and down over 14 hourly bars."""
+    return I.aroon(_series(spark, base), 14)
+
+
+def chaikin_money_flow_20(spark, base):
+    """Chaikin money flow over 20 hourly bars."""
+    return I.chaikin_money_flow(_series(spark, base), 20)
+
+
+def ease_of_movement_14(spark, base):
+    """Ease of movement over 14 hourly bars."""
+    return I.ease_of_movement(_series(spark, base), 14)
+
+
+def high_low_52w(spark, base):
+    """52-week high and low of every symbol on each trading day."""
+    return I.yearly_range(R.rollup_session_days(minute_bars(spark, base)))
+
+
 def linreg_slope_20(spark, base):
     """20-bar least-squares slope of hourly closes and their correlation with BTCUSD."""
     s = _series(spark, base)

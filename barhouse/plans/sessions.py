@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.operators import backtest as B
 from barhouse.operators import history as H
 from barhouse.operators import positions as P
 from barhouse.operators import rollup as R
@@ -131,6 +132,16 @@ def session_positions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def backtest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Trades, wins, net profit, profit factor and largest drawdown of all simulated positions per symbol and timeframe."""
+    return B.performance(B.closed_trades(_simulation(spark, base)))
+
+
+def ma_cross_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """A moving-average crossover on five-minute bars of every symbol over a grid of lengths, against buying and holding."""
+    return B.crossover_sweep(R.rollup_intraday(minute_bars(spark, base), 5), "5m", fast=[5, 10], slow=[20, 50, 100])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
