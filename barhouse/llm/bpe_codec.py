@@ -98,6 +98,7 @@ def _coded(batches: Iterator[pa.RecordBatch], path: str, pattern: str, keep: tup
         }
         columns |= {"ids": pa.array(id_lists, pa.list_(pa.int32())), "decoded": pa.array(decoded, pa.binary())}
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], ["id", *columns])
+    release_memory()
 
 
 def encode_documents(

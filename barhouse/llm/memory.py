@@ -6,9 +6,12 @@ import ctypes
 
 import pyarrow as pa
 
+from barhouse.llm import hashing
+
 
 def release_memory() -> None:
     """Give memory that this process has freed back to the machine, so that the next job's tasks find it."""
+    hashing._POWERS.__init__()  # grows with the longest text of a job
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:

@@ -33,9 +33,10 @@ _BEGINNINGS = (4, 5, 8)
 _PRIOR_VOTES = 0.25
 _COMMON = 0.05
 _BLOCK = 64
-_TOGETHER = 128
+_TOGETHER = 64
 _CALIBRATION = 4_000
 _ROWS = 1_000
+_BLOCK_BYTES = 1 << 19
 _ROUNDING = 1e-5
 _LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -79,7 +80,7 @@ def _counted(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def features(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
     """For blocks of texts their number, and (text, hash, count) of their words and of the words' beginnings."""
-    for _, data, offsets in text_blocks(texts):
+    for _, data, offsets in text_blocks(texts, _BLOCK_BYTES):
         letters = _LOWER[data]
         accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
         letters[accented] += 0x20
@@ -127,6 +128,7 @@ def _term_table(sample: DataFrame) -> pa.Table:
     """How many examples and toxic examples hold each term: (term, n, n_toxic)."""
 
     def termed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             toxic, row = batch.column("toxic").to_numpy(), 0
             for count, groups in features(batch.column("text")):
@@ -142,6 +144,7 @@ def _term_table(sample: DataFrame) -> pa.Table:
                         ["term", "beginning", "n", "n_toxic"],
                     )
                 row += count
+        release_memory()
 
     counts = sample.select("text", "toxic").mapInArrow(termed, "term long, beginning boolean, n long, n_toxic long")
     counts = counts.groupBy("term", "beginning").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -188,7 +191,7 @@ def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbou
     shared = sample.sparkSession.sparkContext.broadcast((terms, factors, unseen))
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, len(whole), _ROWS)):
             vectors = list(_vectors(batch.column("text"), *shared.value))
             at = pa.array([v[0].astype(np.int32).tobytes() for v in vectors], pa.binary())
             weights = pa.array([v[1].tobytes() for v in vectors], pa.binary())
@@ -373,6 +376,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
     release_memory()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         model = shared.value
         kind = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, len(whole), _ROWS)):
