@@ -199,23 +199,23 @@ def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbou
 
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
     schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, at binary, weights binary"
-    rows = sample.select("doc_id", "toxic", "text").mapInArrow(weighted, schema).toArrow()
-    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "at", "weights")])
+    rows = sample.select("doc_id", "toxic", "text").mapInArrow(weighted, schema).orderBy("doc_id", "at", "weights").toArrow()
     shared.destroy()
-    sizes, at, weights = _joined(rows, "at", np.int32), _values(rows, "at", np.int32), _values(rows, "weights", np.float32)
-    places = np.repeat(np.arange(count, dtype=np.int32), sizes)
-    column = columns[at]
-    wide, usual = int(columns.max(initial=-1)) + 1, column >= 0
-    order = _alike_together(count, wide, places[usual], column[usual], weights[usual])
-    places = np.argsort(order).astype(np.int32)[places]
-
-    blocks, block = -(-count // _BLOCK), places[usual] // _BLOCK
+    places = np.repeat(np.arange(count, dtype=np.int32), pc.binary_length(rows["at"]).to_numpy() // 4)
+    at, weights = _values(rows, "at", np.int32), _values(rows, "weights", np.float32)
+    rows = rows.select(["doc_id", "toxic"])
+    usual = columns[at] >= 0
+    column, common, seats = columns[at[usual]], weights[usual], places[usual]
+    at, weights, places = at[~usual], weights[~usual], places[~usual]
+
+    wide, blocks = int(columns.max(initial=-1)) + 1, -(-count // _BLOCK)
+    order = _alike_together(count, wide, seats, column, common)
+    moved = np.argsort(order).astype(np.int32)
+    seats, places = moved[seats], moved[places]
+    block = seats // _BLOCK
     bounds = np.zeros((wide, blocks), np.float32)
-    np.maximum.at(bounds, (column[usual], block), weights[usual])
-    by_block = np.argsort(block, kind="stable")
-    spots = (column[usual] * _BLOCK + places[usual] % _BLOCK)[by_block]
-    by_term = np.flatnonzero(~usual)
-    by_term = by_term[np.argsort(at[by_term], kind="stable")]
+    np.maximum.at(bounds, (column, block), common)
+    by_block, by_term = np.argsort(block, kind="stable"), np.argsort(at, kind="stable")
 
     def from_zero(numbers: np.ndarray, size: int) -> np.ndarray:
         return np.concatenate(([0], np.cumsum(np.bincount(numbers, minlength=size))))
@@ -227,9 +227,9 @@ def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbou
         columns=columns,
         bounds=bounds,
         blocks=from_zero(block, blocks),
-        spots=spots,
-        common=weights[usual][by_block],
-        starts=from_zero(at[by_term], len(terms)),
+        spots=(column * _BLOCK + seats % _BLOCK)[by_block],
+        common=common[by_block],
+        starts=from_zero(at, len(terms)),
         places=places[by_term],
         weights=weights[by_term],
         ids=rows["doc_id"].take(pa.array(order)).to_pylist(),
@@ -245,11 +245,6 @@ def _values(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(value.as_buffer() for value in rows[name]), kind)
 
 
-def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    """How many numbers each row of a binary column holds."""
-    return pc.binary_length(rows[name]).to_numpy() // np.dtype(kind).itemsize
-
-
 def _alike_together(count: int, wide: int, places: np.ndarray, column: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """An order of examples in which those with similar common terms, such as one language, are neighbours."""
     chosen = np.full(count, -1)
