@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -138,6 +139,45 @@ def test_article_marks_do_not_hide_the_story():
     assert html_text.main_text(f"<main><article>{story}</article><article>{story}</article></main>") == f"{story}\n\n{story}"
 
 
+STORY = "<p>" + "word " * 60 + "end</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f'<div class="page has-sidebar">{STORY}</div>', 1),
+        (f'<div class="no-header">{STORY}{STORY}</div><div class="ad-slot"><p>{"buy " * 40}</p></div>', 2),
+        (f'<div class="widget">{STORY}{STORY}<div class="ad">buy</div></div>', 2),
+        (f'<article>{STORY}<p class="share-price">Up</p><h2 id="related-work">Others</h2>{STORY}</article>', 4),
+        (f'<article>{STORY}<section id="search-for-a-cure"><p>None yet.</p></section></article>', 2),
+        (f"<main><article>{STORY * 5}</article><article><p>A short second one.</p></article></main>", 6),
+        (f'<div class="ad"><p>{"buy " * 40}</p></div><article><p>Short.</p></article>', 1),
+        (f'<div>{STORY}</div><div class="comments">{"<p>I buy that.</p>" * 40}</div>', 1),
+    ],
+)
+def test_names_of_elements_do_not_hide_the_story(page, blocks):
+    text = html_text.main_text(page)
+    assert len(text.split("\n\n")) == blocks
+    assert "buy" not in text
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", '<a b>">"c', "</script ", '<aaaa"', "<!--", "<", "<i>x</b>", "<b><div>", "<p>word</p><div>" + "x" * 90 + "</div>"]
+)
+def test_broken_markup_takes_linear_time(part):
+    started = time.process_time()
+    html_text.main_text(part * (500_000 // len(part)) + ">")
+    assert time.process_time() - started < 5
+
+
+def test_odd_tables_of_pages(spark):
+    schema = "page_id long, url string, html string, text string, id int"
+    rows = [(1, "u", STORY, "own", 7), (1, "u", STORY, "own", 7), (None, None, None, None, None), (2, "v", "", "", 0)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.page_id or 0, r.n_chars) for r in found) == [(0, 0), (1, 303), (1, 303), (2, 0)]
+    assert html_text.extract_pages(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_short_blocks_do_not_split_an_article():
     blocks = ["a" * 300, "one", "two", "three", "b" * 1000]
     page = "".join(f"<p>{b}</p>" for b in blocks)
