@@ -33,7 +33,7 @@ _BEGINNINGS = (4, 5, 8)
 _PRIOR_VOTES = 0.25
 _COMMON = 0.05
 _BLOCK = 64
-_TOGETHER = 64
+_TOGETHER = 256
 _CALIBRATION = 4_000
 _ROWS = 1_000
 _BLOCK_BYTES = 1 << 19
@@ -230,7 +230,7 @@ def _index(sample: DataFrame, table: pa.Table, count: int, base: float, neighbou
         spots=(column * _BLOCK + seats % _BLOCK)[by_block],
         common=common[by_block],
         starts=from_zero(at, len(terms)),
-        places=places[by_term],
+        places=places.astype(np.min_scalar_type(count))[by_term],
         weights=weights[by_term],
         ids=rows["doc_id"].take(pa.array(order)).to_pylist(),
         toxic=rows["toxic"].to_numpy()[order].astype(float),
@@ -278,12 +278,17 @@ def nearest_examples(
         column = model.columns[at]
         dense[row, column[column >= 0]] = weights[column >= 0]
         at, weights = at[column < 0], weights[column < 0]
-        sizes = model.starts[at + 1] - model.starts[at]
-        posts = np.repeat(model.starts[at + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        rare[row] = np.bincount(model.places[posts], model.weights[posts] * np.repeat(weights, sizes), size)
+        if not len(at):
+            continue
+        first, last = model.starts[at], model.starts[at + 1]
+        posts = [slice(*ends) for ends in zip(first.tolist(), last.tolist())]
+        places = np.concatenate([model.places[post] for post in posts])
+        products = np.concatenate([model.weights[post] for post in posts])
+        products *= np.repeat(weights, last - first)
+        rare[row] = np.bincount(places, products, size)
     rare = rare.reshape(len(vectors), blocks, _BLOCK)
     bounds = dense @ model.bounds + rare.max(axis=2) + _ROUNDING
-    cosines = np.zeros_like(rare)
+    compared = np.zeros(bounds.shape, bool)
     wanted, least = min(model.neighbours + 1, _BLOCK), np.zeros(len(vectors), np.float32)
 
     table = np.zeros(wide * _BLOCK, np.float32)
@@ -293,7 +298,7 @@ def nearest_examples(
         table[model.spots[entries]] = model.common[entries]
         found = dense[rows] @ table.reshape(wide, _BLOCK) + rare[rows, block]
         table[model.spots[entries]] = 0
-        cosines[rows, block] = found
+        rare[rows, block], compared[rows, block] = found, True
         least[rows] = np.maximum(least[rows], np.partition(found, -wanted, axis=1)[:, -wanted])
 
     best = bounds.argmax(axis=1)
@@ -303,7 +308,8 @@ def nearest_examples(
         rows = np.flatnonzero((bounds[:, block] >= least) & (best != block))
         if len(rows):
             compare(rows, block)
-    cosines = cosines.reshape(len(vectors), size)
+    rare[~compared] = 0
+    cosines = rare.reshape(len(vectors), size)
     for row, enough in enumerate(least):
         places = np.flatnonzero((cosines[row] >= enough - _ROUNDING) & (cosines[row] > 0))
         if own is not None:
