@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.levels import LOG_ENDPOINT, frontend_level, json_kind, level_by_source
@@ -29,6 +29,31 @@ def normalised_levels(records: DataFrame) -> DataFrame:
     return records.select("seq", "source", "level", level_by_source(F.col("level"), F.col("source")).alias("level_norm"))
 
 
+_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?$"
+
+
+def iso_time(text: Column) -> Column:
+    """UTC time of an ISO text with optional fraction and offset (UTC without one); null when it isn't a valid time."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp")).cast("timestamp_ntz")
+
+
+def error_groups(records: DataFrame) -> DataFrame:
+    """Errors that differ only in their numbers, counted together, with their first and last readable time.
+
+    ``kind`` is the message with # for every number; errors without a message
+    are one group.
+    """
+    errors = records.where(level_by_source(F.col("level"), F.col("source")) == "error")
+    other = F.when(~F.col("source").eqNullSafe("backend"), 1)
+    at = iso_time(F.col("timestamp"))
+    return errors.groupBy(F.regexp_replace("message", "[0-9]+", "#").alias("kind")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(other).alias("frontend"),
+        F.min(at).alias("first_at"),
+        F.max(at).alias("last_at"),
+    )
+
+
 def context_entries(records: DataFrame) -> DataFrame:
     """One row per record and top-level context key with the value's JSON type and text."""
     objs = records.select("seq", "context", strict_object(F.col("context")).alias("_c")).where(F.col("_c").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.symbols import BLOCKED_SYMBOLS, import_symbol
 from barhouse.operators import rollup as R
+from barhouse.operators.quality import latest_rows
 from barhouse.session import checkpoint_dir, scratch_path
 from barhouse.sources import uploads as U
 from barhouse.sources.bar_store import STORE_COLUMNS, BarStore
@@ -146,6 +147,50 @@ def import_and_rollup(spark: SparkSession, base: str) -> DataFrame:
     return apply_uploads(store, *_uploads(spark, base))
 
 
+def import_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What each pending upload would add to, change in and delete from the stored bars; nothing is changed.
+
+    An import replaces a symbol's whole history, so a short file can delete
+    most of it.
+    """
+    parsed, outcomes = _parse_all(spark, *_uploads(spark, base))
+    files = outcomes.where("status = 'loaded'").select("import_id", "symbol", "tf")
+    stored = minute_bars(spark, base).select(*STORE_COLUMNS)
+
+    def of(tf: str) -> DataFrame:
+        return stored.join(files.where(F.col("tf") == tf).select("symbol"), "symbol", "left_semi")
+
+    direct = [with_lineage(R.session_rollup(of(tf), tf).withColumn("tf", F.lit(tf))) for tf in ("1d", "1w")]
+    return previewed(files, parsed, of("1m").withColumn("tf", F.lit("1m")).unionByName(direct[0]).unionByName(direct[1]))
+
+
+def previewed(files: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare each file (import_id, symbol, tf) alone with the stored bars of its symbol and timeframe.
+
+    Bars without a time are ignored, and of several bars at one time the latest
+    load counts.  The store is not repeated for each file: what a file would
+    delete follows from the number of stored bars and of common times.
+    """
+    series = ["tf", "symbol", "ts"]
+    new = latest_rows(parsed.where("ts is not null").withColumn("file", F.col("import_id")), ["file", *series], R.OHLCV)
+    old = latest_rows(stored.where("ts is not null"), series, R.OHLCV)
+    held = old.groupBy("tf", "symbol").agg(F.count(F.lit(1)).alias("held"))
+    old = old.select(*series, F.struct(*R.OHLCV).alias("old"))
+    same = F.col("old").eqNullSafe(F.struct(*R.OHLCV))
+    times = (
+        new.join(old, series, "left")
+        .groupBy(F.col("file").alias("import_id"))
+        .agg(
+            F.count(F.when(F.col("old").isNull(), 1)).alias("added"),
+            F.count(F.when(F.col("old").isNotNull() & ~same, 1)).alias("changed"),
+            F.count(F.when(F.col("old").isNotNull() & same, 1)).alias("unchanged"),
+        )
+    )
+    compared = files.join(times, "import_id", "left").join(held, ["tf", "symbol"], "left").na.fill(0)
+    deleted = F.col("held") - F.col("changed") - F.col("unchanged")
+    return compared.select("import_id", "symbol", "tf", "added", "changed", "unchanged", deleted.alias("deleted"))
+
+
 def stored_bars(spark: SparkSession, base: str) -> BarStore:
     """A bar store of all eight timeframes, filled from the one-minute table and its session rollups."""
     store = BarStore(spark, scratch_path(spark, f"bar-store-{uuid.uuid4().hex}"))

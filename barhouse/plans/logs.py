@@ -40,6 +40,11 @@ def log_context(spark: SparkSession, base: str) -> DataFrame:
     return L.context_entries(log_records(spark, base))
 
 
+def log_error_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring errors of the application log: how often each kind occurred, and when first and last."""
+    return L.error_groups(log_records(spark, base))
+
+
 def dashboard_counts(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard tiles: sessions, configured symbols and alerts among the latest 500 log records."""
     return L.dashboard(

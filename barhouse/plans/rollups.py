@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barhouse.functions.timeframes import SESSION_ZONE
 from barhouse.operators import rollup as R
+from barhouse.operators.asof import asof_floor
 from barhouse.session import scratch_path
 from barhouse.sources.tables import minute_bars
 
@@ -61,6 +65,34 @@ def ohlcv_1w_utc(spark: SparkSession, base: str) -> DataFrame:
     return R.rollup_utc_weeks(minute_bars(spark, base))
 
 
+def multi_timeframe_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Every five-minute bar with the hourly, four-hour and daily bars that were finished when it closed.
+
+    A strategy that decides at the close of a five-minute bar can use these
+    columns without looking ahead.
+    """
+    return finished_bars(R.rollup_all(minute_bars(spark, base)))
+
+
+def finished_bars(bars: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ``bars["5m"]`` with ts and close of the last finished ``1h``, ``4h`` and ``1d`` bar of their symbol.
+
+    A day is finished at 17:00 in New York on its session date.
+    """
+    day_end = F.to_utc_timestamp((F.col("ts") + F.expr("INTERVAL 17 HOURS")).cast("timestamp"), SESSION_ZONE).cast("timestamp_ntz")
+    ends = {
+        "h1": ("1h", F.col("ts") + F.expr("INTERVAL 1 HOUR")),
+        "h4": ("4h", F.col("ts") + F.expr("INTERVAL 4 HOURS")),
+        "d1": ("1d", day_end),
+    }
+    marks = [bars[tf].select("symbol", end.alias("at"), F.struct("ts", "close").alias(name)) for name, (tf, end) in ends.items()]
+    marks = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), marks)
+    moments = bars["5m"].select("symbol", "ts", "close", (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("at"))
+    known = asof_floor(marks, moments, ["symbol"], "at", "at", list(ends), ["ts", "close"])
+    finished = [F.col(f"{name}.{field}").alias(f"{name}_{field}") for name in ends for field in ("ts", "close")]
+    return known.select("symbol", "ts", "close", *finished)
+
+
 # Explicit schema for reading the partitioned tables back: partition values such
 # as a numeric-looking symbol must stay strings.
 TIMEFRAME_TABLE_SCHEMA = (
@@ -138,6 +170,20 @@ FROM (SELECT *, {_SESSION_DATE} AS sd FROM minute_bars WHERE ts IS NOT NULL)
 GROUP BY symbol, isoyear(sd), week(sd)
 """
 
+MULTI_TIMEFRAME_BARS_SQL = f"""
+WITH h1 AS (SELECT symbol, ts, close, ts + INTERVAL 1 HOUR AS done FROM ({OHLCV_1H_SQL})),
+     h4 AS (SELECT symbol, ts, close, ts + INTERVAL 4 HOUR AS done FROM ({OHLCV_4H_SQL})),
+     d1 AS (SELECT symbol, ts, close,
+              timezone('UTC', timezone('America/New_York', ts + INTERVAL 17 HOUR)) AS done FROM ({OHLCV_1D_SESSION_SQL})),
+     m5 AS (SELECT symbol, ts, close, ts + INTERVAL 5 MINUTE AS moment FROM ({OHLCV_5M_SQL}))
+SELECT m5.symbol, m5.ts, m5.close, h1.ts AS h1_ts, h1.close AS h1_close, h4.ts AS h4_ts, h4.close AS h4_close,
+       d1.ts AS d1_ts, d1.close AS d1_close
+FROM m5
+ASOF LEFT JOIN h1 ON m5.symbol = h1.symbol AND m5.moment >= h1.done
+ASOF LEFT JOIN h4 ON m5.symbol = h4.symbol AND m5.moment >= h4.done
+ASOF LEFT JOIN d1 ON m5.symbol = d1.symbol AND m5.moment >= d1.done
+"""
+
 ROLLUP_ALL_TIMEFRAMES_SQL = " UNION ALL ".join(
     f"SELECT '{tf}' AS tf, * FROM ({sql})"
     for tf, sql in [

@@ -229,3 +229,36 @@ def test_csv_profile(spark, folder, duck_any):
         rows.append((f.import_id, "mt4" if mt4 else "standard", missing, len(data), first, last, sym))
     cols = ["import_id", "guessed_format", "missing_columns", "data_rows", "first_time", "last_time", "suggested_symbol"]
     assert_same(imports.csv_profile(spark, folder), (cols, rows))
+
+
+def test_preview_of_uploads(spark):
+    bars = "import_id long, line_no long, symbol string, tf string, ts timestamp_ntz, open double, high double, low double, close double, volume double"
+
+    def bar(load, line, day, price, symbol="X", tf="1m"):
+        return (load, line, symbol, tf, day and datetime(2024, 1, day), price, price, price, price, None)
+
+    nan = float("nan")
+    stored = [bar(1, 1, 1, 5.0), bar(1, 2, 2, 5.0), bar(2, 1, 2, 6.0), bar(1, 3, 3, nan), bar(1, 4, None, 1.0), bar(1, 5, 4, 1.0)]
+    stored += [bar(None, None, 1, 1.0, tf="1d"), bar(1, 6, 1, 1.0, symbol="x")]
+    new = [bar(7, 1, 2, 5.0), bar(7, 2, 2, 6.0), bar(7, 3, 3, nan), bar(7, 4, 1, None), bar(7, 5, 9, 1.0), bar(7, 6, None, 1.0)]
+    new += [bar(8, 1, 4, 1.0)]
+    files = [(7, "X", "1m"), (8, "X", "1m"), (9, "X", "1d"), (10, "Y", "1w")]
+    found = imports.previewed(
+        spark.createDataFrame(files, "import_id long, symbol string, tf string"),
+        spark.createDataFrame(new, bars),
+        spark.createDataFrame(stored, bars),
+    )
+    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in found.collect()) == [
+        (7, 1, 1, 2, 1), (8, 0, 0, 1, 3), (9, 0, 0, 0, 1), (10, 0, 0, 0, 0)
+    ]
+
+
+def test_preview_counts_every_bar(spark, folder, duck_any):
+    found = imports.import_preview(spark, folder).collect()
+    loaded = {r.import_id for r in imports.import_and_rollup(spark, folder).collect() if r.status == "loaded"}
+    assert {r.import_id for r in found} == loaded
+    stored = dict(duck_any.execute("SELECT symbol, count(DISTINCT ts) FROM minute_bars GROUP BY 1").fetchall())
+    for r in found:
+        assert min(r.added, r.changed, r.unchanged, r.deleted) >= 0
+        if r.tf == "1m":
+            assert r.changed + r.unchanged + r.deleted == stored.get(r.symbol, 0)

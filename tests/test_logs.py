@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -161,3 +162,26 @@ def test_streams_read_tables_stored_as_folders(spark, folder, tmp_path):
         want = query(spark, folder)
         assert want.count() > 0
         assert_same(query(spark, str(tmp_path)), want)
+
+
+def test_errors_are_grouped_by_kind(spark):
+    # Made-up records.
+    def line(level, message, at, source="frontend"):
+        return json.dumps({"timestamp": at, "source": source, "level": level, "message": message})
+
+    lines = [
+        line("error", "Order 12 failed after 3.5 s", "2024-05-01T10:00:00Z"),
+        line("err", "Order 7 failed after 12.25 s", "2024-05-01T10:00:00.5+02:00"),
+        line("critical", "Order 7 failed after 1.0 s", "2024-02-30T10:00:00", "backend"),
+        line("err", "Order 7 failed after 1.0 s", "2024-05-01T10:00:00", "backend"),
+        line("error", "order 7 failed after 1.0 s", "yesterday", None),
+        line("Error", None, "2024-05-02T00:00:00"),
+        line("info", "Order 7", "2024-05-02T00:00:00"),
+        "torn {",
+    ]
+    found = L.error_groups(parse_records(spark.createDataFrame(list(enumerate(lines)), "seq long, line string")))
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("Order # failed after #.# s", 3, 2, datetime(2024, 5, 1, 8, 0, 0, 500000), datetime(2024, 5, 1, 10)),
+        ("order # failed after #.# s", 1, 1, None, None),
+        (None, 1, 1, datetime(2024, 5, 2), datetime(2024, 5, 2)),
+    ]
