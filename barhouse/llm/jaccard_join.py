@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.components import components
 from barhouse.llm.hashing import mix, shingle_sets
+from barhouse.llm.memory import release_memory
 from barhouse.session import materialize, temporary_tables
 
 _BAND_GROWTH = 1.5
@@ -101,6 +102,7 @@ def _node(tokens: np.ndarray) -> int | None:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         rows = [(len(tokens), _node(tokens)) for tokens in shingle_sets(batch.column(1), words)]
         sizes, nodes = (pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1))
@@ -108,6 +110,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         nodes, keys = [], []
         for tokens in shingle_sets(batch.column(0), words):

@@ -391,7 +391,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text_col: str =
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["row", "score", "evidence"]
             )
-        release_memory()
+            release_memory()
 
     rows = documents.select(F.struct("*").alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
