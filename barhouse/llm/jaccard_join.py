@@ -1,14 +1,12 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Two sets of bounded size can only be as similar as asked if they differ in few
-shingles.  The universe of shingle hashes is cut into more segments than that
-bound, one cut per size band, so by the pigeonhole principle two similar sets
-agree on whole segments.  Segments are allocated by cost: the subset a document
-has in a segment is a cheap, selective key; an empty segment is a key that most
-of the corpus shares and is never used.  The few documents with so many empty
-segments that only those might agree also index one-deletion neighbourhoods of
-their subsets, which finds partners that differ by one shingle in a segment.
-Every pair found this way is verified on the full sets.
+All sets list their shingles in one common order.  Two sets that are as similar
+as asked then share a shingle among the first few of each, so those few are the
+keys of a set.  Any common order finds every pair; taking shingles from the
+rarest to the most frequent leaves out those that a large part of the corpus
+shares, such as licences and repeated lines, so that keys bring together little
+but near copies.  Frequencies are counted in a table of fixed size, in which
+shingles share counters.  Every pair found this way is verified on the full sets.
 
 Equal sets are one node from the start.  Within a key, members are first
 compared with one centre; only pairs that are still in different components
@@ -18,12 +16,11 @@ not become all its pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,67 +29,23 @@ from barhouse.llm.hashing import mix, shingle_sets
 from barhouse.llm.memory import release_memory
 from barhouse.session import materialize, temporary_tables
 
-_BAND_GROWTH = 1.5
+_COUNTER_BITS = 21
+_COUNTER_PARTS = 256
 _SKETCH_BITS = 2048
 _BRIEF_BITS = 512
 _BROADCAST_ROWS = 1_000_000
 
 
-@lru_cache(maxsize=4096)
-def _band(number: int, percent: int) -> tuple[int, int, int, int]:
-    """Band of set sizes: least size, next band's least size, largest difference of a similar pair, segments."""
-    low = 1
-    for _ in range(number):
-        low = max(low + 1, math.ceil(low * _BAND_GROWTH))
-    after = max(low + 1, math.ceil(low * _BAND_GROWTH))
-    differ = 2 * (after - 1) * (100 - percent) // (100 + percent)
-    least = -(-low * percent // 100)
-    segments = differ + 1
-    while segments < 2 * differ + 2:
-        empty = segments * math.exp(-least / segments)
-        if empty + 4 * math.sqrt(empty) < segments - differ:
-            break
-        segments += 1
-    return low, after, differ, segments
-
-
-def _bands_of(size: int, percent: int) -> list[int]:
-    """The band of a set of this size, and the next one if a larger partner may be there."""
-    number = 0
-    while _band(number, percent)[1] <= size:
-        number += 1
-    return [number, number + 1] if 100 * size >= percent * _band(number, percent)[1] else [number]
-
-
-_bands_of = lru_cache(maxsize=1 << 16)(_bands_of)
-
-
-def _keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one sorted set of shingle hashes."""
-    out = []
-    spread = mix(tokens.copy())
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)))
-    for number in _bands_of(len(tokens), percent):
-        _, _, differ, segments = _band(number, percent)
-        if not differ:
-            continue
-        segment = ((tokens >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-        cuts = np.searchsorted(segment, np.arange(segments + 1))
-        subset = sums[cuts[1:]] - sums[cuts[:-1]]
-        salt = mix(np.arange(1, segments + 1, dtype=np.uint64) + np.uint64(number << 40))
-        filled = cuts[1:] > cuts[:-1]
-        agree_empty = segments - int(filled.sum())
-        # Similar sets agree on at least segments - differ segments, so that many less one may go unindexed
-        # besides the empty ones; every set leaves out its last.
-        used = np.flatnonzero(filled[: min(segments, differ + 1 + agree_empty)])
-        out.append(mix(subset[used] ^ salt[used]))
-        if agree_empty >= segments - differ:
-            near = salt + np.uint64(1)
-            out.append(mix(subset ^ near))
-            out.append(mix((subset[segment] - spread) ^ near[segment]))
-            if 2 * (segments - agree_empty) <= differ:
-                out.append(mix(np.array([number + 7], np.uint64)))
-    return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    """The counter of each shingle in the frequency table."""
+    return (tokens >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
+def _keys(tokens: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """The rarest shingles of one sorted set, as many as a similar set cannot lack altogether."""
+    rarest_first = np.argsort(levels[_counter(tokens)], kind="stable")
+    common = -(-len(tokens) * percent // 100)
+    return tokens[rarest_first[: len(tokens) - common + 1]]
 
 
 def _node(tokens: np.ndarray) -> int | None:
@@ -109,14 +62,43 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column(0), sizes, nodes], ["doc", "n_shingles", "node"])
 
 
-def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many sets hold the shingles of each counter, as parts of one table (up to 65,535 from one task)."""
+    release_memory()
+    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    for batch in batches:
+        for tokens in shingle_sets(batch.column(0), words):
+            np.add.at(counts, _counter(tokens), 1)
+    parts = np.minimum(counts, 65535).astype(np.uint16).reshape(_COUNTER_PARTS, -1)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(range(_COUNTER_PARTS), pa.int64()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"]
+    )
+
+
+def _levels_of(parts: pa.Table) -> pa.Table:
+    """Add up one part of the table over all tasks and keep the logarithms, a byte each."""
+    total = sum(np.frombuffer(x.as_buffer(), np.uint16).astype(np.int64) for x in parts.column("counts"))
+    levels = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+    return pa.table({"part": parts.column("part")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+
+def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """Table of how frequent shingles are, two million bytes whatever the size of the corpus."""
+    counted = texts.mapInArrow(lambda rows: _counted(rows, words), "part long, counts binary")
+    levels = counted.groupBy("part").applyInArrow(_levels_of, "part long, levels binary").collect()
+    empty = bytes((1 << _COUNTER_BITS) // _COUNTER_PARTS)
+    found = {row.part: bytes(row.levels) for row in levels}
+    return np.frombuffer(b"".join(found.get(part, empty) for part in range(_COUNTER_PARTS)), np.uint8)
+
+
+def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels: Broadcast) -> Iterator[pa.RecordBatch]:
     release_memory()
     for batch in batches:
         nodes, keys = [], []
         for tokens in shingle_sets(batch.column(0), words):
             if len(tokens):
                 nodes.append(_node(tokens))
-                keys.append(_keys(tokens, percent).view(np.int64))
+                keys.append(_keys(tokens, percent, levels.value).view(np.int64))
         if nodes:
             repeated = np.repeat(np.array(nodes), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(keys))], ["node", "key"])
@@ -196,9 +178,10 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         named = profiles.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
         named = save(named, "named")
         copies = save(profiles.join(named.select("doc"), "doc", "left_anti").select("doc").distinct(), "copies")
-        # The keys outweigh the texts, so they are made twice rather than stored.
-        keys = docs.select("doc", "text").join(_light(copies), "doc", "left_anti").select("text")
-        keys = keys.mapInArrow(lambda rows: _indexed(rows, words, percent), "node long, key long")
+        single = docs.select("doc", "text").join(_light(copies), "doc", "left_anti").select("text")
+        levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(single, words))
+        keys = save(single.mapInArrow(lambda rows: _indexed(rows, words, percent, levels), "node long, key long"), "keys")
+        levels.unpersist()
         # Written before it is joined: only then can Spark split a frequent key over several tasks.
         shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
         members = save(keys.join(save(shared, "shared-keys"), "key").distinct(), "key-members")
@@ -229,7 +212,10 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
 
         roots = components(links, "a", "b")
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("key")
+        # Near copies share many keys; of those with the same members one is enough.
+        held = [F.min("node").alias("least"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")]
+        split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split"), *held).where("split")
+        split = split.groupBy("least", "n", "all").agg(F.min("key").alias("key")).select("key")
         placed = save(placed.join(split, "key"), "unsettled")
         ends = [
             placed.join(_sketch(sets, "brief", x).withColumnRenamed(x, "node"), "node").select(

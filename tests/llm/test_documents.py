@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -191,3 +192,16 @@ def test_short_blocks_do_not_split_an_article():
 def test_empty_tables(spark, tmp_path, job):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_common_passages_bring_no_documents_together(spark):
+    """Made-up texts of their own words around one long passage that all of them hold."""
+    passage = " ".join(f"licence{i}" for i in range(100))
+    texts = spark.createDataFrame([(f"{passage} " + " ".join(f"own{n}x{i}" for i in range(60)),) for n in range(200)], "text string")
+    levels = jaccard_join._frequency_levels(texts, 5)
+    assert len(levels) == 1 << jaccard_join._COUNTER_BITS
+    found = collections.Counter()
+    for (text,) in texts.collect():
+        (tokens,) = jaccard_join.shingle_sets(pa.array([text]), 5)
+        found.update(jaccard_join._keys(tokens, 80, levels).tolist())
+    assert max(found.values()) == 1
