@@ -23,8 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.history import bucket_of
-from barhouse.operators.positions import numbered_bars
+from barhouse.operators.history import bucket_of, numbered_bars
 
 CHUNK = 4096
 

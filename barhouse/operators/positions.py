@@ -9,31 +9,15 @@ span into blocks of ``BLOCK`` bar numbers and equi-join on (symbol, tf, block).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.symbols import DEFAULT_PRICESCALE
-from barhouse.operators.history import bar_buckets
+from barhouse.operators.history import BLOCK
 
-BLOCK = 1024
 NAN = float("nan")
 
 
-def numbered_bars(bars: DataFrame) -> DataFrame:
-    """Add ``idx`` (0-based bar number per symbol and tf) and ``blk`` = idx // BLOCK.
-
-    ``bars`` carries (symbol, tf, b, ts, ...); rows sharing a ts are ordered by
-    import_id, then line_no when those columns are present.
-    """
-    buckets = bar_buckets(bars).select("symbol", "tf", "b", "cum_before")
-    tie = [c for c in ("import_id", "line_no") if c in bars.columns]
-    w = Window.partitionBy("symbol", "tf", "b").orderBy("ts", *tie)
-    n = bars.join(buckets, ["symbol", "tf", "b"]).withColumn(
-        "idx", (F.col("cum_before") + F.row_number().over(w) - 1).cast("bigint")
-    )
-    return n.withColumn("blk", F.floor(F.col("idx") / BLOCK).cast("bigint")).drop("cum_before")
-
-
 def series_ends(bars: DataFrame) -> DataFrame:
     """(symbol, tf, last): number of the last bar."""
     return bars.groupBy("symbol", "tf").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("last"))

@@ -53,7 +53,7 @@ def _numbered_position_bars(spark: SparkSession, base: str, plans: DataFrame) ->
     )
     checkpoint_dir(spark)
     # Read by the entry, exit and mark searches: computed once.
-    return materialize(P.numbered_bars(bars), "numbered-bars")
+    return materialize(H.numbered_bars(bars), "numbered-bars")
 
 
 def _simulation(spark: SparkSession, base: str) -> DataFrame:
