@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.components import components
 from barhouse.llm.hashing import mix, shingle_sets
-from barhouse.llm.memory import release_memory
+from barhouse.llm.memory import small_batches
 from barhouse.session import materialize, temporary_tables
 
 _COUNTER_BITS = 21
@@ -55,8 +55,7 @@ def _node(tokens: np.ndarray) -> int | None:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    release_memory()
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [(len(tokens), _node(tokens)) for tokens in shingle_sets(batch.column(1), words)]
         sizes, nodes = (pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), sizes, nodes], ["doc", "n_shingles", "node"])
@@ -64,9 +63,8 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 def _counted(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """How many sets hold the shingles of each counter, as parts of one table (up to 65,535 from one task)."""
-    release_memory()
     counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         for tokens in shingle_sets(batch.column(0), words):
             np.add.at(counts, _counter(tokens), 1)
     parts = np.minimum(counts, 65535).astype(np.uint16).reshape(_COUNTER_PARTS, -1)
@@ -92,8 +90,7 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels: Broadcast) -> Iterator[pa.RecordBatch]:
-    release_memory()
-    for batch in batches:
+    for batch in small_batches(batches):
         nodes, keys = [], []
         for tokens in shingle_sets(batch.column(0), words):
             if len(tokens):
@@ -104,12 +101,17 @@ def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels
             yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(keys))], ["node", "key"])
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether each hash bin holds an odd number of the shingles, a bit per bin."""
+    held = np.bincount((tokens % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The full set of each document, and the parity of its shingles in many and in few hash bins."""
-    for batch in batches:
+    for batch in small_batches(batches):
         tokens = list(shingle_sets(batch.column(1), words))
-        bins = [np.bincount((t % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1 for t in tokens]
-        parity = [np.packbits(b.astype(bool)).view(np.int64) for b in bins]
+        parity = [_parity(t) for t in tokens]
         brief = [np.bitwise_xor.reduce(p.reshape(-1, _BRIEF_BITS // 64), axis=0) for p in parity]
         yield pa.RecordBatch.from_arrays(
             [
@@ -124,7 +126,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         linked = []
         for a, b in zip(batch.column("tokens_a"), batch.column("tokens_b")):
             a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -205,3 +206,13 @@ def test_common_passages_bring_no_documents_together(spark):
         (tokens,) = jaccard_join.shingle_sets(pa.array([text]), 5)
         found.update(jaccard_join._keys(tokens, 80, levels).tolist())
     assert max(found.values()) == 1
+
+
+def test_sketches_of_many_texts_need_little_memory():
+    texts = pa.array([f"text {i} of a few words" for i in range(8000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8000), pa.int64()), texts], ["node", "text"])
+    tracemalloc.start()
+    rows = sum(made.num_rows for made in jaccard_join._sets(iter([batch]), 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8000 and peak < 20_000_000
