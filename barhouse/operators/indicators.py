@@ -277,7 +277,9 @@ def regression(s: DataFrame, benchmark: DataFrame, n: int = 20) -> DataFrame:
     w = _frame(n)
     slope = F.regr_slope(F.col("close"), F.col("n").cast("double")).over(w)
     full = F.count("_ref").over(w) == n
-    corr = F.when(full, F.corr("close", "_ref").over(w))
+    # corr() fails with a division by zero where one of the prices stands still.
+    spread = F.stddev_pop("close").over(w) * F.stddev_pop("_ref").over(w)
+    corr = F.when(full, _nonzero_div(F.covar_pop("close", "_ref").over(w), spread))
     t = t.select("symbol", "ts", "_halo", _after(n, slope).alias("slope"), _after(n, corr).alias("corr_btc"))
     return _out(t, ["slope", "corr_btc"])
 

@@ -168,6 +168,19 @@ def test_linreg_slope_20(spark, folder, hourly):
     assert_same(charts.linreg_slope_20(spark, folder), _rows(hourly[1], fn, ["slope", "corr_btc"]), digits=4)
 
 
+@pytest.mark.parametrize("still", ["BTCUSD", "EURUSD"])
+def test_no_correlation_while_a_price_stands_still(spark, still):
+    hours = pd.date_range("2024-01-01", periods=25, freq="h")
+    rows = [(symbol, ts, 5.0 if symbol == still else float(i)) for symbol in ("BTCUSD", "EURUSD") for i, ts in enumerate(hours.to_pydatetime())]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double")
+    series = I.series(bars.selectExpr("*", "close AS open", "close AS high", "close AS low", "1D AS volume"))
+    result = I.regression(series, series.where("symbol = 'BTCUSD'"))
+    found = {row.symbol: (row.slope, row.corr_btc) for row in result.where("ts = '2024-01-02 00:00:00'").collect()}
+    moving = ({"BTCUSD", "EURUSD"} - {still}).pop()
+    assert found[still] == (0.0, None)
+    assert found[moving] == (pytest.approx(1.0), pytest.approx(1.0) if moving == "BTCUSD" else None)
+
+
 def _ema(x, n, a):
     out = [None] * len(x)
     if len(x) < n:
