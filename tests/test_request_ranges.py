@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barhouse.operators.history import span_runs
 from barhouse.plans import charts, history
 
 
@@ -36,3 +37,16 @@ def test_found_bars_are_not_sorted_per_request(spark, sf001, query, step):
 def test_second_pass_looks_bars_up_again(spark, sf001, query, total):
     below = _plan(spark, sf001, query).split(total)[-1]
     assert "blk#" in re.search("Join.*", below)[0]
+
+
+@pytest.mark.parametrize("query", [charts.regression_trend])
+def test_bars_are_not_repeated_for_every_range_that_holds_them(spark, sf001, query):
+    assert not re.search(r"idx#\d+L >= first#", _plan(spark, sf001, query))
+
+
+@pytest.mark.parametrize(("first", "last"), [(0, 0), (5, 4), (15, 16), (16, 31), (7, 300), (255, 70_000), (3, 200_001)])
+def test_runs_cover_a_span_once(spark, first, last):
+    spans = spark.createDataFrame([("EURUSD", "1m", first, last)], "symbol string, tf string, first long, last long")
+    runs = sorted((row.run * row.blk, row.run) for row in span_runs(spans).collect())
+    assert len(runs) < 150
+    assert [number for start, run in runs for number in range(start, start + run)] == list(range(first, last + 1))
