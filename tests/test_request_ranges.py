@@ -39,7 +39,7 @@ def test_second_pass_looks_bars_up_again(spark, sf001, query, total):
     assert "blk#" in re.search("Join.*", below)[0]
 
 
-@pytest.mark.parametrize("query", [charts.regression_trend])
+@pytest.mark.parametrize("query", [charts.regression_trend, charts.volume_profile])
 def test_bars_are_not_repeated_for_every_range_that_holds_them(spark, sf001, query):
     assert not re.search(r"idx#\d+L >= first#", _plan(spark, sf001, query))
 
