@@ -219,14 +219,17 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         split = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("split"), *held).where("split")
         split = split.groupBy("least", "n", "all").agg(F.min("key").alias("key")).select("key")
         placed = save(placed.join(split, "key"), "unsettled")
+        # Two sets can share many keys, and meet only in the least of them.
+        held = save(placed.groupBy("node").agg(F.collect_list("key").alias("keys")), "keys-held")
         ends = [
-            placed.join(_sketch(sets, "brief", x).withColumnRenamed(x, "node"), "node").select(
-                "key", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), "centre", f"size_{x}", f"bits_{x}"
+            placed.join(_sketch(sets, "brief", x).withColumnRenamed(x, "node"), "node").join(held, "node").select(
+                "key", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), "centre", f"size_{x}", f"bits_{x}", F.col("keys").alias(f"keys_{x}")
             )
             for x in ("a", "b")
         ]
+        met = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
         pairs = ends[0].join(ends[1].drop("centre"), "key").where("a < b and root_a != root_b and a != centre")
-        pairs = save(pairs.where(_may_link(percent)).select("a", "b").distinct(), "pairs")
+        pairs = save(pairs.where(_may_link(percent) & met).select("a", "b"), "pairs")
         return materialize(links.union(_links(pairs, sets, percent, save)), "links")
 
 

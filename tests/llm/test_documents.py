@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from barhouse import session
 from barhouse.llm import bpe_codec, html_text, jaccard_join, queries, source_mix, substring_dedup, token_store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
@@ -208,6 +209,24 @@ def test_common_passages_bring_no_documents_together(spark):
     assert max(found.values()) == 1
 
 
+def test_sets_that_share_many_keys_meet_once(spark, monkeypatch):
+    """A made-up chain of texts: neighbours share half their words, and all are one group."""
+    plans, write = [], session.materialize
+
+    def watched(rows, name):
+        if name.endswith("/pairs"):
+            plans.append((rows._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0], rows.collect()))
+        return write(rows, name)
+
+    monkeypatch.setattr(session, "materialize", watched)
+    texts = [(i, " ".join(f"w{n}" for n in range(10 * i, 10 * i + 20))) for i in range(12)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=1, percent=30)
+    assert {row.component_id for row in found.collect()} == {0}
+    [(above_join, pairs)] = plans
+    assert "Aggregate" not in above_join
+    assert len(pairs) == len(set(pairs))
+
+
 def test_sketches_of_many_texts_need_little_memory():
     texts = pa.array([f"text {i} of a few words" for i in range(8000)])
     batch = pa.RecordBatch.from_arrays([pa.array(range(8000), pa.int64()), texts], ["node", "text"])
