@@ -11,7 +11,8 @@ shingles share counters.  Every pair found this way is verified on the full sets
 Equal sets are one node from the start.  Within a key, members are first
 compared with one centre; only pairs that are still in different components
 afterwards are compared directly, so a group of thousands of near copies does
-not become all its pairs.
+not become all its pairs.  Sketches of a fixed size stand for the sets, and a
+full set is only made for pairs whose sketches allow the similarity.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The full set of each document, and the parity of its shingles in many and in few hash bins."""
+    """The size of each document's set, and the parity of its shingles in many and in few hash bins."""
     for batch in small_batches(batches):
         tokens = list(shingle_sets(batch.column(1), words))
         parity = [_parity(t) for t in tokens]
@@ -119,12 +120,17 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
                 pa.array([len(t) for t in tokens], pa.int64()),
                 pa.array(brief, pa.list_(pa.int64())),
                 pa.array(parity, pa.list_(pa.int64())),
-                pa.array([t.tobytes() for t in tokens], pa.binary()),
             ],
-            ["node", "size", "brief", "parity", "tokens"],
+            ["node", "size", "brief", "parity"],
         )
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        tokens = pa.array([t.tobytes() for t in shingle_sets(batch.column(1), words)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["node", "tokens"])
+
+
 def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         linked = []
@@ -150,19 +156,21 @@ def _sketch(sets: DataFrame, bits: str, side: str) -> DataFrame:
     return sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col(bits).alias(f"bits_{side}"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _links(
+    pairs: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int,
+    save: Callable[[DataFrame, str], DataFrame], tests: tuple[str, ...] = ("brief", "parity"),
+) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets are similar enough.
 
     Short parities thin out the pairs before long ones are moved, and full sets
-    are moved only for the pairs that both let pass.
+    are made only for the pairs that both let pass.
     """
-    for bits in ("brief", "parity"):
-        pairs = pairs.join(_sketch(sets, bits, "a"), "a").join(_sketch(sets, bits, "b"), "b")
+    for bits in tests:
+        pairs = pairs.join(_sketch(sketches, bits, "a"), "a").join(_sketch(sketches, bits, "b"), "b")
         pairs = save(pairs.where(_may_link(percent)).select("a", "b"), "candidates")
     full = pairs
     for side in ("a", "b"):
-        wanted = _light(save(pairs.select(F.col(side).alias("node")).distinct(), "wanted"))
-        tokens = sets.select("node", "tokens").join(wanted, "node", "left_semi")
+        tokens = full_sets(pairs.select(F.col(side).alias("node")).distinct())
         full = full.join(tokens.select(F.col("node").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     full = full.select("a", "b", "tokens_a", "tokens_b")
     checked = full.mapInArrow(lambda rows: _verified(rows, percent), "a long, b long, linked boolean")
@@ -191,26 +199,27 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         centres = save(centres.where("centre < other").drop("other"), "centres")
         members = save(members.join(centres, "key"), "groups")
         speakers = named.join(members.select("node").distinct(), "node")
-        texts = docs.select("doc", "text").join(_light(save(speakers, "speakers")), "doc").select("node", "text")
-        sets = save(
-            texts.mapInArrow(
-                lambda rows: _sets(rows, words),
-                "node long, size long, brief array<long>, parity array<long>, tokens binary",
-            ).dropDuplicates(["node"]),
-            "shingle-sets",
-        )
+        speakers = save(speakers, "speakers")
+        texts = docs.select("doc", "text").join(_light(speakers), "doc").select("node", "text")
+        schema = "node long, size long, brief array<long>, parity array<long>"
+        sketches = save(texts.mapInArrow(lambda rows: _sets(rows, words), schema).dropDuplicates(["node"]), "sketches")
+
+        def full_sets(nodes: DataFrame) -> DataFrame:
+            wanted = _light(save(speakers.join(nodes, "node"), "wanted"))
+            texts = docs.select("doc", "text").join(wanted, "doc").select("node", "text")
+            return texts.mapInArrow(lambda rows: _full_sets(rows, words), "node long, tokens binary").dropDuplicates(["node"])
 
         # First one partner for each set, the centre it shares most keys with; then centres it isn't connected to yet.
         stars = members.where("node != centre").groupBy("centre", "node").agg(F.count(F.lit(1)).alias("n"))
         stars = save(stars, "stars")
         nearest = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("centre", F.struct("n", "centre")).alias("a"))
-        links = _links(nearest.select("a", "b"), sets, percent, save)
+        links = _links(nearest.select("a", "b"), sketches, full_sets, percent, save)
         roots = components(links, "a", "b")
         ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")]
         rest = stars.select(F.col("centre").alias("a"), F.col("node").alias("b"))
         rest = rest.join(ends[0], "a", "left").join(ends[1], "b", "left")
         rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-        links = links.union(_links(rest, sets, percent, save))
+        links = links.union(_links(rest, sketches, full_sets, percent, save))
 
         roots = components(links, "a", "b")
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -222,7 +231,7 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         # Two sets can share many keys, and meet only in the least of them.
         held = save(placed.groupBy("node").agg(F.collect_list("key").alias("keys")), "keys-held")
         ends = [
-            placed.join(_sketch(sets, "brief", x).withColumnRenamed(x, "node"), "node").join(held, "node").select(
+            placed.join(_sketch(sketches, "brief", x).withColumnRenamed(x, "node"), "node").join(held, "node").select(
                 "key", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), "centre", f"size_{x}", f"bits_{x}", F.col("keys").alias(f"keys_{x}")
             )
             for x in ("a", "b")
@@ -230,7 +239,7 @@ def _node_links(docs: DataFrame, profiles: DataFrame, words: int, percent: int)
         met = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
         pairs = ends[0].join(ends[1].drop("centre"), "key").where("a < b and root_a != root_b and a != centre")
         pairs = save(pairs.where(_may_link(percent) & met).select("a", "b"), "pairs")
-        return materialize(links.union(_links(pairs, sets, percent, save)), "links")
+        return materialize(links.union(_links(pairs, sketches, full_sets, percent, save, ("parity",))), "links")
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -235,3 +235,15 @@ def test_sketches_of_many_texts_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert rows == 8000 and peak < 20_000_000
+
+
+def test_only_similar_sketches_need_full_sets(spark, monkeypatch):
+    """Made-up texts with a long passage in common, yet not similar enough, are told apart by their sketches alone."""
+    rng = np.random.default_rng(7)
+    passage = [f"p{i}" for i in range(104)]
+    texts = [(n, " ".join([*(f"w{x}" for x in rng.integers(0, 10**6, 20)), *passage])) for n in range(20)]
+    made = []
+    monkeypatch.setattr(session, "materialize", lambda df, name, save=session.materialize: made.append(df.columns) or save(df, name))
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("component_id != doc_id").isEmpty()
+    assert made and not any("tokens" in columns for columns in made)
